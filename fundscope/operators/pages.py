@@ -15,6 +15,7 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
                                TimestampType)
 
 from fundscope.functions.html_text import page_cards, page_sections
+from fundscope.session import ship_package
 
 SECTION_MARKERS = ("tab_tldr", "tab_key-highlights", "tab_top-keywords",
                    "aside_section_research_categories", "aside_section_content")
@@ -71,6 +72,7 @@ def extract_cards(pages: DataFrame, keep_fetched_at: bool = False) -> DataFrame:
     Re-fetched pages give their own rows. ``keep_fetched_at`` carries the
     page's fetch time along, which the grant build uses to pick a card.
     """
+    ship_package(pages.sparkSession)
     cols = ["page_id", "campus_slug", "url", "html"] + (["fetched_at"] if keep_fetched_at else [])
     schema = CARD_SCHEMA_FETCHED if keep_fetched_at else CARD_SCHEMA
     return (pages.select(*cols)
@@ -103,6 +105,7 @@ def extract_detail_sections(details: DataFrame) -> DataFrame:
     Each section is the visible text of the first element carrying its
     ``data-bt`` marker: null when absent, empty when present but blank.
     """
+    ship_package(details.sparkSession)
     return (successful_fetches(details)
             .select("detail_id", "href", "fetched_at", "html")
             .mapInArrow(_sections_of_batches, SECTION_SCHEMA))

@@ -60,7 +60,8 @@ def split_cards_raw(spark: SparkSession, root: str) -> DataFrame:
     """Cards in the legacy positional layout, written as one CSV per campus and read back."""
     raw = records.split_cards_raw(listing_cards(spark, root))
     path = work_dir(spark, "legacy_cards")
-    return grant_store.csv_roundtrip(spark, raw, path, partition_by="campus_slug")
+    grant_store.write_csv_table(raw, path, partition_by="campus_slug")
+    return grant_store.read_csv_table(spark, path, raw.schema, partition_by="campus_slug")
 
 
 def parse_summaries(spark: SparkSession, root: str) -> DataFrame:
@@ -100,7 +101,7 @@ def build_grants(spark: SparkSession, root: str) -> DataFrame:
     table = grant_table(spark, root)
     path = work_dir(spark, "grants")
     grant_store.write_by_campus(table, path)
-    return grant_store.read_by_campus(spark, path)
+    return grant_store.read_by_campus(spark, path, schema=table.schema)
 
 
 def build_grant_listing(spark: SparkSession, root: str) -> DataFrame:
@@ -110,7 +111,7 @@ def build_grant_listing(spark: SparkSession, root: str) -> DataFrame:
         "start_year", "end_year")
     path = work_dir(spark, "grant_listing")
     grant_store.write_by_campus(table, path)
-    return grant_store.read_by_campus(spark, path)
+    return grant_store.read_by_campus(spark, path, schema=table.schema)
 
 
 def top_grants(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
