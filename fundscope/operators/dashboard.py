@@ -45,8 +45,7 @@ def workbook_tags(path: Column) -> dict[str, Column]:
     name = file_name(path)
     kind = (F.when(name.startswith("Campus_Totals_"), F.lit(CAMPUS_SHEET))
             .when(name.startswith("Sponsors_"), F.lit(SPONSOR_SHEET)))
-    snapshot = F.try_to_date(F.regexp_extract(path, r"exports/([^/]+)/", 1),
-                             F.lit("yyyy-MM-dd"))
+    snapshot = F.try_to_date(F.regexp_extract(path, r"exports/([^/]+)/", 1), "yyyy-MM-dd")
     run = F.regexp_extract(path, r"exports/[^/]+/([^/]+)/", 1)
     fiscal_year = F.regexp_extract(name, r"_([^_]+)\.xlsx$", 1)
     sheet_campus = F.regexp_replace(

@@ -51,10 +51,11 @@ def number_rows(df: DataFrame, order_by: list[Column | str],
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")))
     before = Window.partitionBy(*groups).orderBy("_slice") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_slice", *groups, "_first",
+    offsets = counts.select(F.col("_slice").alias("_o_slice"),
+                            *[F.col(g).alias("_o_" + g) for g in groups], "_first",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    cond = [sliced["_slice"] == offsets["_slice"]] + \
-        [sliced[g].eqNullSafe(offsets[g]) for g in groups]
+    cond = [F.col("_slice") == F.col("_o_slice")] + \
+        [F.col(g).eqNullSafe(F.col("_o_" + g)) for g in groups]
     joined = sliced.join(offsets, cond, "inner")
-    index = (sliced["_mid"] - offsets["_first"] + offsets["_offset"]).cast("bigint")
-    return joined.select(index.alias(index_col), *[sliced[c] for c in df.columns])
+    index = (F.col("_mid") - F.col("_first") + F.col("_offset")).cast("bigint")
+    return joined.select(index.alias(index_col), *df.columns)

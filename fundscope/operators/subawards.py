@@ -50,7 +50,7 @@ def federal_fiscal_year(date: Column | str) -> Column:
 def _checked(raw: DataFrame) -> DataFrame:
     action = F.col("subaward_action_date")
     modified = F.col("subaward_fsrs_report_last_modified_date")
-    action_date = F.when(action.rlike(_DATE_RE), F.try_to_date(action, F.lit("yyyy-MM-dd")))
+    action_date = F.when(action.rlike(_DATE_RE), F.try_to_date(action, "yyyy-MM-dd"))
     # The text is UTC; a 'Z' makes the parse independent of the session time zone.
     last_modified = F.when(modified.rlike(_MODIFIED_RE), F.try_to_timestamp(
         F.concat(F.substring(modified, 1, 19), F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundscope.operators import funding, grants, pages, records
+from fundscope.operators import funding, grants, pages, quality, records
 from fundscope.session import work_dir
 from fundscope.sources import grant_store
 from fundscope.sources.tables import read_table
@@ -169,3 +169,47 @@ def funding_breakdown(spark: SparkSession, root: str) -> DataFrame:
 def funding_by_campus_funder(spark: SparkSession, root: str) -> DataFrame:
     """Total dollars per campus and funder."""
     return funding.funding_by_funder(export_grants(spark, root), by=["campus"])
+
+
+# ---------------------------------------------------------------- fetch quality
+
+def page_fetch_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per campus: how complete the stored listing and detail fetches are."""
+    return quality.page_fetch_quality(read_table(spark, root, "listing_pages"),
+                                      listing_cards(spark, root),
+                                      read_table(spark, root, "detail_pages"))
+
+
+def grants_without_details(spark: SparkSession, root: str) -> DataFrame:
+    """Listed links never fetched successfully, with their latest status."""
+    return quality.grants_without_details(listing_cards(spark, root),
+                                          read_table(spark, root, "detail_pages"))
+
+
+def orphan_details(spark: SparkSession, root: str) -> DataFrame:
+    """Detail fetches whose link is on no stored listing page."""
+    return quality.orphan_details(listing_cards(spark, root),
+                                  read_table(spark, root, "detail_pages"))
+
+
+def detail_amount_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Links whose amount changed between successive successful fetches."""
+    sections = detail_sections(spark, root)
+    funding_rows = sections.select(
+        "href", "fetched_at", "detail_id",
+        records.funding_columns(records.text_lines(F.col("details_text")))["funding_amount"])
+    return quality.detail_amount_changes(funding_rows)
+
+
+def validate_grants(spark: SparkSession, root: str) -> DataFrame:
+    """Built grants checked against the grant rules; valid rows and quarantine stored.
+
+    Returns the quarantine: one row per grant breaking a rule, with the rule
+    names.
+    """
+    valid, bad = quality.validate_grants(grant_table(spark, root))
+    base = work_dir(spark, "validated_grants")
+    grant_store.write_by_campus(valid, f"{base}/grants")
+    grant_store.write_by_campus(bad, f"{base}/quarantine")
+    back = grant_store.read_by_campus(spark, f"{base}/quarantine", schema=bad.schema)
+    return back.select("campus", "href", "problems")

@@ -1,0 +1,115 @@
+"""A stored table kept current by key: merge a batch, rewrite only what it touches.
+
+The table is Parquet partitioned by ``_bucket``, a hash of the key columns
+modulo a fixed bucket count. Merging a batch reads only the buckets the
+batch's keys fall into, combines stored and new rows per key, cuts the
+lineage by checkpointing the result to the shared folder (so the read of
+the old files is finished before they are replaced), and overwrites just
+those buckets with dynamic partition overwrite. Re-applying a batch gives
+the same table, which makes the merge safe to retry after a lost executor
+or a restarted stream.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fundscope.session import require_shared_dir
+
+BUCKET = "_bucket"
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(keys: list[str], buckets: int) -> Column:
+    """The bucket of a key: 64-bit xxHash of the key columns modulo ``buckets``."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def read_store(spark: SparkSession, path: str, with_bucket: bool = False) -> DataFrame:
+    df = spark.read.parquet(path)
+    return df if with_bucket else df.drop(BUCKET)
+
+
+def _existing(spark: SparkSession, path: str, schema, touched: list[int]) -> DataFrame | None:
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    return stored.where(F.col(BUCKET).isin(touched)).select(*schema.fieldNames(), BUCKET)
+
+
+def _touched(batch: DataFrame) -> list[int]:
+    # At most ``buckets`` small integers: the set of partitions to rewrite.
+    return [r[0] for r in batch.select(BUCKET).distinct().collect()]
+
+
+def _write(merged: DataFrame, path: str) -> None:
+    (merged.checkpoint(eager=True)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(path))
+
+
+def upsert_latest(spark: SparkSession, path: str, batch: DataFrame, keys: list[str],
+                  order: list[str], buckets: int = DEFAULT_BUCKETS,
+                  bucket_by: list[str] | None = None) -> None:
+    """Merge ``batch`` so each key keeps the row with the greatest ``order`` values.
+
+    ``bucket_by`` (default the keys) are the columns hashed into buckets;
+    they must be a function of the keys.
+
+    A stored row is replaced only by a row that orders after it, so a late
+    or replayed older line never overwrites a newer one.
+    """
+    require_shared_dir(spark)
+    new = batch.withColumn(BUCKET, bucket_of(bucket_by or keys, buckets))
+    touched = _touched(new)
+    if not touched:
+        return
+    existing = _existing(spark, path, batch.schema, touched)
+    rows = new if existing is None else new.unionByName(existing)
+    rest = [c for c in batch.columns if c not in keys and c not in order]
+    merged = (rows.groupBy(*keys, BUCKET)
+              .agg(F.max(F.struct(*order, *rest)).alias("_m"))
+              .select(*keys, *[F.col("_m." + c).alias(c) for c in order + rest], BUCKET)
+              .select(*batch.columns, BUCKET))
+    _write(merged, path)
+
+
+def upsert_replace(spark: SparkSession, path: str, rows: DataFrame, keys: list[str],
+                   buckets: int = DEFAULT_BUCKETS, bucket_by: list[str] | None = None) -> None:
+    """Replace the stored rows of every key in ``rows`` by the given rows (one per key)."""
+    require_shared_dir(spark)
+    new = rows.withColumn(BUCKET, bucket_of(bucket_by or keys, buckets))
+    touched = _touched(new)
+    if not touched:
+        return
+    existing = _existing(spark, path, rows.schema, touched)
+    if existing is None:
+        merged = new
+    else:
+        new_keys = new.select(*[F.col(k).alias("_new_" + k) for k in keys])
+        cond = [existing[k].eqNullSafe(F.col("_new_" + k)) for k in keys]
+        kept = existing.join(new_keys, cond, "left_anti")
+        merged = kept.unionByName(new)
+    _write(merged, path)
+
+
+def read_keys(spark: SparkSession, path: str, keys: DataFrame, on: str,
+              buckets: int = DEFAULT_BUCKETS) -> DataFrame | None:
+    """Stored rows whose ``on`` value is among ``keys[on]``, reading only their buckets.
+
+    Only valid for stores bucketed by ``on`` alone. Returns None before the
+    first write.
+    """
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    wanted = keys.select(on).where(F.col(on).isNotNull()).distinct()
+    touched = [r[0] for r in wanted.select(bucket_of([on], buckets)).distinct().collect()]
+    if not touched:
+        return None
+    return (stored.where(F.col(BUCKET).isin(touched))
+            .join(wanted, on, "left_semi").drop(BUCKET))
