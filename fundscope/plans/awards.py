@@ -91,3 +91,107 @@ def award_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def top_sponsors_per_campus(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Each campus's ``k`` largest sponsors over all years."""
     return awards.top_sponsors_per_campus(award_records(spark, root), k)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their names;
+# the tests compare each job above with its statement.
+
+DISTINCT_AWARDS_SQL = """
+distinct_awards AS (
+  SELECT award_id, any_value(campus_label) AS campus_label,
+         trim(any_value(campus_label)) AS campus, any_value(sponsor_name) AS sponsor_name,
+         any_value(sponsor_location) AS sponsor_location,
+         any_value(sponsor_type) AS sponsor_type, any_value(fiscal_year) AS fiscal_year,
+         any_value(award_amount) AS award_amount, any_value(recorded_at) AS recorded_at,
+         count(*) AS copies
+  FROM campus_awards GROUP BY award_id)"""
+
+DEDUPED_AWARDS_SQL = f"""
+WITH {DISTINCT_AWARDS_SQL}
+SELECT award_id, campus_label, sponsor_name, fiscal_year, award_amount, copies
+FROM distinct_awards"""
+
+CAMPUS_YEAR_TOTALS_SQL = f"""
+WITH {DISTINCT_AWARDS_SQL},
+t AS (SELECT campus, fiscal_year, count(*) AS award_count,
+             CAST(coalesce(sum(award_amount), 0) AS BIGINT) AS dollar_amount
+      FROM distinct_awards GROUP BY campus, fiscal_year)
+SELECT campus, fiscal_year, award_count, dollar_amount,
+       CAST(row_number() OVER (PARTITION BY fiscal_year
+                               ORDER BY dollar_amount DESC, campus) AS INTEGER) AS rank_in_year
+FROM t"""
+
+SPONSOR_CAMPUS_YEAR_TOTALS_SQL = f"""
+WITH {DISTINCT_AWARDS_SQL}
+SELECT sponsor_name, sponsor_location, sponsor_type, campus, fiscal_year,
+       count(*) AS award_count, CAST(coalesce(sum(award_amount), 0) AS BIGINT) AS dollar_amount
+FROM distinct_awards
+GROUP BY sponsor_name, sponsor_location, sponsor_type, campus, fiscal_year"""
+
+AWARDS_IN_FISCAL_YEARS_SQL = """
+WITH y AS (
+  SELECT *, CASE WHEN strpos(fiscal_year, '-') > 0
+                  AND regexp_full_match(trim(split_part(fiscal_year, '-', 1)), '[0-9]+')
+                 THEN TRY_CAST(trim(split_part(fiscal_year, '-', 1)) AS INTEGER) END AS fy_start
+  FROM campus_awards)
+SELECT award_id, fiscal_year, fy_start, campus_label, award_amount
+FROM y WHERE fy_start BETWEEN 2005 AND 2022"""
+
+AWARD_ROW_INDEX_SQL = """
+SELECT row_number() OVER (ORDER BY fiscal_year, campus_label, award_id) - 1 AS index,
+       award_id, fiscal_year, campus_label
+FROM campus_awards"""
+
+CAMPUS_FUNDING_GROWTH_SQL = f"""
+WITH {DISTINCT_AWARDS_SQL},
+t AS (SELECT campus, fiscal_year, CAST(coalesce(sum(award_amount), 0) AS BIGINT) AS dollar_amount,
+             TRY_CAST(split_part(fiscal_year, '-', 1) AS INTEGER) AS fy
+      FROM distinct_awards GROUP BY campus, fiscal_year)
+SELECT a.campus, a.fiscal_year, a.dollar_amount, p.dollar_amount AS prev_dollars,
+       a.dollar_amount - p.dollar_amount AS change,
+       CASE WHEN p.dollar_amount <> 0
+            THEN (a.dollar_amount - p.dollar_amount) / p.dollar_amount END AS growth,
+       CAST((SELECT sum(c.dollar_amount) FROM t c
+             WHERE c.campus = a.campus AND c.fy <= a.fy) AS BIGINT) AS cumulative_dollars
+FROM t a LEFT JOIN t p ON p.campus = a.campus AND p.fy = a.fy - 1"""
+
+SPONSOR_TYPE_SHARE_SQL = f"""
+WITH {DISTINCT_AWARDS_SQL},
+t AS (SELECT campus, fiscal_year, sponsor_type,
+             CAST(coalesce(sum(award_amount), 0) AS BIGINT) AS dollar_amount
+      FROM distinct_awards GROUP BY campus, fiscal_year, sponsor_type)
+SELECT campus, fiscal_year, sponsor_type, dollar_amount,
+       CASE WHEN sum(dollar_amount) OVER (PARTITION BY campus, fiscal_year) <> 0
+            THEN dollar_amount / sum(dollar_amount) OVER (PARTITION BY campus, fiscal_year)
+       END AS share
+FROM t"""
+
+LATE_AWARD_RECORDS_SQL = f"""
+WITH {DISTINCT_AWARDS_SQL},
+l AS (SELECT *, epoch_us(recorded_at)
+                - date_diff('day', DATE '1970-01-01',
+                            make_date(CAST(split_part(fiscal_year, '-', 1) AS INTEGER) + 1, 7, 1))
+                  * CAST(86400000000 AS BIGINT) AS lateness
+      FROM distinct_awards)
+SELECT campus, fiscal_year, count(*) AS late_count,
+       CAST(coalesce(sum(award_amount), 0) AS BIGINT) AS late_dollars
+FROM l WHERE lateness > 365 * CAST(86400000000 AS BIGINT)
+GROUP BY campus, fiscal_year"""
+
+TOP_SPONSORS_PER_CAMPUS_SQL = f"""
+WITH {DISTINCT_AWARDS_SQL},
+s AS (SELECT campus, sponsor_name, CAST(coalesce(sum(award_amount), 0) AS BIGINT) AS dollar_amount,
+             count(*) AS award_count
+      FROM distinct_awards WHERE sponsor_name IS NOT NULL GROUP BY campus, sponsor_name),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY campus
+                                        ORDER BY dollar_amount DESC, sponsor_name) AS INTEGER)
+                AS position,
+             sum(dollar_amount) OVER (PARTITION BY campus) AS campus_total
+      FROM s)
+SELECT campus, position, sponsor_name, dollar_amount, award_count,
+       CASE WHEN campus_total <> 0 THEN dollar_amount / campus_total END AS share
+FROM r WHERE position <= 10"""
+
+CAMPUS_YEAR_TOTALS_NO_RANK_SQL = f"""
+SELECT campus, fiscal_year, award_count, dollar_amount FROM ({CAMPUS_YEAR_TOTALS_SQL})"""

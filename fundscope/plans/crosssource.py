@@ -79,3 +79,23 @@ def match_grants_to_subawards(spark: SparkSession, root: str, agency: str = "097
                     "title", "funder", F.col("amount").alias("funding_amount"),
                     "subaward_report_id", "prime_award_unique_key", "fiscal_year",
                     "matched_on"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statement over the tables registered as views under their names.
+
+def _campus_funding_sql() -> str:
+    from fundscope.plans.awards import CAMPUS_YEAR_TOTALS_SQL
+    from fundscope.plans.subawards import SUBAWARDS_BY_CAMPUS_YEAR_SQL
+    return f"""
+WITH a AS (SELECT lower(campus) AS k, CAST(sum(dollar_amount) AS BIGINT) AS award_dollars
+           FROM ({CAMPUS_YEAR_TOTALS_SQL}) GROUP BY lower(campus)),
+s AS (SELECT lower(campus) AS k, CAST(sum(subaward_dollars) AS DECIMAL(28,2)) AS subaward_dollars
+      FROM ({SUBAWARDS_BY_CAMPUS_YEAR_SQL}) GROUP BY lower(campus))
+SELECT r.campus_slug, a.award_dollars, s.subaward_dollars
+FROM campus_registry r
+LEFT JOIN a ON lower(trim(r.dashboard_label)) = a.k
+LEFT JOIN s ON lower(trim(r.recipient_label)) = s.k"""
+
+
+CAMPUS_FUNDING_BY_SOURCE_SQL = _campus_funding_sql()

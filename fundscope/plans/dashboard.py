@@ -59,3 +59,92 @@ def reconcile_dashboard_totals(spark: SparkSession, root: str) -> DataFrame:
     exported = dash.collect_campus_totals(crosstabs(spark, root), 2005, 2024, numbered=False)
     recomputed = awards.campus_totals(award_records(spark, root), rank=False)
     return dash.reconcile_dashboard_totals(exported, recomputed)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their names;
+# the tests compare each job above with its statement. DuckDB lists count
+# from 1.
+
+NAMED_CROSSTAB_ROWS_SQL = r"""
+hdr AS (SELECT workbook AS wb, list_transform(cells, lambda c: trim(c)) AS h
+        FROM dashboard_rows WHERE sheet_row = 0),
+d AS (SELECT r.*, hdr.h,
+             regexp_extract(r.workbook, '[^/]+$') AS fname,
+             trim(r.cells[1]) AS first_cell
+      FROM dashboard_rows r LEFT JOIN hdr ON r.workbook = hdr.wb
+      WHERE r.sheet_row > 0
+        AND len(list_filter(r.cells, lambda c: c IS NOT NULL AND trim(c) <> '')) > 0),
+x AS (
+  SELECT row_id, workbook,
+         CASE WHEN starts_with(fname, 'Campus_Totals_') THEN 'campus_totals'
+              WHEN starts_with(fname, 'Sponsors_') THEN 'sponsors' END AS kind,
+         TRY_CAST(regexp_extract(workbook, 'exports/([^/]+)/', 1) AS DATE) AS snapshot,
+         CASE WHEN first_cell = 'Grand Total' THEN first_cell
+              WHEN starts_with(fname, 'Sponsors_')
+                THEN replace(regexp_extract(fname, '^Sponsors_(.+)_[^_]+\.xlsx$', 1), '_', ' ')
+              ELSE coalesce(trim(cells[nullif(list_position(h, 'Campus'), 0)]), first_cell)
+         END AS campus,
+         trim(cells[nullif(list_position(h, 'Sponsor Name'), 0)]) AS sponsor_name,
+         trim(cells[nullif(list_position(h, 'Sponsor Location'), 0)]) AS sponsor_location,
+         trim(cells[nullif(list_position(h, 'Sponsor Type'), 0)]) AS sponsor_type,
+         trim(regexp_replace(cells[nullif(list_position(h, 'Number of awards'), 0)],
+                             '[$,]', '', 'g')) AS n_text,
+         trim(regexp_replace(cells[nullif(list_position(h, 'Selected Dollar Amount'), 0)],
+                             '[$,]', '', 'g')) AS d_text,
+         nullif(regexp_extract(workbook, 'exports/[^/]+/([^/]+)/', 1), '') AS run,
+         nullif(regexp_extract(fname, '_([^_]+)\.xlsx$', 1), '') AS fiscal_year,
+         fname
+  FROM d),
+crosstabs AS (
+  SELECT row_id, workbook, kind, snapshot, campus, sponsor_name, sponsor_location, sponsor_type,
+         CASE WHEN regexp_full_match(n_text, '-?[0-9]+') THEN TRY_CAST(n_text AS BIGINT) END
+           AS award_count,
+         CASE WHEN regexp_full_match(d_text, '-?[0-9]+') THEN TRY_CAST(d_text AS BIGINT) END
+           AS dollar_amount,
+         run, fiscal_year, fname,
+         CASE WHEN strpos(fiscal_year, '-') > 0
+                   AND regexp_full_match(trim(split_part(fiscal_year, '-', 1)), '[0-9]+')
+              THEN CAST(trim(split_part(fiscal_year, '-', 1)) AS INTEGER) END AS fy
+  FROM x),
+latest AS (
+  SELECT c.* FROM crosstabs c
+  JOIN (SELECT fname, kind, max(snapshot) AS s FROM crosstabs GROUP BY fname, kind) m
+    ON c.fname = m.fname AND c.kind = m.kind AND c.snapshot = m.s
+  JOIN (SELECT fname, kind, snapshot, max(run) AS r FROM crosstabs
+        GROUP BY fname, kind, snapshot) mr
+    ON c.fname = mr.fname AND c.kind = mr.kind AND c.snapshot = mr.snapshot AND c.run = mr.r)"""
+
+CROSSTAB_ROWS_SQL = f"""
+WITH {NAMED_CROSSTAB_ROWS_SQL}
+SELECT row_id, workbook, kind, snapshot, campus, sponsor_name, sponsor_location, sponsor_type,
+       award_count, dollar_amount, run, fiscal_year
+FROM crosstabs"""
+
+STACKED_EXPORT_ROWS_SQL = f"""
+WITH {NAMED_CROSSTAB_ROWS_SQL}
+SELECT row_id, kind, snapshot, fiscal_year, campus,
+       CASE WHEN kind = 'sponsors' THEN sponsor_name END AS sponsor_name,
+       award_count, dollar_amount
+FROM crosstabs WHERE kind IS NOT NULL"""
+
+LATEST_CAMPUS_TOTALS_SQL = f"""
+WITH {NAMED_CROSSTAB_ROWS_SQL}
+SELECT row_number() OVER (ORDER BY fiscal_year, dollar_amount DESC NULLS LAST, campus,
+                                   award_count NULLS FIRST, snapshot) - 1 AS index,
+       campus, award_count, dollar_amount, fiscal_year, snapshot
+FROM latest
+WHERE kind = 'campus_totals' AND fy BETWEEN 2005 AND 2024
+  AND campus IS NOT NULL AND campus <> 'Grand Total'"""
+
+LATEST_SPONSOR_TOTALS_SQL = f"""
+WITH {NAMED_CROSSTAB_ROWS_SQL}
+SELECT row_number() OVER (ORDER BY fiscal_year, campus, dollar_amount DESC NULLS LAST,
+                                   sponsor_name, sponsor_location NULLS FIRST,
+                                   sponsor_type NULLS FIRST, award_count NULLS FIRST) - 1 AS index,
+       sponsor_name, sponsor_location, sponsor_type, campus, fiscal_year, award_count,
+       dollar_amount
+FROM latest
+WHERE kind = 'sponsors' AND fy BETWEEN 2005 AND 2024
+  AND sponsor_name IS NOT NULL AND sponsor_name <> 'Grand Total'
+  AND coalesce(campus <> 'Grand Total', true)"""

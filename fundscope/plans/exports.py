@@ -147,3 +147,52 @@ def legacy_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 def page_cards(spark: SparkSession, root: str) -> DataFrame:
     return listing_cards(spark, root)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their names;
+# the tests compare each job above with its statement.
+
+EXPORT_DIGITS_SQL = """
+SELECT source_file, record_key, funding_amount_usd,
+       TRY_CAST(nullif(regexp_replace(funding_amount_usd, '[^0-9]', '', 'g'), '') AS BIGINT)
+         AS amount_digits,
+       TRY_CAST(nullif(regexp_replace(start_year, '[^0-9]', '', 'g'), '') AS BIGINT)
+         AS start_digits,
+       TRY_CAST(nullif(regexp_replace(end_year, '[^0-9]', '', 'g'), '') AS BIGINT) AS end_digits
+FROM grant_exports"""
+
+REGISTERED_CAMPUS_FILES_SQL = r"""
+SELECT regexp_extract(source_file, '([^/]+)_grants_scraped\.json$', 1) AS campus,
+       TRY_CAST(regexp_extract(source_file, 'exports/([^/]+)/', 1) AS DATE) AS run_date,
+       source_file, record_key, title
+FROM grant_exports
+WHERE regexp_extract(source_file, '([^/]+)_grants_scraped\.json$', 1)
+      IN (SELECT campus_slug FROM campus_registry)"""
+
+LEGACY_EXPORT_ROWS_SQL = """
+SELECT row_number() OVER (ORDER BY source_file, record_key, title NULLS FIRST,
+                                   funder NULLS FIRST, investigator NULLS FIRST,
+                                   abstract NULLS FIRST, href NULLS FIRST,
+                                   funding_amount_usd NULLS FIRST) - 1 AS index,
+       source_file, record_key, title, funder, abstract, funding_amount_usd
+FROM grant_exports"""
+
+CAMPUS_NAME_MATCHES_SQL = """
+WITH keys AS (
+  SELECT lower(trim(n)) AS k, min(campus_slug) AS campus_slug FROM (
+    SELECT campus_slug, campus_slug AS n FROM campus_registry
+    UNION ALL SELECT campus_slug, dashboard_label FROM campus_registry
+    UNION ALL SELECT campus_slug, recipient_label FROM campus_registry) WHERE n IS NOT NULL
+  GROUP BY lower(trim(n))),
+names AS (
+  SELECT 'listing_pages.campus_slug' AS source, campus_slug AS raw_name, count(*) AS rows
+  FROM listing_pages GROUP BY campus_slug
+  UNION ALL
+  SELECT 'campus_awards.campus_label', campus_label, count(*) FROM campus_awards
+  GROUP BY campus_label
+  UNION ALL
+  SELECT 'recipient_ueis.campus_label', campus_label, count(*) FROM recipient_ueis
+  GROUP BY campus_label)
+SELECT source, raw_name, keys.campus_slug, rows
+FROM names LEFT JOIN keys ON lower(trim(raw_name)) = keys.k"""

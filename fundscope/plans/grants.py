@@ -213,3 +213,38 @@ def validate_grants(spark: SparkSession, root: str) -> DataFrame:
     grant_store.write_by_campus(bad, f"{base}/quarantine")
     back = grant_store.read_by_campus(spark, f"{base}/quarantine", schema=bad.schema)
     return back.select("campus", "href", "problems")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their names;
+# the tests compare each job above with its statement. Dash characters are
+# ASCII hyphen-minus and U+2010 to U+2015.
+
+EXPORT_AMOUNTS_SQL = r"""
+export_amounts AS (
+  SELECT *,
+         nullif(regexp_extract(source_file, '([^/]+)_grants_scraped\.json$', 1), '') AS campus,
+         CASE WHEN start_year IN ('-', chr(8208), chr(8209), chr(8210), chr(8211), chr(8212),
+                                  chr(8213))
+              THEN NULL
+              ELSE TRY_CAST(nullif(regexp_replace(funding_amount_usd, '[^0-9]', '', 'g'), '')
+                            AS BIGINT) END AS funding_amount
+  FROM grant_exports)"""
+
+FUNDER_TOTALS_SQL = f"""
+WITH {EXPORT_AMOUNTS_SQL}
+SELECT funder, CAST(coalesce(sum(funding_amount), 0) AS BIGINT) AS total_amount,
+       count(*) AS grant_count
+FROM export_amounts WHERE funder IS NOT NULL GROUP BY funder"""
+
+RANKED_FUNDERS_SQL = f"""
+WITH t AS ({FUNDER_TOTALS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY total_amount DESC, funder) AS INTEGER) AS rank,
+       funder, total_amount, replace(funder, ' ', chr(10)) AS label
+FROM t"""
+
+CAMPUS_FUNDER_TOTALS_SQL = f"""
+WITH {EXPORT_AMOUNTS_SQL}
+SELECT campus, funder, CAST(coalesce(sum(funding_amount), 0) AS BIGINT) AS total_amount,
+       count(*) AS grant_count
+FROM export_amounts WHERE funder IS NOT NULL GROUP BY campus, funder"""

@@ -106,3 +106,123 @@ def prime_award_summary(spark: SparkSession, root: str) -> DataFrame:
 def late_subaward_reports(spark: SparkSession, root: str) -> DataFrame:
     """Lines reported or amended more than a year after their action date."""
     return sub.late_subaward_reports(typed_lines(spark, root))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their names;
+# the tests compare each job above with its statement.
+
+TYPED_SUBAWARDS_SQL = r"""
+typed AS (
+  SELECT subaward_report_id, prime_award_unique_key,
+         prime_award_awarding_agency_code AS agency_code,
+         prime_award_awarding_agency_name AS agency_name,
+         prime_award_awarding_sub_agency_name AS sub_agency_name,
+         CASE WHEN trim(prime_awardee_uei) <> '' THEN prime_awardee_uei END AS prime_awardee_uei,
+         TRY_CAST(trim(prime_award_amount) AS DECIMAL(18,2)) AS prime_award_amount,
+         CASE WHEN trim(subawardee_uei) <> '' THEN subawardee_uei END AS subawardee_uei,
+         subawardee_name,
+         TRY_CAST(trim(subaward_amount) AS DECIMAL(18,2)) AS subaward_amount,
+         CAST(TRY_STRPTIME(subaward_action_date, '%Y-%m-%d') AS DATE) AS action_date,
+         TRY_CAST(trim(subaward_action_date_fiscal_year) AS INTEGER) AS stated_fiscal_year,
+         subaward_place_of_performance_zip AS place_zip,
+         TRY_STRPTIME(substr(subaward_fsrs_report_last_modified_date, 1, 19),
+                      '%Y-%m-%d %H:%M:%S') AS last_modified
+  FROM subawards
+  WHERE regexp_full_match(subaward_action_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    AND TRY_STRPTIME(subaward_action_date, '%Y-%m-%d') IS NOT NULL
+    AND regexp_full_match(subaward_fsrs_report_last_modified_date,
+                          '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\+00)?')
+    AND TRY_STRPTIME(substr(subaward_fsrs_report_last_modified_date, 1, 19),
+                     '%Y-%m-%d %H:%M:%S') IS NOT NULL
+    AND (prime_award_amount IS NULL
+         OR TRY_CAST(trim(prime_award_amount) AS DECIMAL(18,2)) IS NOT NULL)
+    AND (subaward_amount IS NULL
+         OR TRY_CAST(trim(subaward_amount) AS DECIMAL(18,2)) IS NOT NULL)),
+current AS (
+  SELECT t.*, v.versions FROM (
+    SELECT subaward_report_id, max(last_modified) AS lm,
+           count(DISTINCT last_modified) AS versions
+    FROM typed GROUP BY subaward_report_id) v
+  JOIN (SELECT DISTINCT * FROM typed) t
+    ON t.subaward_report_id = v.subaward_report_id AND t.last_modified = v.lm),
+walk AS (
+  SELECT uei, CASE WHEN count(DISTINCT upper(trim(campus_label))) = 1
+                   THEN min(upper(trim(campus_label))) END AS campus,
+         count(DISTINCT upper(trim(campus_label))) > 1 AS ambiguous,
+         string_agg(DISTINCT upper(trim(campus_label)), ','
+                    ORDER BY upper(trim(campus_label))) AS campuses
+  FROM recipient_ueis GROUP BY uei)"""
+
+TYPED_SUBAWARD_LINES_SQL = f"WITH {TYPED_SUBAWARDS_SQL} SELECT * FROM typed"
+
+CURRENT_SUBAWARD_REPORTS_SQL = f"""
+WITH {TYPED_SUBAWARDS_SQL}
+SELECT subaward_report_id, last_modified, subaward_amount, subawardee_uei, action_date, versions
+FROM current"""
+
+CURRENT_SUBAWARDS_SQL = f"""
+WITH {TYPED_SUBAWARDS_SQL}
+SELECT subaward_report_id, last_modified, subaward_amount, subawardee_uei, action_date
+FROM current"""
+
+FEDERAL_FY_SQL = "(year(action_date) + CASE WHEN month(action_date) >= 10 THEN 1 ELSE 0 END)"
+
+AGENCY_AWARDS_TO_CAMPUS_SQL = f"""
+WITH {TYPED_SUBAWARDS_SQL},
+chosen AS (SELECT recipient_label FROM campus_registry ORDER BY campus_slug LIMIT 1)
+SELECT subaward_report_id, subawardee_uei, agency_code, action_date,
+       CAST({FEDERAL_FY_SQL} AS INTEGER) AS fiscal_year, subaward_amount
+FROM current
+WHERE agency_code = '097'
+  AND subawardee_uei IN (SELECT uei FROM recipient_ueis, chosen
+                         WHERE upper(trim(campus_label)) = upper(trim(chosen.recipient_label)))"""
+
+SUBAWARD_CAMPUS_LABELS_SQL = f"""
+WITH {TYPED_SUBAWARDS_SQL}
+SELECT t.subaward_report_id, t.last_modified, t.subawardee_uei, w.campus,
+       coalesce(w.ambiguous, false) AS ambiguous
+FROM typed t LEFT JOIN walk w ON t.subawardee_uei = w.uei"""
+
+CROSSWALK_CONFLICTS_SQL = f"""
+WITH {TYPED_SUBAWARDS_SQL}
+SELECT 'uei_many_campuses' AS problem, uei, campuses FROM walk WHERE ambiguous
+UNION ALL
+SELECT 'campus_without_uei', NULL, recipient_label FROM campus_registry
+WHERE upper(trim(recipient_label)) NOT IN (SELECT upper(trim(campus_label)) FROM recipient_ueis)"""
+
+SUBAWARDS_BY_CAMPUS_YEAR_SQL = f"""
+WITH {TYPED_SUBAWARDS_SQL}
+SELECT w.campus, c.agency_code, CAST({FEDERAL_FY_SQL} AS INTEGER) AS fiscal_year,
+       count(*) AS subaward_count,
+       CAST(coalesce(sum(c.subaward_amount), 0) AS DECIMAL(28,2)) AS subaward_dollars,
+       count(DISTINCT c.prime_award_unique_key) AS prime_awards
+FROM current c JOIN walk w ON c.subawardee_uei = w.uei
+WHERE w.campus IS NOT NULL
+GROUP BY w.campus, c.agency_code, fiscal_year"""
+
+FISCAL_YEAR_MISMATCHES_SQL = f"""
+WITH {TYPED_SUBAWARDS_SQL}
+SELECT subaward_report_id, action_date, stated_fiscal_year,
+       CAST({FEDERAL_FY_SQL} AS INTEGER) AS derived_fiscal_year
+FROM typed
+WHERE stated_fiscal_year IS NULL OR stated_fiscal_year <> {FEDERAL_FY_SQL}"""
+
+PRIME_AWARD_SUMMARY_SQL = f"""
+WITH {TYPED_SUBAWARDS_SQL}
+SELECT prime_award_unique_key, count(*) AS subaward_count,
+       CAST(coalesce(sum(subaward_amount), 0) AS DECIMAL(28,2)) AS subaward_dollars,
+       min(prime_award_amount) AS min_prime_amount, max(prime_award_amount) AS max_prime_amount,
+       count(DISTINCT prime_award_amount) AS distinct_prime_amounts,
+       count(DISTINCT subawardee_uei) AS recipients
+FROM current GROUP BY prime_award_unique_key"""
+
+LATE_SUBAWARD_LINES_SQL = f"""
+WITH {TYPED_SUBAWARDS_SQL},
+g AS (SELECT *, epoch_us(last_modified)
+                - date_diff('day', DATE '1970-01-01', action_date)
+                  * CAST(86400000000 AS BIGINT) AS gap
+      FROM typed)
+SELECT subaward_report_id, action_date, last_modified,
+       CAST(floor(gap / 86400000000) AS INTEGER) AS days_late
+FROM g WHERE gap > 365 * CAST(86400000000 AS BIGINT)"""
