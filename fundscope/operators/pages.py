@@ -62,6 +62,20 @@ def _cards_of_batches(batches, keep_fetched_at: bool):
         yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it has fewer input splits.
+
+    HTML parsing is CPU-bound Python. A small table stored as one file is a
+    single split and would be parsed by one worker; spreading it first costs
+    one shuffle of the page text. Large inputs already have at least as many
+    splits as cores and are left as they are, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def extract_cards(pages: DataFrame, keep_fetched_at: bool = False) -> DataFrame:
     """One row per grant card of every stored listing page.
 
@@ -75,7 +89,7 @@ def extract_cards(pages: DataFrame, keep_fetched_at: bool = False) -> DataFrame:
     ship_package(pages.sparkSession)
     cols = ["page_id", "campus_slug", "url", "html"] + (["fetched_at"] if keep_fetched_at else [])
     schema = CARD_SCHEMA_FETCHED if keep_fetched_at else CARD_SCHEMA
-    return (pages.select(*cols)
+    return (spread(pages.select(*cols))
             .mapInArrow(lambda it: _cards_of_batches(it, keep_fetched_at), schema))
 
 
@@ -106,6 +120,6 @@ def extract_detail_sections(details: DataFrame) -> DataFrame:
     ``data-bt`` marker: null when absent, empty when present but blank.
     """
     ship_package(details.sparkSession)
-    return (successful_fetches(details)
-            .select("detail_id", "href", "fetched_at", "html")
+    return (spread(successful_fetches(details)
+                   .select("detail_id", "href", "fetched_at", "html"))
             .mapInArrow(_sections_of_batches, SECTION_SCHEMA))
