@@ -34,21 +34,29 @@ def leading_year(label: Column | str) -> Column:
                   F.when(F.trim(head).rlike("^[0-9]+$"), F.trim(head).try_cast("int")))
 
 
-def dedupe_awards(awards: DataFrame) -> DataFrame:
+def dedupe_awards(awards: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``award_id`` with its values and how many input rows carried it.
 
-    Rows sharing an ``award_id`` are exact copies, so any one of them stands
-    for all.
+    Rows sharing an ``award_id`` are exact copies, so grouping on the id and
+    the wanted value columns is the same as grouping on the id alone; with
+    only key columns the aggregation is hash based (no sort) and partial
+    aggregation collapses copies before the shuffle.
     """
-    value_cols = [c for c in awards.columns if c != "award_id"]
-    return (awards.groupBy("award_id")
-            .agg(*[F.any_value(c).alias(c) for c in value_cols],
-                 F.count(F.lit(1)).alias("copies")))
+    cols = columns or [c for c in awards.columns if c != "award_id"]
+    return (awards.groupBy("award_id", *cols)
+            .agg(F.count(F.lit(1)).alias("copies")))
 
 
-def distinct_records(awards: DataFrame) -> DataFrame:
-    """Award records with repeats collapsed and ``campus`` = trimmed campus label."""
-    return (awards.dropDuplicates(["award_id"])
+def distinct_records(awards: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Award records with repeats collapsed and ``campus`` = trimmed campus label.
+
+    ``columns`` are the value columns the caller needs (default all); only
+    they are read from the scan.
+    """
+    cols = columns or [c for c in awards.columns if c != "award_id"]
+    if "campus_label" not in cols:
+        cols = [*cols, "campus_label"]
+    return (awards.select("award_id", *cols).distinct()
             .withColumn("campus", F.trim(F.col("campus_label"))))
 
 

@@ -3,8 +3,8 @@
 Shuffle plan of a full build: card de-duplication groups on
 ``(campus, href)``; detail reduction groups on ``href`` with partial
 aggregation; the listing-to-detail join is an equi-join on ``href``.
-Cards without a link never enter the join (all-null keys would land in one
-task); they are de-duplicated on their text and appended.
+Cards without a link are de-duplicated on their text and take a join key of
+their own that no detail link can equal, so they spread like other keys.
 """
 
 from __future__ import annotations
@@ -109,12 +109,21 @@ def build_grants(cards: DataFrame, details: DataFrame | None = None) -> DataFram
     case no join is planned at all. A non-null detail amount, start year or
     end year replaces the card's; month, day, publications and the summary
     and category lists come from details only.
+
+    One left join on the link. Cards without a link take a key made from
+    their own position that no detail link can equal, so they keep their
+    row, spread over the shuffle like any other key (all-null keys would
+    land in one task), and the cards are computed only once.
     """
     if details is None:
         return _card_only(cards)
-    linked = cards.where(F.col("href").isNotNull())
-    d = details.select("href", *[F.col(c).alias("d_" + c) for c in DETAIL_COLUMNS])
-    joined = linked.join(d, "href", "left")
+    salt = F.concat(F.lit("\u0000card:"), F.col("campus"), F.lit("\u0000"),
+                    F.coalesce(F.col("title"), F.lit("")), F.lit("\u0000"),
+                    F.xxhash64(*[F.col(c) for c in CARD_COLUMNS]).cast("string"))
+    keyed = cards.withColumn("_link", F.coalesce(F.col("href"), salt))
+    d = details.select(F.col("href").alias("_link"),
+                       *[F.col(c).alias("d_" + c) for c in DETAIL_COLUMNS])
+    joined = keyed.join(d, "_link", "left")
     out = []
     for c in GRANT_COLUMNS:
         if c in PREFERRED_FROM_DETAIL:
@@ -123,7 +132,7 @@ def build_grants(cards: DataFrame, details: DataFrame | None = None) -> DataFram
             out.append(F.col("d_" + c).alias(c))
         else:
             out.append(F.col(c))
-    return joined.select(out).unionByName(_card_only(cards.where(F.col("href").isNull())))
+    return joined.select(out)
 
 
 def _card_only(cards: DataFrame) -> DataFrame:

@@ -15,14 +15,18 @@ from fundscope.session import work_dir
 from fundscope.sources.tables import read_table
 
 
-def award_records(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct award records with the trimmed campus."""
-    return awards.distinct_records(read_table(spark, root, "campus_awards"))
+def award_records(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """Distinct award records with the trimmed campus; ``columns`` limits what is read."""
+    return awards.distinct_records(read_table(spark, root, "campus_awards"), columns)
+
+
+TOTAL_COLUMNS = ["campus_label", "fiscal_year", "award_amount"]
 
 
 def dedupe_campus_awards(spark: SparkSession, root: str) -> DataFrame:
     """One row per award id with its copy count, stored and read back."""
-    deduped = awards.dedupe_awards(read_table(spark, root, "campus_awards")).select(
+    deduped = awards.dedupe_awards(read_table(spark, root, "campus_awards"), [
+        "campus_label", "sponsor_name", "fiscal_year", "award_amount"]).select(
         "award_id", "campus_label", "sponsor_name", "fiscal_year", "award_amount", "copies")
     path = work_dir(spark, "campus_awards_deduped")
     deduped.write.mode("overwrite").parquet(path)
@@ -31,13 +35,14 @@ def dedupe_campus_awards(spark: SparkSession, root: str) -> DataFrame:
 
 def campus_totals(spark: SparkSession, root: str) -> DataFrame:
     """Award count and dollars per campus and fiscal year, ranked within the year."""
-    return awards.campus_totals(award_records(spark, root)).select(
+    return awards.campus_totals(award_records(spark, root, TOTAL_COLUMNS)).select(
         "campus", "fiscal_year", "award_count", "dollar_amount", "rank_in_year")
 
 
 def sponsor_totals(spark: SparkSession, root: str) -> DataFrame:
     """Award count and dollars per sponsor, location, type, campus and fiscal year."""
-    return awards.sponsor_totals(award_records(spark, root))
+    return awards.sponsor_totals(award_records(spark, root, [
+        "sponsor_name", "sponsor_location", "sponsor_type", *TOTAL_COLUMNS]))
 
 
 def select_fiscal_years(spark: SparkSession, root: str, first: int = 2005,
@@ -62,18 +67,18 @@ def number_award_rows(spark: SparkSession, root: str,
 
 def campus_funding_growth(spark: SparkSession, root: str) -> DataFrame:
     """Year-over-year change in award dollars per campus."""
-    return awards.campus_funding_growth(awards.campus_totals(award_records(spark, root),
-                                                             rank=False))
+    return awards.campus_funding_growth(
+        awards.campus_totals(award_records(spark, root, TOTAL_COLUMNS), rank=False))
 
 
 def sponsor_type_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of each campus's yearly dollars by sponsor type."""
-    return awards.sponsor_type_share(award_records(spark, root))
+    return awards.sponsor_type_share(award_records(spark, root, ["sponsor_type", *TOTAL_COLUMNS]))
 
 
 def late_award_records(spark: SparkSession, root: str) -> DataFrame:
     """Records entered over a year after their fiscal year ended, per campus and year."""
-    return awards.late_award_records(award_records(spark, root))
+    return awards.late_award_records(award_records(spark, root, ["recorded_at", *TOTAL_COLUMNS]))
 
 
 def approx_distinct_sponsors(spark: SparkSession, root: str) -> DataFrame:
@@ -85,12 +90,14 @@ def approx_distinct_sponsors(spark: SparkSession, root: str) -> DataFrame:
 
 def award_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile award per sponsor type and year."""
-    return awards.award_amount_quantiles(award_records(spark, root))
+    return awards.award_amount_quantiles(award_records(spark, root,
+                                                       ["sponsor_type", *TOTAL_COLUMNS]))
 
 
 def top_sponsors_per_campus(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Each campus's ``k`` largest sponsors over all years."""
-    return awards.top_sponsors_per_campus(award_records(spark, root), k)
+    return awards.top_sponsors_per_campus(award_records(spark, root,
+                                                        ["sponsor_name", *TOTAL_COLUMNS]), k)
 
 
 # ---------------------------------------------------------------- reference SQL

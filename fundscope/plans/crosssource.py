@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fundscope.operators import awards, subawards as sub
 from fundscope.operators.joins import broadcast_if_small
-from fundscope.plans.awards import award_records
+from fundscope.plans.awards import TOTAL_COLUMNS, award_records
 from fundscope.plans.grants import export_grants
 from fundscope.plans.subawards import crosswalk, current_lines
 from fundscope.sources.tables import read_table
@@ -24,7 +24,7 @@ def cross_source_campus_funding(spark: SparkSession, root: str) -> DataFrame:
     systems are not aligned; both sides are summed over all years.
     """
     registry = read_table(spark, root, "campus_registry")
-    award_side = (awards.campus_totals(award_records(spark, root), rank=False)
+    award_side = (awards.campus_totals(award_records(spark, root, TOTAL_COLUMNS), rank=False)
                   .groupBy(F.lower("campus").alias("_a"))
                   .agg(F.sum("dollar_amount").cast("bigint").alias("award_dollars")))
     attributed = sub.attribute_to_campus(current_lines(spark, root), crosswalk(spark, root))

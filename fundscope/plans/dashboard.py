@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundscope.operators import dashboard as dash
-from fundscope.plans.awards import award_records
+from fundscope.plans.awards import TOTAL_COLUMNS, award_records
 from fundscope.operators import awards
 from fundscope.session import work_dir
 from fundscope.sources import grant_store
@@ -57,7 +57,7 @@ def collect_sponsor_totals(spark: SparkSession, root: str, first: int = 2005,
 def reconcile_dashboard_totals(spark: SparkSession, root: str) -> DataFrame:
     """Exported campus totals against totals recomputed from award records."""
     exported = dash.collect_campus_totals(crosstabs(spark, root), 2005, 2024, numbered=False)
-    recomputed = awards.campus_totals(award_records(spark, root), rank=False)
+    recomputed = awards.campus_totals(award_records(spark, root, TOTAL_COLUMNS), rank=False)
     return dash.reconcile_dashboard_totals(exported, recomputed)
 
 
