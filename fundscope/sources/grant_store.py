@@ -165,3 +165,61 @@ def read_keyed_json(spark: SparkSession, path: str, schema: StructType,
                           .alias("k", "v"))
     return entries.select(*keep, F.col("k").cast("bigint").alias(index_col), "v.*") \
         .select(schema.fieldNames())
+
+
+def _read_text_numbers(df: DataFrame, schema: StructType) -> DataFrame:
+    """Cast columns read as text to the schema's types; whole numbers go through decimal.
+
+    Writers that turn integer columns with gaps into floats leave values such
+    as ``2021.0``; a direct integer read would give null, so integers are
+    read as text, cast to decimal and then to the integer type.
+    """
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        name = f.dataType.simpleString()
+        if name in ("bigint", "int", "smallint", "tinyint"):
+            as_decimal = F.trim(c).try_cast("decimal(38,6)")
+            whole = F.when(as_decimal == F.floor(as_decimal), as_decimal)
+            cols.append(whole.try_cast(name).alias(f.name))
+        elif isinstance(f.dataType, StringType) or isinstance(f.dataType, ArrayType):
+            cols.append(c)
+        else:
+            cols.append(c.try_cast(name).alias(f.name))
+    return df.select(cols)
+
+
+def _text_schema(schema: StructType) -> StructType:
+    """The schema with every non-nested column read as text."""
+    return StructType([f if isinstance(f.dataType, (ArrayType, MapType, StructType))
+                       else StructField(f.name, StringType()) for f in schema.fields])
+
+
+def read_grants_json(spark: SparkSession, path: str, schema: StructType,
+                     layout: str = "lines") -> DataFrame:
+    """Read grant records written as JSON in any of three layouts into ``schema``.
+
+    * ``lines``: one object per line;
+    * ``array``: each file is one top-level array of objects;
+    * ``keyed``: each file is one object mapping a row index to a record
+      (``index`` in ``schema``, if present, receives the key).
+
+    Missing keys read as null, lists stay lists, and whole numbers written
+    as ``2021.0`` read as 2021. Array and keyed files cannot be split, so
+    each file is read by one task; convert them to Parquet early.
+    """
+    text = _text_schema(schema)
+    if layout == "lines":
+        raw = spark.read.schema(text).json(path)
+    elif layout == "array":
+        raw = spark.read.schema(text).option("multiLine", "true").json(path)
+    elif layout == "keyed":
+        values = StructType([f for f in text.fields if f.name != "index"])
+        entries = (spark.read.option("wholetext", "true").text(path)
+                   .select(F.explode(F.from_json("value", MapType(StringType(), values)))
+                           .alias("k", "v")))
+        raw = entries.select(F.col("k").alias("index"), "v.*")
+    else:
+        raise ValueError(f"unknown JSON layout: {layout}")
+    return _read_text_numbers(raw.select([c for c in text.fieldNames() if c in raw.columns]),
+                              StructType([f for f in schema.fields if f.name in raw.columns]))

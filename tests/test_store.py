@@ -101,3 +101,31 @@ def test_keyed_upsert_replace(spark):
                                ["k"], buckets=2)
     got = sorted(tuple(r) for r in keyed_store.read_store(spark, path).select("k", "n").collect())
     assert got == [("a", 5), ("b", 2)]
+
+
+def test_read_grants_json_layouts(spark):
+    # Made-up records; the float-looking year mimics writers that widen integer columns.
+    base = tempfile.mkdtemp(prefix="fs-layouts-")
+    records = ['{"title": "A", "start_year": 2021.0, "key_highlights": ["x"]}',
+               '{"title": "B \\"q\\"", "start_year": null}',
+               '{"title": "C", "start_year": "2019", "key_highlights": []}']
+    import os
+    os.makedirs(f"{base}/lines")
+    os.makedirs(f"{base}/array")
+    os.makedirs(f"{base}/keyed")
+    with open(f"{base}/lines/a.json", "w") as f:
+        f.write("\n".join(records))
+    with open(f"{base}/array/a.json", "w") as f:
+        f.write("[\n" + ",\n".join(records) + "\n]")
+    with open(f"{base}/keyed/a.json", "w") as f:
+        f.write("{" + ", ".join(f'"{i}": {r}' for i, r in enumerate(records)) + "}")
+    schema = spark.createDataFrame([], "title string, start_year int, "
+                                   "key_highlights array<string>").schema
+    want = [("A", 2021, ["x"]), ('B "q"', None, None), ("C", 2019, [])]
+    for layout in ("lines", "array"):
+        got = grant_store.read_grants_json(spark, f"{base}/{layout}", schema, layout)
+        assert sorted(tuple(r) for r in got.collect()) == want
+    keyed_schema = spark.createDataFrame(
+        [], "index bigint, title string, start_year int, key_highlights array<string>").schema
+    got = grant_store.read_grants_json(spark, f"{base}/keyed", keyed_schema, "keyed")
+    assert sorted(tuple(r) for r in got.collect()) == [(i,) + w for i, w in enumerate(want)]
