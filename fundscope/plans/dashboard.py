@@ -148,3 +148,27 @@ FROM latest
 WHERE kind = 'sponsors' AND fy BETWEEN 2005 AND 2024
   AND sponsor_name IS NOT NULL AND sponsor_name <> 'Grand Total'
   AND coalesce(campus <> 'Grand Total', true)"""
+
+
+def _reconcile_sql() -> str:
+    from fundscope.plans.awards import CAMPUS_YEAR_TOTALS_SQL
+    return f"""
+WITH {NAMED_CROSSTAB_ROWS_SQL},
+e AS (SELECT campus, fiscal_year, award_count, dollar_amount FROM latest
+      WHERE kind = 'campus_totals' AND fy BETWEEN 2005 AND 2024
+        AND campus IS NOT NULL AND campus <> 'Grand Total'),
+r AS ({CAMPUS_YEAR_TOTALS_SQL})
+SELECT coalesce(e.campus, r.campus) AS campus, coalesce(e.fiscal_year, r.fiscal_year) AS fiscal_year,
+       e.award_count AS export_count, r.award_count AS record_count,
+       e.dollar_amount AS export_dollars, r.dollar_amount AS record_dollars,
+       e.award_count - r.award_count AS count_diff,
+       e.dollar_amount - r.dollar_amount AS dollar_diff,
+       CASE WHEN r.campus IS NULL THEN 'only_export'
+            WHEN e.campus IS NULL THEN 'only_records'
+            WHEN e.award_count = r.award_count AND e.dollar_amount = r.dollar_amount THEN 'match'
+            ELSE 'differs' END AS status
+FROM e FULL OUTER JOIN r
+  ON lower(trim(e.campus)) = lower(trim(r.campus)) AND e.fiscal_year = r.fiscal_year"""
+
+
+EXPORT_VS_RECORD_TOTALS_SQL = _reconcile_sql()

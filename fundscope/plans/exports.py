@@ -196,3 +196,34 @@ names AS (
   GROUP BY campus_label)
 SELECT source, raw_name, keys.campus_slug, rows
 FROM names LEFT JOIN keys ON lower(trim(raw_name)) = keys.k"""
+
+
+def _export_sql() -> tuple[str, str]:
+    from fundscope.plans.grants import EXPORT_AMOUNTS_SQL
+    chosen = f"""
+WITH {EXPORT_AMOUNTS_SQL}
+SELECT campus, source_file, record_key, title, funder, funding_amount
+FROM export_amounts WHERE campus IN (SELECT campus_slug FROM campus_registry)"""
+    merged = rf"""
+WITH {EXPORT_AMOUNTS_SQL},
+t AS (SELECT *, TRY_CAST(regexp_extract(source_file, 'exports/([^/]+)/', 1) AS DATE) AS run_date,
+             nullif(regexp_extract(source_file, 'exports/[^/]+/([^/]+)/', 1), '') AS run,
+             TRY_CAST(record_key AS BIGINT) AS k
+      FROM export_amounts),
+linked AS (
+  SELECT campus, href, run_date, title, funder, funding_amount,
+         count(DISTINCT run_date) OVER (PARTITION BY campus, href) AS run_count,
+         row_number() OVER (PARTITION BY campus, href
+                            ORDER BY run_date DESC NULLS LAST, run DESC NULLS LAST,
+                                     k DESC NULLS LAST, title DESC NULLS LAST,
+                                     funder DESC NULLS LAST,
+                                     funding_amount DESC NULLS LAST) AS pick
+  FROM t WHERE href IS NOT NULL)
+SELECT campus, href, run_date, title, funder, funding_amount, run_count FROM linked WHERE pick = 1
+UNION ALL
+SELECT campus, href, run_date, title, funder, funding_amount, 1
+FROM (SELECT DISTINCT * FROM t WHERE href IS NULL)"""
+    return chosen, merged
+
+
+CHOSEN_CAMPUS_GRANTS_SQL, CURRENT_EXPORT_RECORDS_SQL = _export_sql()

@@ -49,6 +49,10 @@ CASES = {
     "prime_award_summary": (subawards.prime_award_summary, subawards.PRIME_AWARD_SUMMARY_SQL),
     "late_subaward_reports": (subawards.late_subaward_reports,
                               subawards.LATE_SUBAWARD_LINES_SQL),
+    "filter_grants": (exports.filter_grants, exports.CHOSEN_CAMPUS_GRANTS_SQL),
+    "merge_grant_exports": (exports.merge_grant_exports, exports.CURRENT_EXPORT_RECORDS_SQL),
+    "reconcile_dashboard_totals": (dashboard.reconcile_dashboard_totals,
+                                   dashboard.EXPORT_VS_RECORD_TOTALS_SQL),
     "cross_source_campus_funding": (crosssource.cross_source_campus_funding,
                                     crosssource.CAMPUS_FUNDING_BY_SOURCE_SQL),
 }
