@@ -201,3 +201,18 @@ def reconcile_dashboard_totals(exported: DataFrame, recomputed: DataFrame) -> Da
                     F.col("_y").alias("fiscal_year"), "export_count", "record_count",
                     "export_dollars", "record_dollars", count_diff.alias("count_diff"),
                     dollar_diff.alias("dollar_diff"), status.alias("status"))
+
+
+def label_crosstab(df: DataFrame, names: list[str], tags: dict[str, Column | str] | None = None
+                   ) -> DataFrame:
+    """Rename the leading columns by position and add tag columns.
+
+    ``names`` replace the first ``len(names)`` column names; ``tags`` adds
+    columns such as a campus or fiscal year, given as literals or column
+    expressions (for instance values read from the file path).
+    """
+    renamed = df.toDF(*names, *df.columns[len(names):])
+    if not tags:
+        return renamed
+    return renamed.withColumns({k: (v if isinstance(v, Column) else F.lit(v))
+                                for k, v in tags.items()})

@@ -223,3 +223,42 @@ def read_grants_json(spark: SparkSession, path: str, schema: StructType,
         raise ValueError(f"unknown JSON layout: {layout}")
     return _read_text_numbers(raw.select([c for c in text.fieldNames() if c in raw.columns]),
                               StructType([f for f in schema.fields if f.name in raw.columns]))
+
+
+def write_grants_json(df: DataFrame, path: str, layout: str = "lines",
+                      partition_by: str = "campus", order_by: list[str] | None = None,
+                      index_col: str = "index") -> None:
+    """Write grants per campus as JSON Lines or in the index-keyed layout.
+
+    For ``keyed`` without an ``index_col`` column, rows are numbered per
+    campus in ``order_by`` order first (see
+    :func:`fundscope.operators.ordering.number_rows`).
+    """
+    if layout == "lines":
+        write_json_lines(df, path, partition_by)
+    elif layout == "keyed":
+        if index_col not in df.columns:
+            from fundscope.operators.ordering import number_rows
+            df = number_rows(df, order_by or [], partition_by=[partition_by],
+                             index_col=index_col)
+        write_keyed_json(df, path, index_col=index_col, partition_by=partition_by)
+    else:
+        raise ValueError(f"unknown JSON layout: {layout}")
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
+             drop_index: bool = True) -> DataFrame:
+    """Read CSV files with a header row, quotes doubled inside quoted fields.
+
+    Fields may span lines. Without ``schema`` every column is read as text
+    (codes keep their leading zeros; cast explicitly afterwards). An unnamed
+    leading index column, as pandas writes it, is dropped when
+    ``drop_index`` is set.
+    """
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.csv(path)
+    if drop_index and df.columns and df.columns[0] in ("_c0", ""):
+        df = df.drop(df.columns[0])
+    return df

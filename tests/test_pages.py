@@ -66,3 +66,11 @@ def test_extract_operators_on_spark(spark):
     ], "detail_id bigint, href string, fetched_at timestamp, http_status int, html string")
     sections = pages.extract_detail_sections(details).collect()
     assert [(r.detail_id, r.tldr_text, r.details_text) for r in sections] == [(1, "t", None)]
+
+
+def test_label_crosstab(spark):
+    from fundscope.operators.dashboard import label_crosstab
+    df = spark.createDataFrame([("x", "1", "2")], "_c0 string, _c1 string, _c2 string")
+    out = label_crosstab(df, ["campus", "awards"], {"fiscal_year": "2012-13"})
+    assert out.columns == ["campus", "awards", "_c2", "fiscal_year"]
+    assert out.first().fiscal_year == "2012-13"

@@ -129,3 +129,23 @@ def test_read_grants_json_layouts(spark):
         [], "index bigint, title string, start_year int, key_highlights array<string>").schema
     got = grant_store.read_grants_json(spark, f"{base}/keyed", keyed_schema, "keyed")
     assert sorted(tuple(r) for r in got.collect()) == [(i,) + w for i, w in enumerate(want)]
+
+
+def test_read_csv_drops_unnamed_index_and_keeps_codes(spark):
+    # A made-up extract in the pandas layout: unnamed index column, quoted text.
+    base = tempfile.mkdtemp(prefix="fs-csv-in-")
+    with open(f"{base}/a.csv", "w") as f:
+        f.write(',agency,note\n0,097,"a, ""quoted""\nnote"\n1,012,plain\n')
+    df = grant_store.read_csv(spark, base)
+    assert df.columns == ["agency", "note"]
+    assert sorted(tuple(r) for r in df.collect()) == [("012", "plain"),
+                                                      ("097", 'a, "quoted"\nnote')]
+
+
+def test_write_grants_json_keyed_numbers_rows(spark):
+    df = _df(spark).drop("index")
+    base = tempfile.mkdtemp(prefix="fs-wj-")
+    grant_store.write_grants_json(df, f"{base}/keyed", layout="keyed", order_by=["title"])
+    back = grant_store.read_keyed_json(spark, f"{base}/keyed", _df(spark).schema)
+    got = sorted((r.campus, r["index"]) for r in back.collect())
+    assert got == [("a", 0), ("a", 1), ("a", 2), ("b", 0), ("b", 1)]
