@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundscope.operators.ordering import number_rows
+
 
 def total(amount: str = "funding_amount"):
     """Sum that ignores nulls and gives 0 when every value is null."""
@@ -28,11 +30,14 @@ def funding_breakdown(totals: DataFrame) -> DataFrame:
     """Funders ranked by total dollars, ties by funder, with the bar-chart label.
 
     The label is the funder with every space turned into a line break. The
-    input has one row per funder, so the ranking window sees a table the size
-    of the funder list, not of the grants.
+    rank comes from :func:`fundscope.operators.ordering.number_rows`, a range
+    partitioned numbering, so no single task has to sort the whole funder
+    list however long it grows.
     """
-    w = Window.orderBy(F.col("total_amount").desc(), F.col("funder").asc())
-    return totals.select(F.row_number().over(w).alias("rank"), "funder", "total_amount",
+    ranked = number_rows(totals.select("funder", "total_amount"),
+                         [F.col("total_amount").desc(), F.col("funder").asc()])
+    return ranked.select((F.col("index") + 1).cast("int").alias("rank"), "funder",
+                         "total_amount",
                          F.replace(F.col("funder"), F.lit(" "), F.lit("\n")).alias("label"))
 
 
