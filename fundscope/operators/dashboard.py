@@ -101,13 +101,14 @@ def read_crosstabs(rows: DataFrame) -> DataFrame:
 def stack_dashboard_exports(crosstabs: DataFrame) -> DataFrame:
     """All export sheets appended by column name; campus sheets lack sponsor fields.
 
-    Each kind is projected to the columns its sheets have, then the kinds are
-    stacked by name with gaps filled with null, every row kept.
+    Each kind is projected to the columns its sheets have (sheets of an
+    unrecognised kind as campus sheets), then the kinds are stacked by name
+    with gaps filled with null, every row kept.
     """
     sponsors = crosstabs.where(F.col("kind") == SPONSOR_SHEET).select(
         "row_id", "kind", "snapshot", "fiscal_year", "campus", "sponsor_name", "award_count",
         "dollar_amount")
-    campuses = crosstabs.where(F.col("kind") == CAMPUS_SHEET).select(
+    campuses = crosstabs.where(~F.col("kind").eqNullSafe(SPONSOR_SHEET)).select(
         "row_id", "kind", "snapshot", "fiscal_year", "campus", "award_count", "dollar_amount")
     return stack_tables([sponsors, campuses])
 

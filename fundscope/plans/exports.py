@@ -102,10 +102,14 @@ def combine_grant_sources(spark: SparkSession, root: str) -> DataFrame:
                     "start_year", "end_year", "record_key"))
 
 
-def merge_grant_exports(spark: SparkSession, root: str) -> DataFrame:
-    """One current record per grant link over all runs, stored by campus."""
+def merge_grant_exports(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """One current record per grant link over all runs, stored by campus.
+
+    Writing into an existing ``output`` replaces the campuses present in
+    this run; later runs therefore replace earlier rows of the same key.
+    """
     merged = exports.merge_grant_exports(export_grants(spark, root))
-    path = work_dir(spark, "merged_exports")
+    path = output or work_dir(spark, "merged_exports")
     grant_store.write_by_campus(merged, path)
     return grant_store.read_by_campus(spark, path, schema=merged.schema)
 

@@ -96,20 +96,24 @@ def latest_detail_per_link(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the grant table
 
-def build_grants(spark: SparkSession, root: str) -> DataFrame:
-    """The full grant table, stored partitioned by campus and read back."""
+def build_grants(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """The full grant table, stored partitioned by campus and read back.
+
+    ``output`` names the stored table; a run replaces only the campuses it
+    contains there. Without it a fresh folder under the shared folder is used.
+    """
     table = grant_table(spark, root)
-    path = work_dir(spark, "grants")
+    path = output or work_dir(spark, "grants")
     grant_store.write_by_campus(table, path)
     return grant_store.read_by_campus(spark, path, schema=table.schema)
 
 
-def build_grant_listing(spark: SparkSession, root: str) -> DataFrame:
+def build_grant_listing(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """The listing-only grant table (no detail pages), stored by campus and read back."""
     table = grant_table(spark, root, with_details=False).select(
         "campus", "href", "title", "funder", "investigator", "abstract", "funding_amount",
         "start_year", "end_year")
-    path = work_dir(spark, "grant_listing")
+    path = output or work_dir(spark, "grant_listing")
     grant_store.write_by_campus(table, path)
     return grant_store.read_by_campus(spark, path, schema=table.schema)
 

@@ -149,3 +149,26 @@ def test_write_grants_json_keyed_numbers_rows(spark):
     back = grant_store.read_keyed_json(spark, f"{base}/keyed", _df(spark).schema)
     got = sorted((r.campus, r["index"]) for r in back.collect())
     assert got == [("a", 0), ("a", 1), ("a", 2), ("b", 0), ("b", 1)]
+
+
+def test_build_grants_rerun_replaces_only_present_campuses(spark, data_dir):
+    from pyspark.sql import functions as F
+    from fundscope.plans import grants as jobs
+    from fundscope.sources.tables import read_table
+    root = f"{data_dir}/sf0.01"
+    out = tempfile.mkdtemp(prefix="fs-grants-out-") + "/grants"
+    first = jobs.build_grants(spark, root, output=out)
+    before = first.groupBy("campus").count().collect()
+    again = jobs.build_grants(spark, root, output=out)
+    assert sorted(map(tuple, again.groupBy("campus").count().collect())) == \
+        sorted(map(tuple, before))
+    # A run over one campus's pages rewrites that campus only.
+    one = sorted(before)[0][0]
+    pages = read_table(spark, root, "listing_pages").where(F.col("campus_slug") == one)
+    from fundscope.operators import grants as ops, pages as page_ops
+    from fundscope.sources import grant_store
+    part = ops.build_grants(ops.distinct_cards(page_ops.extract_cards(pages, True)), None)
+    grant_store.write_by_campus(part, out)
+    after = grant_store.read_by_campus(spark, out, schema=first.schema)
+    counts = dict(map(tuple, after.groupBy("campus").count().collect()))
+    assert counts == dict(map(tuple, before))
