@@ -231,3 +231,49 @@ FROM (SELECT DISTINCT * FROM t WHERE href IS NULL)"""
 
 
 CHOSEN_CAMPUS_GRANTS_SQL, CURRENT_EXPORT_RECORDS_SQL = _export_sql()
+
+
+# Text columns of the grant exports, in table order.
+EXPORT_TEXT_COLUMNS = ["source_file", "record_key", "title", "funder", "investigator",
+                       "abstract", "href", "funding_amount_usd", "start_year", "end_year",
+                       "section_details", "tldr"]
+
+NUMERIC_TYPE_PER_COLUMN_SQL = "\nUNION ALL\n".join(
+    rf"""SELECT '{c}' AS column_name, count({c}) AS non_null,
+       CASE WHEN count({c}) = 0 THEN 'string'
+            WHEN bool_and(regexp_full_match(trim({c}), '[+-]?[0-9]+')
+                          AND TRY_CAST(trim({c}) AS BIGINT) IS NOT NULL) THEN 'bigint'
+            WHEN bool_and(regexp_full_match(trim({c}),
+                                            '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?'))
+              THEN 'double'
+            ELSE 'string' END AS chosen_type
+FROM grant_exports""" for c in EXPORT_TEXT_COLUMNS)
+
+# Columns of the two profiled sources with their Spark type names, in table order.
+PROFILED_COLUMNS = {
+    "grant_exports": [(c, "string") for c in EXPORT_TEXT_COLUMNS]
+    + [(c, "array<string>") for c in ["key_highlights", "top_keywords", "research_categories",
+                                      "units_of_assessment", "sdg_goals"]],
+    "subawards": [(c, "string") for c in [
+        "subaward_report_id", "prime_award_unique_key", "prime_award_awarding_agency_code",
+        "prime_award_awarding_agency_name", "prime_award_awarding_sub_agency_name",
+        "prime_awardee_uei", "prime_award_amount", "subawardee_uei", "subaward_amount",
+        "subaward_action_date", "subaward_action_date_fiscal_year", "subaward_description",
+        "subaward_place_of_performance_zip", "subaward_fsrs_report_last_modified_date",
+        "subawardee_name"]],
+}
+
+
+def _profile_sql() -> str:
+    parts = []
+    for source, cols in PROFILED_COLUMNS.items():
+        other = {c for s, cs in PROFILED_COLUMNS.items() if s != source for c, _ in cs}
+        for pos, (c, t) in enumerate(cols):
+            parts.append(f"""SELECT '{source}' AS source, '{c}' AS column_name,
+       CAST({pos} AS INTEGER) AS position, '{t}' AS data_type, count({c}) AS non_null,
+       count(DISTINCT {c}) AS distinct_values, {str(c in other).lower()} AS in_other
+FROM {source}""")
+    return "\nUNION ALL\n".join(parts)
+
+
+SOURCE_COLUMN_PROFILES_SQL = _profile_sql()

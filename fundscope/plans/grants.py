@@ -252,3 +252,11 @@ WITH {EXPORT_AMOUNTS_SQL}
 SELECT campus, funder, CAST(coalesce(sum(funding_amount), 0) AS BIGINT) AS total_amount,
        count(*) AS grant_count
 FROM export_amounts WHERE funder IS NOT NULL GROUP BY campus, funder"""
+
+LATEST_SUCCESSFUL_FETCH_SQL = """
+WITH ok AS (
+  SELECT href, detail_id, fetched_at,
+         count(*) OVER (PARTITION BY href) AS fetch_count,
+         row_number() OVER (PARTITION BY href ORDER BY fetched_at DESC, detail_id DESC) AS pick
+  FROM detail_pages WHERE http_status = 200 AND html IS NOT NULL)
+SELECT href, detail_id, fetched_at, fetch_count FROM ok WHERE pick = 1"""

@@ -50,6 +50,9 @@ CASES = {
     "late_subaward_reports": (subawards.late_subaward_reports,
                               subawards.LATE_SUBAWARD_LINES_SQL),
     "filter_grants": (exports.filter_grants, exports.CHOSEN_CAMPUS_GRANTS_SQL),
+    "latest_detail_per_link": (grants.latest_detail_per_link, grants.LATEST_SUCCESSFUL_FETCH_SQL),
+    "coerce_numeric": (exports.coerce_numeric, exports.NUMERIC_TYPE_PER_COLUMN_SQL),
+    "profile_sources": (exports.profile_sources, exports.SOURCE_COLUMN_PROFILES_SQL),
     "merge_grant_exports": (exports.merge_grant_exports, exports.CURRENT_EXPORT_RECORDS_SQL),
     "reconcile_dashboard_totals": (dashboard.reconcile_dashboard_totals,
                                    dashboard.EXPORT_VS_RECORD_TOTALS_SQL),
