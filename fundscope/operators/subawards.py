@@ -68,18 +68,20 @@ def _checked(raw: DataFrame) -> DataFrame:
         F.when(reasons != "", reasons).alias("_reasons"))
 
 
-def type_subawards(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split extract lines into typed rows and a quarantine of lines that do not parse.
+def check_lines(raw: DataFrame) -> DataFrame:
+    """Raw lines with their parsed values (``_``-prefixed) and rejection reasons."""
+    return _checked(raw)
 
-    A line is typed when its action date is a valid ``yyyy-mm-dd`` date, its
-    last-modified text is ``yyyy-mm-dd hh:mm:ss`` with an optional ``+00``
-    (UTC), and each amount is null or a decimal number. Amounts become
-    ``decimal(18,2)``, codes, identifiers and ZIP codes stay text with their
-    leading zeros, and a blank recipient identifier becomes null. The
-    quarantine keeps the raw line and a comma-separated ``reason``.
-    """
-    checked = _checked(raw)
-    good = checked.where(F.col("_reasons").isNull()).select(
+
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed lines, quarantine) from :func:`check_lines` output."""
+    raw_columns = [c for c in checked.columns if not c.startswith("_")]
+    return _typed(checked), checked.where(F.col("_reasons").isNotNull()).select(
+        *raw_columns, F.col("_reasons").alias("reason"))
+
+
+def _typed(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("_reasons").isNull()).select(
         "subaward_report_id", "prime_award_unique_key",
         F.col("prime_award_awarding_agency_code").alias("agency_code"),
         F.col("prime_award_awarding_agency_name").alias("agency_name"),
@@ -94,9 +96,22 @@ def type_subawards(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         .alias("stated_fiscal_year"),
         F.col("subaward_place_of_performance_zip").alias("place_zip"),
         F.col("_last_modified").alias("last_modified"))
+
+
+def type_subawards(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split extract lines into typed rows and a quarantine of lines that do not parse.
+
+    A line is typed when its action date is a valid ``yyyy-mm-dd`` date, its
+    last-modified text is ``yyyy-mm-dd hh:mm:ss`` with an optional ``+00``
+    (UTC), and each amount is null or a decimal number. Amounts become
+    ``decimal(18,2)``, codes, identifiers and ZIP codes stay text with their
+    leading zeros, and a blank recipient identifier becomes null. The
+    quarantine keeps the raw line and a comma-separated ``reason``.
+    """
+    checked = _checked(raw)
     bad = checked.where(F.col("_reasons").isNotNull()).select(
         *raw.columns, F.col("_reasons").alias("reason"))
-    return good, bad
+    return _typed(checked), bad
 
 
 def current_reports(typed: DataFrame) -> DataFrame:

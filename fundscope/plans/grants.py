@@ -8,6 +8,7 @@ purpose includes storing a table write it under the session's shared folder
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -211,10 +212,15 @@ def validate_grants(spark: SparkSession, root: str) -> DataFrame:
     Returns the quarantine: one row per grant breaking a rule, with the rule
     names.
     """
-    valid, bad = quality.validate_grants(grant_table(spark, root))
+    checked = quality.grant_problems(grant_table(spark, root)).persist(StorageLevel.DISK_ONLY)
+    valid = checked.where(F.col("problems").isNull()).drop("problems")
+    bad = checked.where(F.col("problems").isNotNull())
     base = work_dir(spark, "validated_grants")
+    # Both writes read the persisted checks, so pages are parsed once; a lost
+    # executor's blocks are recomputed from the lineage.
     grant_store.write_by_campus(valid, f"{base}/grants")
     grant_store.write_by_campus(bad, f"{base}/quarantine")
+    checked.unpersist()
     back = grant_store.read_by_campus(spark, f"{base}/quarantine", schema=bad.schema)
     return back.select("campus", "href", "problems")
 

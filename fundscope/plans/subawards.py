@@ -8,6 +8,7 @@ folder and return what they stored.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,10 +37,14 @@ def crosswalk(spark: SparkSession, root: str) -> DataFrame:
 
 def read_subawards(spark: SparkSession, root: str) -> DataFrame:
     """Type the extract; store the typed lines and a quarantine with reasons."""
-    good, bad = sub.type_subawards(read_table(spark, root, "subawards"))
+    checked = sub.check_lines(read_table(spark, root, "subawards")).persist(
+        StorageLevel.DISK_ONLY)
+    good, bad = sub.split_checked(checked)
     base = work_dir(spark, "subawards")
+    # Both writes read the persisted checks: the extract is validated once.
     bad.write.mode("overwrite").parquet(f"{base}/quarantine")
     good.write.mode("overwrite").parquet(f"{base}/typed")
+    checked.unpersist()
     return spark.read.parquet(f"{base}/typed")
 
 
@@ -50,14 +55,16 @@ def latest_subaward_reports(spark: SparkSession, root: str) -> DataFrame:
     time among the stored and the new lines, so re-running the same extract
     leaves the table unchanged.
     """
-    typed = typed_lines(spark, root)
+    # One pass over the extract: reduce to the latest line per report (with
+    # its version count) first, then merge only those rows into the store.
+    reduced = sub.current_reports(typed_lines(spark, root)).persist(StorageLevel.DISK_ONLY)
     path = work_dir(spark, "subaward_current")
-    keyed_store.upsert_latest(spark, path, typed, keys=["subaward_report_id"],
-                              order=["last_modified"])
+    keyed_store.upsert_latest(spark, path, reduced.drop("versions"),
+                              keys=["subaward_report_id"], order=["last_modified"])
     stored = keyed_store.read_store(spark, path)
-    versions = (typed.groupBy("subaward_report_id")
-                .agg(F.count_distinct("last_modified").alias("versions")))
-    return stored.join(versions, "subaward_report_id").select(*CURRENT_COLUMNS, "versions")
+    versions = reduced.select("subaward_report_id", "versions")
+    out = stored.join(versions, "subaward_report_id").select(*CURRENT_COLUMNS, "versions")
+    return out
 
 
 def filter_awards(spark: SparkSession, root: str, campus_label: str | None = None,

@@ -12,6 +12,7 @@ or a restarted stream.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,9 +64,12 @@ def upsert_latest(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
     or replayed older line never overwrites a newer one.
     """
     require_shared_dir(spark)
-    new = batch.withColumn(BUCKET, bucket_of(bucket_by or keys, buckets))
+    # Persisted so the batch is read once for the bucket list and the merge.
+    new = batch.withColumn(BUCKET, bucket_of(bucket_by or keys, buckets)).persist(
+        StorageLevel.DISK_ONLY)
     touched = _touched(new)
     if not touched:
+        new.unpersist()
         return
     existing = _existing(spark, path, batch.schema, touched)
     rows = new if existing is None else new.unionByName(existing)
@@ -75,15 +79,18 @@ def upsert_latest(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
               .select(*keys, *[F.col("_m." + c).alias(c) for c in order + rest], BUCKET)
               .select(*batch.columns, BUCKET))
     _write(merged, path)
+    new.unpersist()
 
 
 def upsert_replace(spark: SparkSession, path: str, rows: DataFrame, keys: list[str],
                    buckets: int = DEFAULT_BUCKETS, bucket_by: list[str] | None = None) -> None:
     """Replace the stored rows of every key in ``rows`` by the given rows (one per key)."""
     require_shared_dir(spark)
-    new = rows.withColumn(BUCKET, bucket_of(bucket_by or keys, buckets))
+    new = rows.withColumn(BUCKET, bucket_of(bucket_by or keys, buckets)).persist(
+        StorageLevel.DISK_ONLY)
     touched = _touched(new)
     if not touched:
+        new.unpersist()
         return
     existing = _existing(spark, path, rows.schema, touched)
     if existing is None:
@@ -94,6 +101,7 @@ def upsert_replace(spark: SparkSession, path: str, rows: DataFrame, keys: list[s
         kept = existing.join(new_keys, cond, "left_anti")
         merged = kept.unionByName(new)
     _write(merged, path)
+    new.unpersist()
 
 
 def read_keys(spark: SparkSession, path: str, keys: DataFrame, on: str,
