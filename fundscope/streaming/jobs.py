@@ -19,6 +19,7 @@ Every job has a ``run_*`` function taking explicit folders and a
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -178,16 +179,17 @@ def apply_page_batch(spark: SparkSession, batch: DataFrame, stores: GrantStores)
     arrives before its card waits in the detail store and is applied when
     the card arrives, because every card batch re-joins its links.
     """
-    batch = batch.persist()
+    batch = batch.persist(StorageLevel.DISK_ONLY)
     listing = batch.where(F.col("kind") == "listing").select(
         "page_id", "campus_slug", "url", "html", "fetched_at")
-    cards = _card_rows(listing).persist()
+    cards = _card_rows(listing).persist(StorageLevel.DISK_ONLY)
     linked_cards = cards.where(F.col("href").isNotNull()).drop("text_key")
     keyed_store.upsert_latest(spark, stores.cards, linked_cards, keys=["campus", "href"],
                               order=["fetched_at", "page_id", "neg_pos"], bucket_by=["href"])
     fetches = batch.where(F.col("kind") == "detail").select(
         "detail_id", "href", "fetched_at", "http_status", "html")
-    fields = grants.detail_fields(pages.extract_detail_sections(fetches))
+    fields = grants.detail_fields(pages.extract_detail_sections(fetches)).persist(
+        StorageLevel.DISK_ONLY)
     keyed_store.upsert_latest(spark, stores.details, fields, keys=["href"],
                               order=["fetched_at", "detail_id"])
 
@@ -205,6 +207,7 @@ def apply_page_batch(spark: SparkSession, batch: DataFrame, stores: GrantStores)
         keyed_store.upsert_latest(spark, stores.unlinked, unlinked,
                                   keys=["campus", "text_key"],
                                   order=["fetched_at", "page_id", "neg_pos"])
+    fields.unpersist()
     cards.unpersist()
     batch.unpersist()
 
