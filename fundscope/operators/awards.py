@@ -198,3 +198,18 @@ def top_sponsors_per_campus(records: DataFrame, k: int = 10) -> DataFrame:
             .select("campus", "position", "sponsor_name", "dollar_amount", "award_count",
                     F.when(F.col("_campus") != 0, F.col("dollar_amount") / F.col("_campus"))
                     .alias("share")))
+
+
+def sponsor_type_trend(records: DataFrame) -> DataFrame:
+    """Award count, dollars and share of the year's dollars per sponsor type and fiscal year.
+
+    Over all campuses. The share's denominator is a window over the small
+    (type by year) table, not over records.
+    """
+    by_type = (records.groupBy("sponsor_type", "fiscal_year")
+               .agg(F.count(F.lit(1)).alias("award_count"),
+                    total("award_amount").alias("dollar_amount")))
+    year_total = F.sum("dollar_amount").over(Window.partitionBy("fiscal_year"))
+    return by_type.select("sponsor_type", "fiscal_year", "award_count", "dollar_amount",
+                          F.when(year_total != 0, F.col("dollar_amount") / year_total)
+                          .alias("share_of_year"))

@@ -114,3 +114,19 @@ def repeated_grant_titles(grants: DataFrame) -> DataFrame:
             .agg(F.count_distinct("href").alias("grants"),
                  F.count_distinct("campus").alias("campuses"))
             .where(F.col("grants") >= 2))
+
+
+def grant_duration_by_funder(grants: DataFrame) -> DataFrame:
+    """Grant lengths in years (end year minus start year) per funder.
+
+    Only grants with a funder and both years count. ``grants`` counts them;
+    ``mean_years``, ``min_years`` and ``max_years`` describe their lengths;
+    ``dollars`` sums their known amounts.
+    """
+    dated = grants.where(F.col("funder").isNotNull() & F.col("start_year").isNotNull()
+                         & F.col("end_year").isNotNull())
+    years = F.col("end_year") - F.col("start_year")
+    return (dated.groupBy("funder")
+            .agg(F.count(F.lit(1)).alias("grants"), F.avg(years).alias("mean_years"),
+                 F.min(years).alias("min_years"), F.max(years).alias("max_years"),
+                 total().alias("dollars")))

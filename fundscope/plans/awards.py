@@ -100,6 +100,11 @@ def top_sponsors_per_campus(spark: SparkSession, root: str, k: int = 10) -> Data
                                                         ["sponsor_name", *TOTAL_COLUMNS]), k)
 
 
+def sponsor_type_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Dollars, counts and share of each year's dollars per sponsor type, all campuses."""
+    return awards.sponsor_type_trend(award_records(spark, root, ["sponsor_type", *TOTAL_COLUMNS]))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the tables registered as views under their names;
 # the tests compare each job above with its statement.
@@ -202,3 +207,14 @@ FROM r WHERE position <= 10"""
 
 CAMPUS_YEAR_TOTALS_NO_RANK_SQL = f"""
 SELECT campus, fiscal_year, award_count, dollar_amount FROM ({CAMPUS_YEAR_TOTALS_SQL})"""
+
+SPONSOR_TYPE_TREND_SQL = f"""
+WITH {DISTINCT_AWARDS_SQL},
+t AS (SELECT sponsor_type, fiscal_year, count(*) AS award_count,
+             CAST(coalesce(sum(award_amount), 0) AS BIGINT) AS dollar_amount
+      FROM distinct_awards GROUP BY sponsor_type, fiscal_year)
+SELECT sponsor_type, fiscal_year, award_count, dollar_amount,
+       CASE WHEN sum(dollar_amount) OVER (PARTITION BY fiscal_year) <> 0
+            THEN dollar_amount / sum(dollar_amount) OVER (PARTITION BY fiscal_year)
+       END AS share_of_year
+FROM t"""

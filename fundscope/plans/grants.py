@@ -149,6 +149,11 @@ def approx_investigators_per_funder(spark: SparkSession, root: str) -> DataFrame
     return funding.approx_investigators_per_funder(grant_table(spark, root, with_details=False))
 
 
+def grant_duration_by_funder(spark: SparkSession, root: str) -> DataFrame:
+    """Grant lengths in years per funder, over the built grant table."""
+    return funding.grant_duration_by_funder(grant_table(spark, root))
+
+
 def repeated_grant_titles(spark: SparkSession, root: str) -> DataFrame:
     """Titles shared by different grants."""
     return funding.repeated_grant_titles(grant_table(spark, root, with_details=False))

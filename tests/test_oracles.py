@@ -28,6 +28,7 @@ CASES = {
     "late_award_records": (awards.late_award_records, awards.LATE_AWARD_RECORDS_SQL),
     "top_sponsors_per_campus": (awards.top_sponsors_per_campus,
                                 awards.TOP_SPONSORS_PER_CAMPUS_SQL),
+    "sponsor_type_trend": (awards.sponsor_type_trend, awards.SPONSOR_TYPE_TREND_SQL),
     "stream_campus_totals": (streams.stream_campus_totals, awards.CAMPUS_YEAR_TOTALS_NO_RANK_SQL),
     "read_crosstabs": (dashboard.read_crosstabs, dashboard.CROSSTAB_ROWS_SQL),
     "stack_dashboard_exports": (dashboard.stack_dashboard_exports,

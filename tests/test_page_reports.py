@@ -166,3 +166,14 @@ def test_amount_changes_between_fetches(spark, root):
                     expected.append((href, prev.detail_id, r.detail_id, old, new, change))
             prev = r
     assert spark_rows(jobs.detail_amount_changes(spark, root)) == Counter(expected)
+
+
+def test_grant_duration_by_funder(spark, root, grant_rows):
+    dated = grant_rows[grant_rows.funder.notna() & grant_rows.start_year.notna()
+                       & grant_rows.end_year.notna()]
+    expected = Counter()
+    for funder, g in dated.groupby("funder"):
+        years = g.end_year - g.start_year
+        expected[(funder, len(g), round(float(years.mean()), 9), int(years.min()),
+                  int(years.max()), int(g.funding_amount.fillna(0).sum()))] += 1
+    assert spark_rows(jobs.grant_duration_by_funder(spark, root)) == expected
