@@ -36,7 +36,7 @@ DETAIL_LINK_MARKER = "detail_link"
 class _Capture:
     """Text lines collected for one element of interest."""
 
-    __slots__ = ("marker", "depth", "order", "lines", "current", "link")
+    __slots__ = ("marker", "depth", "order", "lines", "current", "link", "link_seen")
 
     def __init__(self, marker: str, depth: int, order: int = 0):
         self.marker = marker
@@ -45,6 +45,7 @@ class _Capture:
         self.lines: list[str] = []
         self.current: list[str] = []
         self.link: str | None = None
+        self.link_seen = False
 
     def break_line(self) -> None:
         if self.current:
@@ -100,10 +101,12 @@ class _SectionParser(HTMLParser):
                 href = value
         if marker is None:
             return
-        if marker == DETAIL_LINK_MARKER:
+        if marker == DETAIL_LINK_MARKER and self.card_mode:
+            # Only the first detail link of a card counts, even without an href.
             for cap in self.active:
-                if cap.link is None and self.card_mode:
-                    cap.link = href if href is not None else ""
+                if not cap.link_seen:
+                    cap.link_seen = True
+                    cap.link = href
         if self.card_mode:
             if tag == "article" and marker == CARD_MARKER:
                 self.active.append(_Capture(marker, len(self.stack), self.cards_started))
@@ -182,6 +185,8 @@ def page_cards(html: str | None, page_url: str | None) -> list[tuple[int, str |
         link = cap.link
         if link is not None and page_url:
             link = urljoin(page_url, link.strip())
+        elif link is not None:
+            link = link.strip()
         out.append((pos, link, cap.text()))
     return out
 

@@ -74,3 +74,11 @@ def test_label_crosstab(spark):
     out = label_crosstab(df, ["campus", "awards"], {"fiscal_year": "2012-13"})
     assert out.columns == ["campus", "awards", "_c2", "fiscal_year"]
     assert out.first().fiscal_year == "2012-13"
+
+
+def test_first_detail_link_without_href_gives_null():
+    html = ('<article data-bt="project_result_item"><h3>A</h3>'
+            '<a data-bt="detail_link">no target</a>'
+            '<a data-bt="detail_link" href="/p/2">second</a></article>')
+    cards = page_cards(html, "https://grants.example/s")
+    assert cards[0][1] is None
