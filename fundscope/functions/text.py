@@ -6,8 +6,6 @@ whole-stage code generation and never leaves the JVM.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -141,6 +139,3 @@ def first_index(lines: Column, predicate, after: int = -1) -> Column:
     """0-based index of the first line after ``after`` meeting ``predicate``, else null."""
     return F.array_min(F.transform(lines, lambda x, i: F.when((i > after) & predicate(x), i)))
 
-
-def any_of(conds: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, conds)

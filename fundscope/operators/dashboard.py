@@ -20,16 +20,6 @@ CAMPUS_SHEET = "campus_totals"
 SPONSOR_SHEET = "sponsors"
 GRAND_TOTAL = "Grand Total"
 
-# Header names of the cells that fill named columns.
-CELL_NAMES = {
-    "Campus": "campus_cell",
-    "Sponsor Name": "sponsor_name",
-    "Sponsor Location": "sponsor_location",
-    "Sponsor Type": "sponsor_type",
-    "Number of awards": "award_count",
-    "Selected Dollar Amount": "dollar_amount",
-}
-
 CROSSTAB_COLUMNS = ["row_id", "workbook", "kind", "snapshot", "campus", "sponsor_name",
                     "sponsor_location", "sponsor_type", "award_count", "dollar_amount", "run",
                     "fiscal_year"]

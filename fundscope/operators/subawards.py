@@ -24,12 +24,6 @@ _DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _MODIFIED_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\+00)?$"
 _DECIMAL_RE = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 
-TYPED_COLUMNS = ["subaward_report_id", "prime_award_unique_key", "agency_code", "agency_name",
-                 "sub_agency_name", "prime_awardee_uei", "prime_award_amount",
-                 "subawardee_uei", "subawardee_name", "subaward_amount", "action_date",
-                 "stated_fiscal_year", "place_zip", "last_modified"]
-
-
 def _blank_to_null(c: Column) -> Column:
     return F.when(F.trim(c) != "", c)
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from fundscope.functions.text import digits_long
 from fundscope.operators import exports, grants, pages, profiling
 from fundscope.operators.ordering import number_rows
-from fundscope.plans.grants import export_grants, grant_table, listing_cards
+from fundscope.plans.grants import export_grants, grant_table
 from fundscope.session import work_dir
 from fundscope.sources import grant_store
 from fundscope.sources.tables import read_table
@@ -149,10 +149,6 @@ def legacy_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return back.select(*LEGACY_COLUMNS)
 
 
-def page_cards(spark: SparkSession, root: str) -> DataFrame:
-    return listing_cards(spark, root)
-
-
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the tables registered as views under their names;
 # the tests compare each job above with its statement.
