@@ -1,0 +1,48 @@
+"""The fast page walker against a standard-library parser on every stored page.
+
+The extra fragments below are made up for the test and exercise awkward markup.
+"""
+
+from __future__ import annotations
+
+import duckdb
+import pytest
+
+import stdlib_visible_text as reference
+from fundscope.functions import html_text
+from fundscope.operators.pages import SECTION_MARKERS
+
+FRAGMENTS = [
+    '<article data-bt="project_result_item"><h3>A &amp; B</h3><br/>x<a data-bt="detail_link" '
+    'href="/p?a=1&amp;b=2">go</a></article>',
+    "<div data-bt='tab_tldr'>single <b>quoted</b></div><div data-bt=tab_tldr>second</div>",
+    '<article data-bt="project_result_item"><p>a < b > c</p><span title="x>y">t</span></article>',
+    '<DIV DATA-BT="tab_tldr">Upper <BR>case</DIV>',
+    '<div data-bt="tab_tldr"><!-- hidden --><script>var s = "</div>";</script>kept</div>',
+    '<article data-bt="project_result_item">open <div>never closed',
+    '<div data-bt="tab_top-keywords"><ul><li>one</li><li></li><li>  two  </li></ul></div>',
+    '<article data-bt="project_result_item"><div/>after self-closed div</article>',
+    '<article data-bt="project_result_item"><a data-bt="detail_link">no href</a></article>',
+]
+
+
+@pytest.mark.parametrize("fragment", FRAGMENTS)
+def test_fragments_agree(fragment):
+    url = "https://grants.example/search?page=1"
+    assert html_text.page_cards(fragment, url) == reference.page_cards(fragment, url)
+    assert html_text.page_sections(fragment, SECTION_MARKERS) == \
+        reference.page_sections(fragment, SECTION_MARKERS)
+    assert html_text.visible_text(fragment) == reference.visible_text(fragment)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stored_pages_agree(data_dir, scale):
+    con = duckdb.connect()
+    folder = f"{data_dir}/{scale}"
+    for url, page in con.execute(
+            f"SELECT url, html FROM read_parquet('{folder}/listing_pages.parquet')").fetchall():
+        assert html_text.page_cards(page, url) == reference.page_cards(page, url)
+    for (page,) in con.execute(
+            f"SELECT html FROM read_parquet('{folder}/detail_pages.parquet')").fetchall():
+        assert html_text.page_sections(page, SECTION_MARKERS) == \
+            reference.page_sections(page, SECTION_MARKERS)
