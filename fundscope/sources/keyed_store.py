@@ -33,11 +33,14 @@ def read_store(spark: SparkSession, path: str, with_bucket: bool = False) -> Dat
     return df if with_bucket else df.drop(BUCKET)
 
 
-def _existing(spark: SparkSession, path: str, schema, touched: list[int]) -> DataFrame | None:
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        stored = spark.read.parquet(path)
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
+
+
+def _existing(stored: DataFrame, schema, touched: list[int]) -> DataFrame:
     return stored.where(F.col(BUCKET).isin(touched)).select(*schema.fieldNames(), BUCKET)
 
 
@@ -46,12 +49,22 @@ def _touched(batch: DataFrame) -> list[int]:
     return [r[0] for r in batch.select(BUCKET).distinct().collect()]
 
 
-def _write(merged: DataFrame, path: str) -> None:
-    (merged.checkpoint(eager=True)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _write(merged: DataFrame, path: str, reads_store: bool = True) -> None:
+    # When the merged rows read the store's own files, they are checkpointed
+    # first so that reading is finished before those files are replaced.
+    rows = merged.checkpoint(eager=True) if reads_store else merged
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
 
 
+def _latest(rows: DataFrame, columns: list[str], keys: list[str], order: list[str]) -> DataFrame:
+    rest = [c for c in columns if c not in keys and c not in order]
+    return (rows.groupBy(*keys, BUCKET)
+            .agg(F.max(F.struct(*order, *rest)).alias("_m"))
+            .select(*keys, *[F.col("_m." + c).alias(c) for c in order + rest], BUCKET)
+            .select(*columns, BUCKET))
+
+
 def upsert_latest(spark: SparkSession, path: str, batch: DataFrame, keys: list[str],
                   order: list[str], buckets: int = DEFAULT_BUCKETS,
                   bucket_by: list[str] | None = None) -> None:
@@ -64,21 +77,17 @@ def upsert_latest(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
     or replayed older line never overwrites a newer one.
     """
     require_shared_dir(spark)
+    new = batch.withColumn(BUCKET, bucket_of(bucket_by or keys, buckets))
+    stored = _stored(spark, path)
+    if stored is None:
+        _write(_latest(new, batch.columns, keys, order), path, reads_store=False)
+        return
     # Persisted so the batch is read once for the bucket list and the merge.
-    new = batch.withColumn(BUCKET, bucket_of(bucket_by or keys, buckets)).persist(
-        StorageLevel.DISK_ONLY)
+    new = new.persist(StorageLevel.DISK_ONLY)
     touched = _touched(new)
-    if not touched:
-        new.unpersist()
-        return
-    existing = _existing(spark, path, batch.schema, touched)
-    rows = new if existing is None else new.unionByName(existing)
-    rest = [c for c in batch.columns if c not in keys and c not in order]
-    merged = (rows.groupBy(*keys, BUCKET)
-              .agg(F.max(F.struct(*order, *rest)).alias("_m"))
-              .select(*keys, *[F.col("_m." + c).alias(c) for c in order + rest], BUCKET)
-              .select(*batch.columns, BUCKET))
-    _write(merged, path)
+    if touched:
+        rows = new.unionByName(_existing(stored, batch.schema, touched))
+        _write(_latest(rows, batch.columns, keys, order), path)
     new.unpersist()
 
 
@@ -86,21 +95,19 @@ def upsert_replace(spark: SparkSession, path: str, rows: DataFrame, keys: list[s
                    buckets: int = DEFAULT_BUCKETS, bucket_by: list[str] | None = None) -> None:
     """Replace the stored rows of every key in ``rows`` by the given rows (one per key)."""
     require_shared_dir(spark)
-    new = rows.withColumn(BUCKET, bucket_of(bucket_by or keys, buckets)).persist(
-        StorageLevel.DISK_ONLY)
-    touched = _touched(new)
-    if not touched:
-        new.unpersist()
+    new = rows.withColumn(BUCKET, bucket_of(bucket_by or keys, buckets))
+    stored = _stored(spark, path)
+    if stored is None:
+        _write(new, path, reads_store=False)
         return
-    existing = _existing(spark, path, rows.schema, touched)
-    if existing is None:
-        merged = new
-    else:
+    new = new.persist(StorageLevel.DISK_ONLY)
+    touched = _touched(new)
+    if touched:
+        existing = _existing(stored, rows.schema, touched)
         new_keys = new.select(*[F.col(k).alias("_new_" + k) for k in keys])
         cond = [existing[k].eqNullSafe(F.col("_new_" + k)) for k in keys]
         kept = existing.join(new_keys, cond, "left_anti")
-        merged = kept.unionByName(new)
-    _write(merged, path)
+        _write(kept.unionByName(new), path)
     new.unpersist()
 
 
@@ -111,9 +118,8 @@ def read_keys(spark: SparkSession, path: str, keys: DataFrame, on: str,
     Only valid for stores bucketed by ``on`` alone. Returns None before the
     first write.
     """
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
+    stored = _stored(spark, path)
+    if stored is None:
         return None
     wanted = keys.select(on).where(F.col(on).isNotNull()).distinct()
     touched = [r[0] for r in wanted.select(bucket_of([on], buckets)).distinct().collect()]
