@@ -3,8 +3,9 @@
 Every writer partitions its output by a campus column, so a later read of
 some campuses only opens their folders (partition pruning), and replaces
 only the campuses present in the written data (dynamic partition
-overwrite). None of them funnels a campus through one task: each task
-writes the rows it holds into the campus folders they belong to.
+overwrite). Rows are rebalanced by campus before writing: adaptive
+execution groups small campuses into few files and splits a large campus
+over several tasks, so no campus is funnelled through one writer.
 """
 
 from __future__ import annotations
@@ -25,7 +26,10 @@ CSV_OPTIONS = {
 
 
 def _overwrite(df: DataFrame, partition_by: str):
-    return (df.write.mode("overwrite")
+    # Rebalance by the partition column: adaptive execution packs small
+    # campuses into few files and splits the largest campus over several
+    # tasks, so a campus holding a third of the rows is not one writer.
+    return (df.hint("rebalance", partition_by).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_by))
 

@@ -53,7 +53,10 @@ def _write(merged: DataFrame, path: str, reads_store: bool = True) -> None:
     # When the merged rows read the store's own files, they are checkpointed
     # first so that reading is finished before those files are replaced.
     rows = merged.checkpoint(eager=True) if reads_store else merged
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rebalance by bucket: adaptive execution packs small buckets into few
+    # files and splits a large bucket over several tasks.
+    (rows.hint("rebalance", BUCKET)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
 
 
