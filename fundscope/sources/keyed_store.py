@@ -1,18 +1,31 @@
-"""A stored table kept current by key: merge a batch, rewrite only what it touches.
-
-The table is Parquet partitioned by ``_bucket``, a hash of the key columns
-modulo a fixed bucket count. Merging a batch reads only the buckets the
-batch's keys fall into, combines stored and new rows per key, cuts the
-lineage by checkpointing the result to the shared folder (so the read of
-the old files is finished before they are replaced), and overwrites just
-those buckets with dynamic partition overwrite. Re-applying a batch gives
-the same table, which makes the merge safe to retry after a lost executor
-or a restarted stream.
+"""A stored table kept current by key, merged on read.
+
+Streams and repeated extracts change a few keys at a time. Rewriting the
+stored table (or every hash bucket a batch touches, which for a batch of
+random keys is nearly all of them) would cost the whole table per batch.
+Instead:
+
+* each batch, reduced to one row per key, is **appended** as a delta
+  (``delta/_seq=<n>``), at a cost proportional to the batch;
+* readers take the newest committed **base** version plus the deltas after
+  it and reduce them per key: the greatest ``order`` values win
+  (*latest* stores), or the latest batch wins (*replace* stores);
+* every ``compact_every`` deltas, a **compaction** writes the reduced table
+  as a new base version, bucketed by a hash of the key so lookups of a few
+  keys read only their buckets, then appends a commit marker. A version
+  without a marker (a crash during compaction) is never read.
+
+Nothing is overwritten or deleted: a replayed batch is appended again and
+reduces to the same rows, which makes every write safe to retry after a lost
+executor or a restarted stream. Old base versions and folded deltas stay in
+place until a maintenance job removes them.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import json
+import time
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +34,11 @@ from fundscope.session import require_shared_dir
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
+COMPACT_EVERY = 32
+
+_SEQ = "_seq"          # partition column of deltas: the batch's sequence number
+_ROW_SEQ = "_row_seq"  # the same number kept on every row, also after compaction
+_VERSION = "_v"        # partition column of base versions: the last folded sequence
 
 
 def bucket_of(keys: list[str], buckets: int) -> Column:
@@ -28,105 +46,174 @@ def bucket_of(keys: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def read_store(spark: SparkSession, path: str, with_bucket: bool = False) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df if with_bucket else df.drop(BUCKET)
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+def _spec(spark: SparkSession, path: str) -> dict | None:
     try:
-        return spark.read.parquet(path)
+        rows = spark.read.text(f"{path}/spec").collect()   # one line: the store's definition
     except AnalysisException:
         return None
+    return json.loads(rows[0][0]) if rows else None
+
+
+def _ensure_spec(spark: SparkSession, path: str, columns: list[str], keys: list[str],
+                 order: list[str] | None, bucket_by: list[str], buckets: int) -> dict:
+    spec = _spec(spark, path)
+    if spec is None:
+        spec = {"columns": columns, "keys": keys, "order": order, "bucket_by": bucket_by,
+                "buckets": buckets}
+        (spark.createDataFrame([(json.dumps(spec),)], "value string").coalesce(1)
+         .write.mode("ignore").text(f"{path}/spec"))
+    return spec
+
+
+def _reduce(rows: DataFrame, spec: dict) -> DataFrame:
+    """One row per key: greatest order values (then latest batch), or latest batch."""
+    keys, order = spec["keys"], spec["order"] or []
+    rest = [c for c in spec["columns"] if c not in keys and c not in order]
+    pick = F.max(F.struct(*[F.col(c) for c in order], F.col(_ROW_SEQ),
+                          *[F.col(c) for c in rest]))
+    return (rows.groupBy(*keys).agg(pick.alias("_m"))
+            .select(*keys, *[F.col("_m." + c).alias(c) for c in order + [_ROW_SEQ] + rest]))
+
+
+def _committed_version(spark: SparkSession, path: str) -> int | None:
+    commits = _read(spark, f"{path}/commits")
+    if commits is None:
+        return None
+    return commits.agg(F.max(_VERSION)).first()[0]
 
 
-def _existing(stored: DataFrame, schema, touched: list[int]) -> DataFrame:
-    return stored.where(F.col(BUCKET).isin(touched)).select(*schema.fieldNames(), BUCKET)
+def _parts(spark: SparkSession, path: str) -> tuple[DataFrame | None, DataFrame | None]:
+    """(committed base rows, deltas written after that base)."""
+    version = _committed_version(spark, path)
+    base = None
+    if version is not None:
+        base = _read(spark, f"{path}/base")
+        base = base.where(F.col(_VERSION) == version) if base is not None else None
+    deltas = _read(spark, f"{path}/delta")
+    if deltas is not None and version is not None:
+        deltas = deltas.where(F.col(_SEQ) > version)
+    return base, deltas
+
+
+def _union(frames: list[DataFrame | None], columns: list[str]) -> DataFrame | None:
+    present = [f.select(*columns, _ROW_SEQ) for f in frames if f is not None]
+    if not present:
+        return None
+    out = present[0]
+    for f in present[1:]:
+        out = out.unionByName(f)
+    return out
+
 
+def _next_seq(spark: SparkSession, path: str) -> int:
+    """A batch number above every earlier one, even if the clock went back (new driver)."""
+    deltas = _read(spark, f"{path}/delta")
+    last = deltas.agg(F.max(_SEQ)).first()[0] if deltas is not None else None
+    return max(time.time_ns(), (last or 0) + 1)
 
-def _touched(batch: DataFrame) -> list[int]:
-    # At most ``buckets`` small integers: the set of partitions to rewrite.
-    return [r[0] for r in batch.select(BUCKET).distinct().collect()]
 
+def _append(spark: SparkSession, path: str, batch: DataFrame, spec: dict) -> None:
+    seq = _next_seq(spark, path)
+    reduced = _reduce(batch.withColumn(_ROW_SEQ, F.lit(seq)), spec)
+    (reduced.withColumn(_SEQ, F.lit(seq)).write.mode("append")
+     .partitionBy(_SEQ).parquet(f"{path}/delta"))
 
-def _write(merged: DataFrame, path: str, reads_store: bool = True) -> None:
-    # When the merged rows read the store's own files, they are checkpointed
-    # first so that reading is finished before those files are replaced.
-    rows = merged.checkpoint(eager=True) if reads_store else merged
-    # Rebalance by bucket: adaptive execution packs small buckets into few
-    # files and splits a large bucket over several tasks.
-    (rows.hint("rebalance", BUCKET)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
 
+def _maybe_compact(spark: SparkSession, path: str, every: int) -> None:
+    _, deltas = _parts(spark, path)
+    if deltas is not None and deltas.select(_SEQ).distinct().count() >= every:
+        compact(spark, path)
 
-def _latest(rows: DataFrame, columns: list[str], keys: list[str], order: list[str]) -> DataFrame:
-    rest = [c for c in columns if c not in keys and c not in order]
-    return (rows.groupBy(*keys, BUCKET)
-            .agg(F.max(F.struct(*order, *rest)).alias("_m"))
-            .select(*keys, *[F.col("_m." + c).alias(c) for c in order + rest], BUCKET)
-            .select(*columns, BUCKET))
+
+def compact(spark: SparkSession, path: str) -> None:
+    """Fold the deltas into a new base version and commit it.
+
+    The new version is written under its own partition value in append
+    mode, so nothing a reader may be reading is replaced; readers switch to
+    it only once its commit marker exists.
+    """
+    spec = _spec(spark, path)
+    if spec is None:
+        return
+    base, deltas = _parts(spark, path)
+    if deltas is None:
+        return
+    upto = deltas.agg(F.max(_SEQ)).first()[0]
+    if upto is None:
+        return
+    rows = _reduce(_union([base, deltas.where(F.col(_SEQ) <= upto)], spec["columns"]), spec)
+    (rows.withColumn(BUCKET, bucket_of(spec["bucket_by"], spec["buckets"]))
+     .withColumn(_VERSION, F.lit(upto))
+     .hint("rebalance", BUCKET)
+     .write.mode("append").partitionBy(_VERSION, BUCKET).parquet(f"{path}/base"))
+    (spark.createDataFrame([(upto,)], f"{_VERSION} long").coalesce(1)
+     .write.mode("append").parquet(f"{path}/commits"))
 
 
 def upsert_latest(spark: SparkSession, path: str, batch: DataFrame, keys: list[str],
                   order: list[str], buckets: int = DEFAULT_BUCKETS,
-                  bucket_by: list[str] | None = None) -> None:
+                  bucket_by: list[str] | None = None, compact_every: int = COMPACT_EVERY) -> None:
     """Merge ``batch`` so each key keeps the row with the greatest ``order`` values.
 
-    ``bucket_by`` (default the keys) are the columns hashed into buckets;
-    they must be a function of the keys.
-
     A stored row is replaced only by a row that orders after it, so a late
-    or replayed older line never overwrites a newer one.
+    or replayed older line never overwrites a newer one. ``bucket_by``
+    (default the keys) are the columns hashed into base buckets; they must
+    be a function of the keys.
     """
     require_shared_dir(spark)
-    new = batch.withColumn(BUCKET, bucket_of(bucket_by or keys, buckets))
-    stored = _stored(spark, path)
-    if stored is None:
-        _write(_latest(new, batch.columns, keys, order), path, reads_store=False)
-        return
-    # Persisted so the batch is read once for the bucket list and the merge.
-    new = new.persist(StorageLevel.DISK_ONLY)
-    touched = _touched(new)
-    if touched:
-        rows = new.unionByName(_existing(stored, batch.schema, touched))
-        _write(_latest(rows, batch.columns, keys, order), path)
-    new.unpersist()
+    spec = _ensure_spec(spark, path, batch.columns, keys, order, bucket_by or keys, buckets)
+    _append(spark, path, batch, spec)
+    _maybe_compact(spark, path, compact_every)
 
 
 def upsert_replace(spark: SparkSession, path: str, rows: DataFrame, keys: list[str],
-                   buckets: int = DEFAULT_BUCKETS, bucket_by: list[str] | None = None) -> None:
-    """Replace the stored rows of every key in ``rows`` by the given rows (one per key)."""
+                   buckets: int = DEFAULT_BUCKETS, bucket_by: list[str] | None = None,
+                   compact_every: int = COMPACT_EVERY) -> None:
+    """Replace the stored row of every key in ``rows`` by the given row (one per key)."""
     require_shared_dir(spark)
-    new = rows.withColumn(BUCKET, bucket_of(bucket_by or keys, buckets))
-    stored = _stored(spark, path)
-    if stored is None:
-        _write(new, path, reads_store=False)
-        return
-    new = new.persist(StorageLevel.DISK_ONLY)
-    touched = _touched(new)
-    if touched:
-        existing = _existing(stored, rows.schema, touched)
-        new_keys = new.select(*[F.col(k).alias("_new_" + k) for k in keys])
-        cond = [existing[k].eqNullSafe(F.col("_new_" + k)) for k in keys]
-        kept = existing.join(new_keys, cond, "left_anti")
-        _write(kept.unionByName(new), path)
-    new.unpersist()
-
-
-def read_keys(spark: SparkSession, path: str, keys: DataFrame, on: str,
-              buckets: int = DEFAULT_BUCKETS) -> DataFrame | None:
-    """Stored rows whose ``on`` value is among ``keys[on]``, reading only their buckets.
-
-    Only valid for stores bucketed by ``on`` alone. Returns None before the
-    first write.
+    spec = _ensure_spec(spark, path, rows.columns, keys, None, bucket_by or keys, buckets)
+    _append(spark, path, rows, spec)
+    _maybe_compact(spark, path, compact_every)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a store has been written at ``path``."""
+    return _spec(spark, path) is not None
+
+
+def read_store(spark: SparkSession, path: str) -> DataFrame:
+    """The current table: one row per key over the committed base and later deltas."""
+    spec = _spec(spark, path)
+    if spec is None:
+        raise FileNotFoundError(f"no keyed store at {path}")
+    base, deltas = _parts(spark, path)
+    return _reduce(_union([base, deltas], spec["columns"]), spec).select(*spec["columns"])
+
+
+def read_keys(spark: SparkSession, path: str, keys: DataFrame, on: str) -> DataFrame | None:
+    """Current rows whose ``on`` value is among ``keys[on]``.
+
+    The base is read only in the buckets of those values (valid when the
+    store is bucketed by ``on`` alone); deltas are semi-joined. Returns None
+    before the first write.
     """
-    stored = _stored(spark, path)
-    if stored is None:
+    spec = _spec(spark, path)
+    if spec is None:
         return None
     wanted = keys.select(on).where(F.col(on).isNotNull()).distinct()
-    touched = [r[0] for r in wanted.select(bucket_of([on], buckets)).distinct().collect()]
-    if not touched:
-        return None
-    return (stored.where(F.col(BUCKET).isin(touched))
-            .join(wanted, on, "left_semi").drop(BUCKET))
+    base, deltas = _parts(spark, path)
+    if base is not None:
+        # At most ``buckets`` small integers: the base partitions to read.
+        touched = [r[0] for r in wanted.select(bucket_of([on], spec["buckets"])).distinct()
+                   .collect()]
+        base = base.where(F.col(BUCKET).isin(touched))
+    parts = [p.join(wanted, on, "left_semi") for p in (base, deltas) if p is not None]
+    rows = _union(parts, spec["columns"])
+    return None if rows is None else _reduce(rows, spec).select(*spec["columns"])

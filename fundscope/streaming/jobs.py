@@ -20,7 +20,6 @@ Every job has a ``run_*`` function taking explicit folders and a
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -215,14 +214,11 @@ def apply_page_batch(spark: SparkSession, batch: DataFrame, stores: GrantStores)
 def read_grant_stores(spark: SparkSession, stores: GrantStores) -> DataFrame:
     """The grant table: linked grants plus link-less cards as card-only grants."""
     parts = []
-    for path, linked in ((stores.linked, True), (stores.unlinked, False)):
-        try:
-            stored = keyed_store.read_store(spark, path)
-        except AnalysisException:
-            continue
-        if not linked:
-            stored = grants.build_grants(stored.drop("text_key"), None)
-        parts.append(stored.select(*grants.GRANT_COLUMNS))
+    if keyed_store.exists(spark, stores.linked):
+        parts.append(keyed_store.read_store(spark, stores.linked).select(*grants.GRANT_COLUMNS))
+    if keyed_store.exists(spark, stores.unlinked):
+        cards = keyed_store.read_store(spark, stores.unlinked).drop("text_key")
+        parts.append(grants.build_grants(cards, None).select(*grants.GRANT_COLUMNS))
     if not parts:
         raise ValueError("the grant stores are empty: no listing page has been streamed yet")
     out = parts[0]

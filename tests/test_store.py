@@ -172,3 +172,39 @@ def test_build_grants_rerun_replaces_only_present_campuses(spark, data_dir):
     after = grant_store.read_by_campus(spark, out, schema=first.schema)
     counts = dict(map(tuple, after.groupBy("campus").count().collect()))
     assert counts == dict(map(tuple, before))
+
+
+def test_keyed_store_compaction_and_uncommitted_versions(spark):
+    path = tempfile.mkdtemp(prefix="fs-keyed-") + "/t"
+    schema = "id string, version int, amount int"
+    batches = [[("a", 1, 10), ("b", 2, 20)], [("a", 3, 30), ("b", 1, 99)], [("c", 1, 5)],
+               [("a", 2, 77), ("c", 4, 40)], [("d", 1, 1)]]
+    for rows in batches:
+        keyed_store.upsert_latest(spark, path, spark.createDataFrame(rows, schema), ["id"],
+                                  ["version"], buckets=4, compact_every=2)
+    want = [("a", 3, 30), ("b", 2, 20), ("c", 4, 40), ("d", 1, 1)]
+    got = sorted(tuple(r) for r in keyed_store.read_store(spark, path).collect())
+    assert got == want
+    commits = spark.read.parquet(f"{path}/commits").count()
+    assert commits >= 1
+    # A base version written without its commit marker (a crashed compaction) is ignored.
+    stale = spark.createDataFrame([("a", 99, -1, 0, 0, 4 * 10**18)],
+                                  "id string, version int, _row_seq long, amount int, "
+                                  "_bucket int, _v long")
+    stale.write.mode("append").partitionBy("_v", "_bucket").parquet(f"{path}/base")
+    got = sorted(tuple(r) for r in keyed_store.read_store(spark, path).collect())
+    assert got == want
+    # Lookups by key read the same current rows.
+    keys = spark.createDataFrame([("a",), ("c",), ("zz",)], "id string")
+    some = sorted(tuple(r) for r in keyed_store.read_keys(spark, path, keys, "id").collect())
+    assert some == [("a", 3, 30), ("c", 4, 40)]
+
+
+def test_keyed_replace_store_keeps_latest_batch_across_compactions(spark):
+    path = tempfile.mkdtemp(prefix="fs-keyed-") + "/t"
+    schema = "k string, n int"
+    for rows in ([("a", 1), ("b", 2)], [("a", 5)], [("b", 7)], [("a", 6), ("c", 0)]):
+        keyed_store.upsert_replace(spark, path, spark.createDataFrame(rows, schema), ["k"],
+                                   buckets=2, compact_every=2)
+    got = sorted(tuple(r) for r in keyed_store.read_store(spark, path).collect())
+    assert got == [("a", 6), ("b", 7), ("c", 0)]
