@@ -19,6 +19,11 @@ Nothing is overwritten or deleted: a replayed batch is appended again and
 reduces to the same rows, which makes every write safe to retry after a lost
 executor or a restarted stream. Old base versions and folded deltas stay in
 place until a maintenance job removes them.
+
+A store has one writer at a time (a stream's driver or one batch job). The
+writer keeps the store's definition, last batch number and delta count in
+memory after reading them once, so a batch does not list the delta folder
+again; readers always read the store itself.
 """
 
 from __future__ import annotations
@@ -53,7 +58,14 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+# Per-store bookkeeping of the writing process: definition, last batch
+# number, deltas since the committed base, committed base version.
+_WRITER: dict[str, dict] = {}
+
+
 def _spec(spark: SparkSession, path: str) -> dict | None:
+    if path in _WRITER:
+        return _WRITER[path]["spec"]
     try:
         rows = spark.read.text(f"{path}/spec").collect()   # one line: the store's definition
     except AnalysisException:
@@ -63,6 +75,8 @@ def _spec(spark: SparkSession, path: str) -> dict | None:
 
 def _ensure_spec(spark: SparkSession, path: str, columns: list[str], keys: list[str],
                  order: list[str] | None, bucket_by: list[str], buckets: int) -> dict:
+    if path in _WRITER:
+        return _WRITER[path]["spec"]
     spec = _spec(spark, path)
     if spec is None:
         spec = {"columns": columns, "keys": keys, "order": order, "bucket_by": bucket_by,
@@ -83,10 +97,14 @@ def _reduce(rows: DataFrame, spec: dict) -> DataFrame:
 
 
 def _committed_version(spark: SparkSession, path: str) -> int | None:
+    state = _WRITER.get(path)
+    if state is not None and "version" in state:
+        return state["version"]
     commits = _read(spark, f"{path}/commits")
-    if commits is None:
-        return None
-    return commits.agg(F.max(_VERSION)).first()[0]
+    version = commits.agg(F.max(_VERSION)).first()[0] if commits is not None else None
+    if state is not None:
+        state["version"] = version
+    return version
 
 
 def _parts(spark: SparkSession, path: str) -> tuple[DataFrame | None, DataFrame | None]:
@@ -112,24 +130,40 @@ def _union(frames: list[DataFrame | None], columns: list[str]) -> DataFrame | No
     return out
 
 
-def _next_seq(spark: SparkSession, path: str) -> int:
-    """A batch number above every earlier one, even if the clock went back (new driver)."""
-    deltas = _read(spark, f"{path}/delta")
-    last = deltas.agg(F.max(_SEQ)).first()[0] if deltas is not None else None
-    return max(time.time_ns(), (last or 0) + 1)
-
-
-def _append(spark: SparkSession, path: str, batch: DataFrame, spec: dict) -> None:
-    seq = _next_seq(spark, path)
+def _writer_state(spark: SparkSession, path: str, spec: dict) -> dict:
+    """The writer's bookkeeping, read from the store the first time only."""
+    state = _WRITER.get(path)
+    if state is None:
+        _, deltas = _parts(spark, path)
+        if deltas is None:
+            last, pending = 0, 0
+        else:
+            row = deltas.agg(F.max(_SEQ), F.count_distinct(_SEQ)).first()
+            last, pending = row[0] or 0, row[1]
+        every_seq = _read(spark, f"{path}/delta")
+        if every_seq is not None:
+            last = max(last, every_seq.agg(F.max(_SEQ)).first()[0] or 0)
+        state = {"spec": spec, "last": last, "pending": pending}
+        _WRITER[path] = state
+    return state
+
+
+def _append(spark: SparkSession, path: str, batch: DataFrame, spec: dict) -> dict:
+    state = _writer_state(spark, path, spec)
+    # Above every earlier batch number, even if a new driver's clock is behind.
+    seq = max(time.time_ns(), state["last"] + 1)
     reduced = _reduce(batch.withColumn(_ROW_SEQ, F.lit(seq)), spec)
     (reduced.withColumn(_SEQ, F.lit(seq)).write.mode("append")
      .partitionBy(_SEQ).parquet(f"{path}/delta"))
+    state["last"] = seq
+    state["pending"] += 1
+    return state
 
 
-def _maybe_compact(spark: SparkSession, path: str, every: int) -> None:
-    _, deltas = _parts(spark, path)
-    if deltas is not None and deltas.select(_SEQ).distinct().count() >= every:
+def _maybe_compact(spark: SparkSession, path: str, state: dict, every: int) -> None:
+    if state["pending"] >= every:
         compact(spark, path)
+        state["pending"] = 0
 
 
 def compact(spark: SparkSession, path: str) -> None:
@@ -155,6 +189,8 @@ def compact(spark: SparkSession, path: str) -> None:
      .write.mode("append").partitionBy(_VERSION, BUCKET).parquet(f"{path}/base"))
     (spark.createDataFrame([(upto,)], f"{_VERSION} long").coalesce(1)
      .write.mode("append").parquet(f"{path}/commits"))
+    if path in _WRITER:
+        _WRITER[path].update(pending=0, version=upto)
 
 
 def upsert_latest(spark: SparkSession, path: str, batch: DataFrame, keys: list[str],
@@ -169,8 +205,7 @@ def upsert_latest(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
     """
     require_shared_dir(spark)
     spec = _ensure_spec(spark, path, batch.columns, keys, order, bucket_by or keys, buckets)
-    _append(spark, path, batch, spec)
-    _maybe_compact(spark, path, compact_every)
+    _maybe_compact(spark, path, _append(spark, path, batch, spec), compact_every)
 
 
 def upsert_replace(spark: SparkSession, path: str, rows: DataFrame, keys: list[str],
@@ -179,8 +214,7 @@ def upsert_replace(spark: SparkSession, path: str, rows: DataFrame, keys: list[s
     """Replace the stored row of every key in ``rows`` by the given row (one per key)."""
     require_shared_dir(spark)
     spec = _ensure_spec(spark, path, rows.columns, keys, None, bucket_by or keys, buckets)
-    _append(spark, path, rows, spec)
-    _maybe_compact(spark, path, compact_every)
+    _maybe_compact(spark, path, _append(spark, path, rows, spec), compact_every)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
