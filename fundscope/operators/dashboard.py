@@ -54,7 +54,7 @@ def count_text(c: Column) -> Column:
 def read_crosstabs(rows: DataFrame) -> DataFrame:
     """Name every data row of every export sheet by its header and tag it.
 
-    Keeps rows numbered above 0 that have some non-blank cell. Cells are
+    Keeps rows numbered above 0 that have some cell neither null nor empty. Cells are
     looked up by header name (trimmed): campus, sponsor name, location and
     type are trimmed text, counts and dollars whole numbers. ``campus`` is
     the campus named in a sponsor sheet's file name, the first cell on a
@@ -64,7 +64,7 @@ def read_crosstabs(rows: DataFrame) -> DataFrame:
                .select(F.col("workbook").alias("_wb"),
                        F.transform("cells", lambda c: F.trim(c)).alias("_header")))
     data = rows.where((F.col("sheet_row") > 0)
-                      & F.exists("cells", lambda c: F.coalesce(F.trim(c) != "", F.lit(False))))
+                      & F.exists("cells", lambda c: F.coalesce(c != "", F.lit(False))))
     named = data.join(headers, F.col("workbook") == F.col("_wb"), "left")
 
     def cell(header_name: str) -> Column:

@@ -74,7 +74,7 @@ d AS (SELECT r.*, hdr.h,
              trim(r.cells[1]) AS first_cell
       FROM dashboard_rows r LEFT JOIN hdr ON r.workbook = hdr.wb
       WHERE r.sheet_row > 0
-        AND len(list_filter(r.cells, lambda c: c IS NOT NULL AND trim(c) <> '')) > 0),
+        AND len(list_filter(r.cells, lambda c: c IS NOT NULL AND c <> '')) > 0),
 x AS (
   SELECT row_id, workbook,
          CASE WHEN starts_with(fname, 'Campus_Totals_') THEN 'campus_totals'
