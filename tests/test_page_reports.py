@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pandas as pd
@@ -177,3 +178,64 @@ def test_grant_duration_by_funder(spark, root, grant_rows):
         expected[(funder, len(g), round(float(years.mean()), 9), int(years.min()),
                   int(years.max()), int(g.funding_amount.fillna(0).sum()))] += 1
     assert spark_rows(jobs.grant_duration_by_funder(spark, root)) == expected
+
+
+DASH_LINES = {"-", "‐", "‑", "‒", "–", "—", "―"}
+
+
+def _card_fields(text):
+    lines = text.split("\n")
+
+    def at(i):
+        return lines[i] if 0 <= i < len(lines) else None
+    dash = next((i for i in range(4, len(lines)) if lines[i] in DASH_LINES), None)
+    start = end = None
+    if dash is not None:
+        s = at(dash - 1)
+        m = re.fullmatch(r"\s*([+-]?[0-9]+)(\.0*)?\s*", s or "")
+        start = int(m.group(1)) if m else None
+        e = at(dash + 1)
+        end = int(e) if e is not None and re.fullmatch(r"[0-9]{4}", e) else None
+    amount = None
+    line4 = at(4)
+    if line4 is not None and dash != 5 and line4 != "Summarize":
+        digits = re.sub(r"[^0-9]", "", line4)
+        amount = int(digits) if 1 <= len(digits) <= 18 else None
+    inv = at(2)
+    if inv is not None and inv.startswith("to "):
+        inv = inv[3:]
+    return (at(0), at(1), inv, at(3), amount, start, end)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_parse_cards_matches_plain_python(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    cards = jobs.listing_cards(spark, folder).collect()
+    want = Counter((c.page_id, c.card_pos) + _card_fields(c.card_text) for c in cards)
+    got = Counter(tuple(r) for r in jobs.parse_cards(spark, folder).select(
+        "page_id", "card_pos", "title", "funder", "investigator", "abstract", "funding_amount",
+        "start_year", "end_year").collect())
+    assert got == want
+
+
+def test_repeated_titles_and_start_years(spark, root, cards):
+    linked = cards[cards.href.notna()].copy()
+    linked["title"] = [_card_fields(t)[0] for t in linked.card_text]
+    # One card per (campus, link): the title is the same on every copy of a grant.
+    per_grant = linked.drop_duplicates(["campus_slug", "href"])
+    expected = Counter()
+    for title, g in per_grant.groupby("title"):
+        if g.href.nunique() >= 2:
+            expected[(title, g.href.nunique(), g.campus_slug.nunique())] += 1
+    assert spark_rows(jobs.repeated_grant_titles(spark, root)) == expected
+
+
+def test_funding_by_start_year(spark, root, grant_rows):
+    expected = Counter()
+    keyed = grant_rows.assign(_sy=grant_rows.start_year.astype("object").where(
+        grant_rows.start_year.notna(), None))
+    for (campus, sy), g in keyed.groupby(["campus", "_sy"], dropna=False):
+        sy = None if sy is None or pd.isna(sy) else int(sy)
+        expected[(campus, sy, len(g), int(g.funding_amount.fillna(0).sum()),
+                  int(g.funding_amount.isna().sum()))] += 1
+    assert spark_rows(jobs.funding_by_start_year(spark, root)) == expected
