@@ -47,3 +47,29 @@ def test_normalised_amounts_and_years(spark, data_dir, scale):
         "campus", "source_file", "record_key", "investigator", "funding_amount", "start_year",
         "end_year").collect())
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_normalised_sections_and_categories(spark, data_dir, scale):
+    from test_detail_parsing import categories, funding
+    root = f"{data_dir}/{scale}"
+    raw = read_table(spark, root, "grant_exports").collect()
+    want = Counter()
+    for r in raw:
+        f = funding(r.section_details)
+        cats = categories(None if r.research_categories is None else
+                          "\n".join(["Fields of Research (ANZSRC 2020)", *r.research_categories]))
+        want[(r.source_file, r.record_key, f["start_month"], f["start_day"], f["end_month"],
+              f["end_day"], f["resulting_publications"], cats["fields_of_research"],
+              cats["health_categories"], cats["research_activity_codes"],
+              tuple(r.units_of_assessment) if r.units_of_assessment is not None else None,
+              tuple(r.sdg_goals) if r.sdg_goals is not None else None)] += 1
+    rows = exports.normalize_grant_exports(spark, root).collect()
+
+    def tup(v):
+        return tuple(v) if v is not None else None
+    got = Counter((r.source_file, r.record_key, r.start_month, r.start_day, r.end_month,
+                   r.end_day, r.resulting_publications, tup(r.fields_of_research),
+                   tup(r.health_categories), tup(r.research_activity_codes),
+                   tup(r.units_of_assessment), tup(r.sdg_goals)) for r in rows)
+    assert got == want
