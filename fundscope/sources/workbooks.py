@@ -94,6 +94,10 @@ def workbook_rows(content: bytes) -> list[tuple[int, list[str | None]]]:
                 value = v.text if v is not None else None
             cells[col] = value
         width = max(cells) + 1 if cells else 0
+        spans = row.get("spans")
+        if spans and ":" in spans:
+            # The declared column span keeps trailing empty cells in place.
+            width = max(width, int(spans.split(":")[1]))
         number = int(row.get("r")) - 1 if row.get("r") else len(out)
         out.append((number, [cells.get(i) for i in range(width)]))
     return out

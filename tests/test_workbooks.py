@@ -61,3 +61,13 @@ def test_workbooks_feed_crosstabs(spark):
                  for r in named)
     assert got == [("Grand Total", None, 900, "2012-13", "campus_totals"),
                    ("North Field", 12, 1500, "2012-13", "campus_totals")]
+
+
+def test_row_spans_keep_trailing_empty_cells():
+    base = tempfile.mkdtemp(prefix="fs-xlsx-")
+    path = os.path.join(base, "book.xlsx")
+    rows = ('<row r="1" spans="1:4"><c r="A1" t="inlineStr"><is><t>a</t></is></c>'
+            '<c r="C1" t="inlineStr"><is><t></t></is></c></row>')
+    _xlsx(path, [], rows)
+    with open(path, "rb") as f:
+        assert workbook_rows(f.read()) == [(0, ["a", None, "", None])]
