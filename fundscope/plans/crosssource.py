@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from fundscope.operators import awards, subawards as sub
 from fundscope.operators.joins import broadcast_if_small
-from fundscope.plans.awards import TOTAL_COLUMNS, award_records
+from fundscope.plans.awards import CAMPUS_YEAR_TOTALS_SQL, TOTAL_COLUMNS, award_records
 from fundscope.plans.grants import export_grants
-from fundscope.plans.subawards import crosswalk, current_lines
+from fundscope.plans.subawards import SUBAWARDS_BY_CAMPUS_YEAR_SQL, crosswalk, current_lines
 from fundscope.sources.tables import read_table
 
 
@@ -84,10 +84,7 @@ def match_grants_to_subawards(spark: SparkSession, root: str, agency: str = "097
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statement over the tables registered as views under their names.
 
-def _campus_funding_sql() -> str:
-    from fundscope.plans.awards import CAMPUS_YEAR_TOTALS_SQL
-    from fundscope.plans.subawards import SUBAWARDS_BY_CAMPUS_YEAR_SQL
-    return f"""
+CAMPUS_FUNDING_BY_SOURCE_SQL = f"""
 WITH a AS (SELECT lower(campus) AS k, CAST(sum(dollar_amount) AS BIGINT) AS award_dollars
            FROM ({CAMPUS_YEAR_TOTALS_SQL}) GROUP BY lower(campus)),
 s AS (SELECT lower(campus) AS k, CAST(sum(subaward_dollars) AS DECIMAL(28,2)) AS subaward_dollars
@@ -96,6 +93,3 @@ SELECT r.campus_slug, a.award_dollars, s.subaward_dollars
 FROM campus_registry r
 LEFT JOIN a ON lower(trim(r.dashboard_label)) = a.k
 LEFT JOIN s ON lower(trim(r.recipient_label)) = s.k"""
-
-
-CAMPUS_FUNDING_BY_SOURCE_SQL = _campus_funding_sql()

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundscope.operators import dashboard as dash
-from fundscope.plans.awards import TOTAL_COLUMNS, award_records
+from fundscope.plans.awards import CAMPUS_YEAR_TOTALS_SQL, TOTAL_COLUMNS, award_records
 from fundscope.operators import awards
 from fundscope.session import work_dir
 from fundscope.sources import grant_store
@@ -150,9 +150,7 @@ WHERE kind = 'sponsors' AND fy BETWEEN 2005 AND 2024
   AND coalesce(campus <> 'Grand Total', true)"""
 
 
-def _reconcile_sql() -> str:
-    from fundscope.plans.awards import CAMPUS_YEAR_TOTALS_SQL
-    return f"""
+EXPORT_VS_RECORD_TOTALS_SQL = f"""
 WITH {NAMED_CROSSTAB_ROWS_SQL},
 e AS (SELECT campus, fiscal_year, award_count, dollar_amount FROM latest
       WHERE kind = 'campus_totals' AND fy BETWEEN 2005 AND 2024
@@ -169,6 +167,3 @@ SELECT coalesce(e.campus, r.campus) AS campus, coalesce(e.fiscal_year, r.fiscal_
             ELSE 'differs' END AS status
 FROM e FULL OUTER JOIN r
   ON lower(trim(e.campus)) = lower(trim(r.campus)) AND e.fiscal_year = r.fiscal_year"""
-
-
-EXPORT_VS_RECORD_TOTALS_SQL = _reconcile_sql()

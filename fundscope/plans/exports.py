@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from fundscope.functions.text import digits_long
 from fundscope.operators import exports, grants, pages, profiling
 from fundscope.operators.ordering import number_rows
-from fundscope.plans.grants import export_grants, grant_table
+from fundscope.plans.grants import EXPORT_AMOUNTS_SQL, export_grants, grant_table
 from fundscope.session import work_dir
 from fundscope.sources import grant_store
 from fundscope.sources.tables import read_table
@@ -198,13 +198,12 @@ SELECT source, raw_name, keys.campus_slug, rows
 FROM names LEFT JOIN keys ON lower(trim(raw_name)) = keys.k"""
 
 
-def _export_sql() -> tuple[str, str]:
-    from fundscope.plans.grants import EXPORT_AMOUNTS_SQL
-    chosen = f"""
+CHOSEN_CAMPUS_GRANTS_SQL = f"""
 WITH {EXPORT_AMOUNTS_SQL}
 SELECT campus, source_file, record_key, title, funder, funding_amount
 FROM export_amounts WHERE campus IN (SELECT campus_slug FROM campus_registry)"""
-    merged = rf"""
+
+CURRENT_EXPORT_RECORDS_SQL = rf"""
 WITH {EXPORT_AMOUNTS_SQL},
 t AS (SELECT *, TRY_CAST(regexp_extract(source_file, 'exports/([^/]+)/', 1) AS DATE) AS run_date,
              nullif(regexp_extract(source_file, 'exports/[^/]+/([^/]+)/', 1), '') AS run,
@@ -223,10 +222,6 @@ SELECT campus, href, run_date, title, funder, funding_amount, run_count FROM lin
 UNION ALL
 SELECT campus, href, run_date, title, funder, funding_amount, 1
 FROM (SELECT DISTINCT * FROM t WHERE href IS NULL)"""
-    return chosen, merged
-
-
-CHOSEN_CAMPUS_GRANTS_SQL, CURRENT_EXPORT_RECORDS_SQL = _export_sql()
 
 
 # Text columns of the grant exports, in table order.
