@@ -76,3 +76,13 @@ def test_no_python_outside_page_parsing(spark, data_dir, job):
 def test_page_jobs_run_python_once_per_table(spark, data_dir):
     plan = _plan(grant_jobs.grant_table(spark, f"{data_dir}/sf0.001"))
     assert plan.count("MapInArrow") == 2
+
+
+def test_scans_read_only_needed_columns_and_push_filters(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    totals_plan = _plan(award_jobs.campus_totals(spark, root))
+    read_schema = totals_plan[totals_plan.index("ReadSchema"):].split("\n")[0]
+    assert "award_title" not in read_schema and "sponsor_name" not in read_schema
+    assert "award_amount" in read_schema
+    sections_plan = _plan(grant_jobs.extract_detail_sections(spark, root))
+    assert "PushedFilters: [IsNotNull(http_status), EqualTo(http_status,200)" in sections_plan
