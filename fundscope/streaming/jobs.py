@@ -34,17 +34,28 @@ def table_stream(spark: SparkSession, folder: str, name: str | None = None,
                  files_per_batch: int | None = None, schema=None) -> DataFrame:
     """A file stream over a folder of Parquet files.
 
-    ``name`` restricts it to ``<name>.parquet`` (a folder of tables); the
-    schema is taken from the files present unless given.
+    ``name`` picks the table ``<name>.parquet`` in a folder of tables: when
+    that is a directory of part files the stream watches the directory; when
+    it is a single file the stream watches the folder for that file name.
+    The schema is taken from the files present unless given.
     """
-    if schema is None:
-        schema = spark.read.parquet(table_path(folder, name) if name else folder).schema
-    reader = spark.readStream.schema(schema)
+    source = folder
+    glob = None
     if name:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
+        table = table_path(folder, name)
+        files = spark.read.parquet(table).inputFiles()
+        if schema is None:
+            schema = spark.read.parquet(table).schema
+        single = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+        source, glob = (folder, f"{name}.parquet") if single else (table, None)
+    elif schema is None:
+        schema = spark.read.parquet(folder).schema
+    reader = spark.readStream.schema(schema)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(source)
 
 
 def _run(query_writer, checkpoint: str, available_now: bool = True):

@@ -91,3 +91,19 @@ def test_grant_stream_with_details_before_cards(spark, data_dir):
         *jobs.GRANT_STREAM_COLUMNS)
     want = grants.grant_table(spark, root).select(*jobs.GRANT_STREAM_COLUMNS)
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_table_stream_reads_single_file_and_directory_tables(spark, data_dir):
+    root = f"{data_dir}/odd"
+    folder = tempfile.mkdtemp(prefix="fs-tables-")
+    # The same table stored as a directory of part files, as Spark writes tables.
+    read_table(spark, root, "campus_awards").repartition(3).write.parquet(
+        f"{folder}/campus_awards.parquet")
+    base = tempfile.mkdtemp(prefix="fs-dir-run-")
+    jobs.run_campus_totals(spark, jobs.table_stream(spark, folder, "campus_awards", 1),
+                           f"{base}/totals", f"{base}/cp")
+    got = jobs.keyed_store.read_store(spark, f"{base}/totals").select(
+        "campus", "fiscal_year", "award_count", "dollar_amount")
+    want = awards.campus_totals(spark, root).drop("rank_in_year")
+    assert spark_rows(got) == spark_rows(want)
+    assert spark_rows(jobs.stream_campus_totals(spark, root)) == spark_rows(want)
