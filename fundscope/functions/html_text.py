@@ -39,12 +39,17 @@ VOID_TAGS = frozenset(
 CARD_MARKER = "project_result_item"
 DETAIL_LINK_MARKER = "detail_link"
 
+# Attribute text of one tag: bounded, so a stray '<' or an unclosed quote in
+# a malformed page costs at most a few kilobytes of scanning, not the rest of
+# the page (which would make such a page quadratic).
+_ATTRS = r"(?:[^>\"']|\"[^\"]{0,8192}\"|'[^']{0,8192}'){0,8192}"
+
 _TOKEN = re.compile(
     r"(<!--.*?(?:-->|\Z))"                                           # 1 comment
-    r"|(<(script|style)(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"    # 2, 3 hidden element
+    r"|(<(script|style)(?=[\s/>])" + _ATTRS + r">"                    # 2, 3 hidden element
     r".*?(?:</\3\s*>|\Z))"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"     # 4-6 tag
-    r"|(<[!?][^>]*>)"                                                # 7 declaration, PI
+    r"|<(/?)([a-zA-Z][^\s/>]{0,256})(" + _ATTRS + r")>"               # 4-6 tag
+    r"|(<[!?][^>]{0,8192}>)"                                         # 7 declaration, PI
     r"|([^<]+|<)",                                                   # 8 text
     re.S | re.I)
 _ATTR = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
