@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundscope.llm import bpe, mixing, pii, simhash
+from fundscope.llm import bpe, mixing, pii, repeated_passages, simhash
 from fundscope.sources.tables import read_table
 
 
@@ -49,3 +49,9 @@ def document_tokens(spark: SparkSession, root: str, vocabulary_path: str | None
     return bpe.decode(tokens, path).select(
         "doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document belong to repeated passages, and a digest of the others."""
+    return repeated_passages.drop_repeated_passages(read_table(spark, root, "documents"), window=35).select(
+        F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))

@@ -9,7 +9,9 @@ BLOCK = 1 << 18
 
 
 def _powers(base: int, count: int) -> np.ndarray:
-    return np.cumprod(np.concatenate([[1], np.full(count - 1, base, np.uint64)]).astype(np.uint64), dtype=np.uint64)
+    factors = np.full(count, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors, dtype=np.uint64)
 
 
 POWERS = _powers(BASE, BLOCK)
