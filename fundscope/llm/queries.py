@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundscope.llm import bpe, mixing, pii, repeated_passages, simhash
+from fundscope.llm import (bpe, context_mixing, mixing, pii, quality_rules, ranked_quality, repeated_passages,
+                           simhash)
 from fundscope.sources.tables import read_table
 
 
@@ -55,3 +56,32 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document belong to repeated passages, and a digest of the others."""
     return repeated_passages.drop_repeated_passages(read_table(spark, root, "documents"), window=35).select(
         F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def _part(modulus: int, id_col: str = "doc_id"):
+    """The remainder of the CRC-32 of a document id's text."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % modulus
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality score; labels of one fifth of the documents are held out."""
+    documents, labels = (read_table(spark, root, name) for name in ("documents", "labels"))
+    ranking = ranked_quality.fit_quality(documents, labels.where(_part(5) != 0))
+    return ranked_quality.quality_scores(documents, ranking).withColumnRenamed("id", "doc_id").select(
+        "doc_id", (_part(5) == 0).alias("held_out"), "score", (F.col("score") >= ranked_quality.KEPT).cast("int").alias("predicted"))
+
+
+def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Text statistics of every document, two fixed limits on them, and the verdict of the learned rules."""
+    documents = read_table(spark, root, "documents")
+    rules = quality_rules.fit_rules(documents, read_table(spark, root, "labels"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return quality_rules.word_statistics(documents).select(
+        F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & quality_rules.keeps(rules)).alias("kept"))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log probabilities of every document, by word counts and by context mixing; one seventh of the documents is held out."""
+    return context_mixing.score_texts(read_table(spark, root, "documents"), held_out=_part(7) == 2, spare=_part(7) == 3).select(
+        F.col("id").alias("doc_id"), (_part(7, "id") == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
