@@ -6,8 +6,8 @@ remainder is in a difference cover of some period: for any two places that hold
 the same window, some anchor within it falls on a covered position of both. So only windows around
 anchors found twice are then hashed whole, which decides.
 
-Within a batch of documents, equal hashes are found before anything is shuffled, so a passage
-that a third of all documents hold sends one row per batch.
+Within a batch of documents, equal texts and equal hashes are found before anything is shuffled, so a text or
+passage that a third of all documents hold sends one row per batch.
 """
 
 from __future__ import annotations
@@ -47,16 +47,18 @@ class WordHashes(dict):
 PLACES = "hash long, doc long, at int, found boolean"
 
 
-def _places(hashes: list[np.ndarray], docs: list[int], at: list[np.ndarray]) -> pa.RecordBatch:
-    """A row for each place. Of places with equal hashes, the first informs other batches;
+def _places(hashes: list[np.ndarray], docs: dict[int, int], at: list[np.ndarray]) -> pa.RecordBatch:
+    """A row for each place of ``docs``, which say how often the batch holds each text. Of places with equal hashes, the first informs other batches;
     all of them are ``found``, so the others need no lookup and get a key that spreads them."""
     all_hashes = np.concatenate([np.empty(0, np.uint64), *hashes])
     all_at = np.concatenate([np.empty(0, np.int32), *at]).astype(np.int32)
-    all_docs = np.repeat(np.array(docs, np.int64), [len(h) for h in hashes])
+    sizes = [len(h) for h in hashes]
+    all_docs = np.repeat(np.array([*docs], np.int64), sizes)
     _, first, inverse, counts = np.unique(all_hashes, return_index=True, return_inverse=True, return_counts=True)
     found = counts[inverse] > 1
     others = found.copy()
     others[first] = False
+    found |= np.repeat(np.array([*docs.values()], np.int64) > 1, sizes)
     spread = all_docs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + all_at.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
     keys = np.where(others, spread, all_hashes).view(np.int64)
     return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(all_docs), pa.array(all_at), pa.array(found)],
@@ -70,13 +72,16 @@ def _anchors(window: int):
     def scan(batches):
         known = WordHashes()
         for batch in batches:
-            hashes, at = [], []
-            for text in texts_of(batch.column(1)):
+            hashes, at, docs = [], [], {}
+            for doc, text in zip(batch.column(0).to_pylist(), texts_of(batch.column(1))):
+                docs[doc] = docs.get(doc, 0) + 1
+                if docs[doc] > 1:
+                    continue
                 words = known.of(text)
                 places = np.flatnonzero(np.resize(covered, max(0, len(words) - window + period)))
                 hashes.append(window_hashes(words, window - period + 1)[places])
                 at.append(places)
-            yield _places(hashes, batch.column(0).to_pylist(), at)
+            yield _places(hashes, docs, at)
     return scan
 
 
@@ -94,14 +99,17 @@ def _windows(window: int):
     def scan(batches):
         known = WordHashes()
         for batch in batches:
-            hashes, at = [], []
-            for text, anchors in zip(texts_of(batch.column(2)), batch.column(3)):
+            hashes, at, docs = [], [], {}
+            for doc, text, anchors in zip(batch.column(0).to_pylist(), texts_of(batch.column(2)), batch.column(3)):
+                docs[doc] = docs.get(doc, 0) + 1
+                if docs[doc] > 1:
+                    continue
                 words = known.of(text)
                 near = _covering(np.array(anchors.values, np.int64), period - 1, 1, max(0, len(words) - window + 1))
                 places = np.flatnonzero(near)
                 hashes.append(window_hashes(words, window)[places])
                 at.append(places)
-            yield _places(hashes, batch.column(0).to_pylist(), at)
+            yield _places(hashes, docs, at)
     return scan
 
 
@@ -120,7 +128,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     another; all copies go. ``kept`` is the other words, joined by single spaces. Texts with fewer
     words than the window lose none, null texts have none. A repeated row repeats its text. Other columns are ignored.
     """
-    texts = docs.select(F.xxhash64(id_col, text_col).alias("doc"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.xxhash64(text_col).alias("doc"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     anchors = _repeated(map_batches(texts.select("doc", "text"), _anchors(window), PLACES))
     # Both joins read the same shuffle of the texts.
     near = texts.join(anchors, F.col("doc") == F.col("of")).select("doc", "id", "text", "at")
