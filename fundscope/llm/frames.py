@@ -58,3 +58,15 @@ def replace_text(df: DataFrame, text_col: str,
 def text_key(text_col: str):
     """A 64-bit hash of a text; null and empty texts differ."""
     return F.when(F.col(text_col).isNotNull(), F.xxhash64(F.col(text_col)))
+
+
+def labelled_sample(labels: DataFrame, id_col: str, label_col: str, size: int) -> tuple[DataFrame, dict[int, int]]:
+    """``(of, label)`` of about ``size`` documents of each label 0 and 1, or all if there are fewer, and how many there are.
+
+    A document is in the sample if its id's hash is below a bound, so the same labels give the same sample.
+    """
+    known = labels.select(F.col(id_col).alias("of"), F.col(label_col).cast("int").alias("label")).where("label IN (0, 1)")
+    counts = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
+    place = F.shiftrightunsigned(F.xxhash64("of"), 11) / float(1 << 53)
+    bounds = [F.lit(size / max(1, counts.get(k, 0))) for k in (0, 1)]
+    return known.where(place < F.when(F.col("label") == 0, bounds[0]).otherwise(bounds[1])), counts

@@ -16,9 +16,9 @@ from zlib import crc32
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundscope.llm.frames import SPACE, WORD
+from fundscope.llm.frames import SPACE, WORD, labelled_sample
 
-#: Labelled documents that rules are learned from, at most this many of each label.
+#: Labelled documents that rules are learned from, about this many of each label.
 SAMPLE = 8_000
 THRESHOLDS = 60
 MOST_CONDITIONS = 4
@@ -178,12 +178,11 @@ def fit_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_c
               label_col: str = "quality", sample: int = SAMPLE) -> list[list[Condition]]:
     """Rules learned from ``labels`` (1 good, 0 bad; others are left out).
 
-    They come from up to ``sample`` documents of each label, those with the least hashes of their ids; only
+    They come from about ``sample`` documents of each label, chosen by the hash of their ids; only
     those documents' measures reach Spark's driver. Without labels there are no rules, and all is kept.
     """
-    known = labels.select(F.col(id_col).alias("of"), F.col(label_col).alias("label"))
-    chosen = [known.where(F.col("label") == k).orderBy(F.xxhash64("of"), "of").limit(sample) for k in (0, 1)]
-    picked = (docs.join(F.broadcast(chosen[0].unionByName(chosen[1])), F.col(id_col) == F.col("of"))
+    chosen, _ = labelled_sample(labels, id_col, label_col, sample)
+    picked = (docs.join(F.broadcast(chosen), F.col(id_col) == F.col("of"))
               .select(F.struct("of", "label").alias("key"), F.col(text_col).alias("text")))
     found = word_statistics(picked, "key", "text").select("id.of", "id.label", *(c.alias(n) for n, c in measures().items())).collect()
     found.sort(key=lambda r: (crc32(str(r["of"]).encode()), str(r["of"])))
