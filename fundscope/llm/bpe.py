@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,10 @@ CUT_BITS = 9
 #: Characters of chunks that a worker remembers, and that are encoded at once.
 REMEMBERED = 16_000_000
 AT_ONCE = 500_000
+REMEMBERED_WORDS = 400_000
 SPACE_AFTER_WORD = re.compile(r"(?<=[!-~\w])\x20")
+WORD_END = re.compile(r"(?<=[!-~\w])(?=\x20)")
+OTHER_SPACE = re.compile(r"\x20(?:\x20|\Z)|[^!-~\w\x20]\x20")
 
 
 @cache
@@ -66,17 +70,33 @@ def pieces(text: str) -> list[str]:
     return out
 
 
+def words_of_piece(piece: str) -> list[str]:
+    """The piece cut before each space, or only at its sure places if some space follows none of the visible characters."""
+    if OTHER_SPACE.search(piece):
+        return WORD_END.split(piece)
+    first, *others = piece.removeprefix(" ").split(" ")
+    return [" " + first if piece.startswith(" ") else first, *(" " + word for word in others)]
+
+
 class Encoder:
     """Encodes texts as the vocabulary's own tokenizer does, each remembered piece once."""
 
     def __init__(self, vocabulary: str):
         self.tokenizer = _tokenizer(vocabulary)
         self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
         self.size = 0
 
     def _learn(self, new: list[str]) -> None:
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
+        """Encode pieces, word by word where they can be cut so; words are remembered too."""
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words = {}
+        cut = [words_of_piece(piece) for piece in new]
+        unknown = [word for word in dict.fromkeys(chain.from_iterable(cut)) if word not in self.words]
+        for word, found in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
+            self.words[word] = np.array(found.ids, "<u4").tobytes()
+        for piece, words in zip(new, cut):
+            self.known[piece] = b"".join(map(self.words.__getitem__, words))
 
     def encode(self, text: str | None) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers; none for a null or empty text."""
@@ -132,12 +152,21 @@ def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text", ids_co
     return _with_column(docs, text_col, ids_col, "binary", lambda: Encoder(vocabulary.value).encode)
 
 
+def token_bytes(tokenizer) -> list[bytes]:
+    """The bytes of each token. Byte-level vocabularies write a byte that isn't printable as a character from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    signs = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+    return [bytes(signs[c] for c in token) if all(c in signs for c in token) else token.encode() for token in tokens]
+
+
 def decode(docs: DataFrame, vocabulary_path: str, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
     """``docs`` with the text of the tokens in ``ids_col``, special tokens included, in ``text_col``."""
     vocabulary = docs.sparkSession.sparkContext.broadcast(_vocabulary(vocabulary_path))
 
     def decoder():
-        tokenizer = _tokenizer(vocabulary.value)
-        return lambda ids: tokenizer.decode(np.frombuffer(ids or b"", "<u4").tolist(), skip_special_tokens=False)
+        table = token_bytes(_tokenizer(vocabulary.value))
+        return lambda ids: b"".join(map(table.__getitem__, np.frombuffer(ids or b"", "<u4").tolist())).decode("utf-8", "replace")
 
     return _with_column(docs, ids_col, text_col, "string", decoder)

@@ -44,3 +44,12 @@ def test_round_trip(odd_docs, no_docs, vocabulary):
     assert all(r.decoded == (r.text or "") for r in both.collect())
     assert bpe.encode(no_docs, vocabulary).count() == 0
     assert bpe.encode(odd_docs, vocabulary, ids_col="row").columns == ["doc_id", "text", "lang", "source", "n_chars", "row"]
+
+
+def test_decoding_any_tokens(vocabulary):
+    rng = random.Random(7)
+    plain = Tokenizer.from_file(vocabulary)
+    table = bpe.token_bytes(plain)
+    for _ in range(300):
+        ids = [rng.choice([rng.randrange(256), rng.randrange(50_257), 50_256]) for _ in range(rng.randrange(12))]
+        assert b"".join(table[i] for i in ids).decode("utf-8", "replace") == plain.decode(ids, skip_special_tokens=False)
