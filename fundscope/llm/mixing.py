@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundscope.llm.frames import WORD, cut_lineage
+from fundscope.llm.frames import WORD, cut_lineage, stored
 
 WEIGHTS = (5, 2, 1)
 MOST_EPOCHS = 3
@@ -101,7 +101,7 @@ def plan_mix(keyed: DataFrame, weights: Sequence[float] = WEIGHTS, most_epochs:
 
 def _planned(docs, id_col, text_col, source_col, weight, weights, most_epochs, seed) -> DataFrame:
     keyed = _keyed(docs, id_col, text_col, source_col, weight, seed)
-    plan = plan_mix(keyed, weights, most_epochs).withColumnRenamed("source", "planned")
+    plan = stored(plan_mix(keyed, weights, most_epochs).withColumnRenamed("source", "planned"), "mix")
     partly = (F.col("key") <= F.col("last_key")) | (F.col("key") == F.col("closing_key"))
     return (keyed.join(plan, F.col("source").eqNullSafe(F.col("planned")))
             .withColumn("copies", F.col("epochs") + F.coalesce(partly, F.lit(False)).cast("long")))
