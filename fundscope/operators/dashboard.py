@@ -169,18 +169,17 @@ def extract_campus_labels(labels: DataFrame, col: str = "label") -> DataFrame:
 def reconcile_dashboard_totals(exported: DataFrame, recomputed: DataFrame) -> DataFrame:
     """Exported campus totals next to totals recomputed from records, per campus and year.
 
-    Campuses are matched trimmed and ignoring case. ``status`` is ``match``,
+    Campuses are matched trimmed and ignoring case, and spellings of one campus are added up
+    first. ``status`` is ``match``,
     ``differs``, ``only_export`` or ``only_records``.
     """
     e = exported.select(F.lower(F.trim("campus")).alias("_c"), F.col("fiscal_year").alias("_y"),
                         F.col("campus").alias("_ecampus"),
                         F.col("award_count").alias("export_count"),
                         F.col("dollar_amount").alias("export_dollars"), F.lit(True).alias("_e"))
-    r = recomputed.select(F.lower(F.trim("campus")).alias("_c"),
-                          F.col("fiscal_year").alias("_y"), F.col("campus").alias("_rcampus"),
-                          F.col("award_count").alias("record_count"),
-                          F.col("dollar_amount").alias("record_dollars"),
-                          F.lit(True).alias("_r"))
+    r = (recomputed.groupBy(F.lower(F.trim("campus")).alias("_c"), F.col("fiscal_year").alias("_y"))
+         .agg(F.min("campus").alias("_rcampus"), F.sum("award_count").alias("record_count"),
+              F.sum("dollar_amount").alias("record_dollars"), F.lit(True).alias("_r")))
     j = e.join(r, ["_c", "_y"], "full_outer")
     count_diff = F.col("export_count") - F.col("record_count")
     dollar_diff = F.col("export_dollars") - F.col("record_dollars")

@@ -155,7 +155,9 @@ WITH {NAMED_CROSSTAB_ROWS_SQL},
 e AS (SELECT campus, fiscal_year, award_count, dollar_amount FROM latest
       WHERE kind = 'campus_totals' AND fy BETWEEN 2005 AND 2024
         AND campus IS NOT NULL AND campus <> 'Grand Total'),
-r AS ({CAMPUS_YEAR_TOTALS_SQL})
+r AS (SELECT min(campus) AS campus, fiscal_year, CAST(sum(award_count) AS BIGINT) AS award_count,
+             CAST(sum(dollar_amount) AS BIGINT) AS dollar_amount
+      FROM ({CAMPUS_YEAR_TOTALS_SQL}) GROUP BY lower(trim(campus)), fiscal_year)
 SELECT coalesce(e.campus, r.campus) AS campus, coalesce(e.fiscal_year, r.fiscal_year) AS fiscal_year,
        e.award_count AS export_count, r.award_count AS record_count,
        e.dollar_amount AS export_dollars, r.dollar_amount AS record_dollars,
