@@ -31,8 +31,7 @@ def number_rows(df: DataFrame, order_by: list[Column | str],
 
     Rows are ordered by ``order_by``, then by every remaining column, so the
     numbering is a function of the data alone and equal rows get consecutive
-    numbers. ``slices`` defaults to the input's split count (at least the
-    shuffle width). The sorted slices are checkpointed to the session's checkpoint
+    numbers. ``slices`` defaults to the session's number of shuffle partitions. The sorted slices are checkpointed to the session's checkpoint
     folder before counting, so range boundaries and numbers cannot change
     between the two passes or after a lost executor.
     """
@@ -43,10 +42,7 @@ def number_rows(df: DataFrame, order_by: list[Column | str],
             if f.name not in named and not isinstance(f.dataType, MapType)]
     key = [F.col(c) for c in partition_by] + [_sort_column(c) for c in order_by] \
         + [F.col(c) for c in rest]
-    # As many slices as the input has splits (at least the shuffle width), so
-    # each sorted slice stays the size of an input split as the data grows.
-    n = slices or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                      df.rdd.getNumPartitions())
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sliced = (df.repartitionByRange(n, *key).sortWithinPartitions(*key)
               .withColumn("_mid", F.monotonically_increasing_id())
               .checkpoint(eager=True))
