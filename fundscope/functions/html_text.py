@@ -10,27 +10,24 @@ Visible text is defined as follows: tags are removed; each block element
 (article, div, p, h1-h6, li, ul, section, main) and each ``br`` starts a new
 line; scripts, styles and comments are skipped; HTML entities are decoded;
 runs of white space within a line become one space and are trimmed; blank
-lines are dropped; lines are joined with ``\\n``. Inline elements such as
+lines are dropped; lines are joined with ``\n``. Inline elements such as
 ``span`` and ``button`` stay on their line.
 
-Pages are split into tokens by one regular expression (comments, script and
-style elements with their content, tags, other markup, text), which is
-several times faster than a general-purpose parser on these pages;
-attributes are parsed only for tags that carry a ``data-bt`` marker. The
-walk over the tokens keeps the open-element stack the way a tolerant HTML
-parser does: void elements never open, a stray end tag is ignored, and an
-end tag closes every element opened after its match.
+Pages are tokenised by the standard library's tolerant parser, which has no limit on
+the length of attributes, scripts or declarations. Void elements never open, a stray end tag
+is ignored, and an end tag closes every element opened after its match.
 """
 
 from __future__ import annotations
 
-import re
-from html import unescape
+from html.parser import HTMLParser
 from urllib.parse import urljoin
 
 # Elements that start and end a line of visible text.
 BLOCK_TAGS = frozenset(
     ["article", "div", "p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "section", "main"])
+# Elements whose content is never visible.
+HIDDEN_TAGS = frozenset(["script", "style"])
 # Elements that never have an end tag.
 VOID_TAGS = frozenset(
     ["area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source",
@@ -39,30 +36,6 @@ VOID_TAGS = frozenset(
 CARD_MARKER = "project_result_item"
 DETAIL_LINK_MARKER = "detail_link"
 
-# Attribute text of one tag: bounded, so a stray '<' or an unclosed quote in
-# a malformed page costs at most a few kilobytes of scanning, not the rest of
-# the page (which would make such a page quadratic).
-_ATTRS = r"(?:[^>\"']|\"[^\"]{0,8192}\"|'[^']{0,8192}'){0,8192}"
-
-_TOKEN = re.compile(
-    r"(<!--.*?(?:-->|\Z))"                                           # 1 comment
-    r"|(<(script|style)(?=[\s/>])" + _ATTRS + r">"                    # 2, 3 hidden element
-    r".*?(?:</\3\s*>|\Z))"
-    r"|<(/?)([a-zA-Z][^\s/>]{0,256})(" + _ATTRS + r")>"               # 4-6 tag
-    r"|(<[!?][^>]{0,8192}>)"                                         # 7 declaration, PI
-    r"|([^<]+|<)",                                                   # 8 text
-    re.S | re.I)
-_ATTR = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
-
-
-def _attributes(raw: str) -> dict[str, str | None]:
-    """Attribute names (lower-cased) and decoded values of one tag; the last one wins."""
-    out: dict[str, str | None] = {}
-    for m in _ATTR.finditer(raw):
-        value = next((v for v in m.group(2, 3, 4) if v is not None), None)
-        out[m.group(1).lower()] = unescape(value) if value is not None else None
-    return out
-
 
 class _Capture:
     """Text lines collected for one element of interest."""
@@ -90,7 +63,7 @@ class _Capture:
         return "\n".join(self.lines)
 
 
-class _Walker:
+class _SectionParser(HTMLParser):
     """Collects the visible text of elements whose ``data-bt`` is wanted.
 
     ``card_mode`` collects every ``article`` whose ``data-bt`` is the card
@@ -99,9 +72,11 @@ class _Walker:
     """
 
     def __init__(self, wanted: frozenset[str], card_mode: bool):
+        super().__init__(convert_charrefs=True)
         self.wanted = wanted
         self.card_mode = card_mode
         self.stack: list[str] = []
+        self.hidden = 0
         self.active: list[_Capture] = []
         self.done: list[_Capture] = []
         self.seen: set[str] = set()
@@ -111,7 +86,7 @@ class _Walker:
         for cap in self.active:
             cap.break_line()
 
-    def start(self, tag: str, raw_attrs: str) -> None:
+    def handle_starttag(self, tag, attrs):
         if tag in VOID_TAGS:
             if tag == "br":
                 self._break()
@@ -119,19 +94,24 @@ class _Walker:
         if tag in BLOCK_TAGS:
             self._break()
         self.stack.append(tag)
-        if "data-bt" not in raw_attrs.lower():
-            return
-        attrs = _attributes(raw_attrs)
-        marker = attrs.get("data-bt")
+        if tag in HIDDEN_TAGS:
+            self.hidden += 1
+        marker = None
+        href = None
+        for key, value in attrs:
+            if key == "data-bt":
+                marker = value
+            elif key == "href":
+                href = value
         if marker is None:
             return
+        if marker == DETAIL_LINK_MARKER and self.card_mode:
+            # Only the first detail link of a card counts, even without an href.
+            for cap in self.active:
+                if not cap.link_seen:
+                    cap.link_seen = True
+                    cap.link = href
         if self.card_mode:
-            if marker == DETAIL_LINK_MARKER:
-                # Only the first detail link of a card counts, even without an href.
-                for cap in self.active:
-                    if not cap.link_seen:
-                        cap.link_seen = True
-                        cap.link = attrs.get("href")
             if tag == "article" and marker == CARD_MARKER:
                 self.active.append(_Capture(marker, len(self.stack), self.cards_started))
                 self.cards_started += 1
@@ -139,7 +119,12 @@ class _Walker:
             self.seen.add(marker)
             self.active.append(_Capture(marker, len(self.stack)))
 
-    def end(self, tag: str) -> None:
+    def handle_startendtag(self, tag, attrs):
+        self.handle_starttag(tag, attrs)
+        if tag not in VOID_TAGS:
+            self.handle_endtag(tag)
+
+    def handle_endtag(self, tag):
         if tag in VOID_TAGS:
             if tag == "br":
                 self._break()
@@ -149,6 +134,8 @@ class _Walker:
         while self.stack:
             open_tag = self.stack.pop()
             depth = len(self.stack) + 1
+            if open_tag in HIDDEN_TAGS:
+                self.hidden -= 1
             if open_tag in BLOCK_TAGS:
                 self._break()
             still_open = []
@@ -162,33 +149,14 @@ class _Walker:
             if open_tag == tag:
                 break
 
-    def feed(self, html: str) -> None:
-        # The last group that took part in a match tells the token kind:
-        # 8 text, 6 tag, anything else markup that is skipped.
-        sections_left = len(self.wanted)
-        for m in _TOKEN.finditer(html):
-            kind = m.lastindex
-            if kind == 8:
-                if self.active:
-                    text = m.group(8)
-                    data = unescape(text) if "&" in text else text
-                    for cap in self.active:
-                        cap.current.append(data)
-                continue
-            if kind != 6:
-                continue
-            slash, name, raw_attrs = m.group(4, 5, 6)
-            tag = name.lower()
-            if slash:
-                self.end(tag)
-                if sections_left and not self.active and len(self.seen) == sections_left:
-                    return                     # every wanted section is complete
-                continue
-            self.start(tag, raw_attrs)
-            if raw_attrs.rstrip().endswith("/") and tag not in VOID_TAGS:
-                self.end(tag)
+    def handle_data(self, data):
+        if self.hidden:
+            return
+        for cap in self.active:
+            cap.current.append(data)
 
     def finish(self) -> list[_Capture]:
+        self.close()
         for cap in self.active:
             cap.break_line()
             self.done.append(cap)
@@ -198,40 +166,43 @@ class _Walker:
 
 def visible_text(html: str) -> str:
     """Visible text of a whole fragment (used by tests and small helpers)."""
-    walker = _Walker(frozenset(), card_mode=False)
+    parser = _SectionParser(frozenset(), card_mode=False)
     root = _Capture("", 0)
-    walker.active.append(root)
-    walker.feed(html)
-    walker.finish()
+    parser.active.append(root)
+    parser.feed(html)
+    parser.finish()
     return root.text()
 
 
+def _absolute(link: str | None, page_url: str | None) -> str | None:
+    """The link resolved against its page; as it stands if either is no valid URL."""
+    link = link.strip() if link is not None else None
+    if link is None or not page_url:
+        return link
+    try:
+        return urljoin(page_url, link)
+    except ValueError:
+        return link
+
+
 def page_cards(html: str | None, page_url: str | None) -> list[tuple[int, str | None, str]]:
     """Cards of one listing page: ``(card_pos, absolute href or None, card_text)``."""
     if not html:
         return []
-    walker = _Walker(frozenset(), card_mode=True)
-    walker.feed(html)
-    caps = walker.finish()
+    parser = _SectionParser(frozenset(), card_mode=True)
+    parser.feed(html)
+    caps = parser.finish()
     # Order cards by where they started: an outer card that closes after an
     # inner one still comes first.
     caps.sort(key=lambda c: c.order)
-    out = []
-    for pos, cap in enumerate(caps):
-        link = cap.link
-        if link is not None and page_url:
-            link = urljoin(page_url, link.strip())
-        elif link is not None:
-            link = link.strip()
-        out.append((pos, link, cap.text()))
-    return out
+    return [(pos, _absolute(cap.link, page_url), cap.text()) for pos, cap in enumerate(caps)]
 
 
 def page_sections(html: str | None, markers: tuple[str, ...]) -> list[str | None]:
     """Visible text of the first element carrying each marker, ``None`` if absent."""
     if html is None:
         return [None] * len(markers)
-    walker = _Walker(frozenset(markers), card_mode=False)
-    walker.feed(html)
-    found = {cap.marker: cap.text() for cap in walker.finish()}
+    parser = _SectionParser(frozenset(markers), card_mode=False)
+    parser.feed(html)
+    found = {cap.marker: cap.text() for cap in parser.finish()}
     return [found.get(m) for m in markers]

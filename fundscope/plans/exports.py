@@ -121,8 +121,8 @@ GRANT_JSON_COLUMNS = ["campus", "index", "source_file", "record_key", "title", "
 def grants_json_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Canonical grants written per campus as JSON Lines and index-keyed objects, read back.
 
-    Returns the rows read back from the keyed layout; the JSON Lines copy is
-    written alongside it for comparison.
+    Returns the rows read back from the keyed layout, after comparing both
+    layouts with what was written.
     """
     canonical = number_rows(export_grants(spark, root), ["source_file", "record_key"],
                             partition_by=["campus"])
@@ -131,6 +131,9 @@ def grants_json_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     grant_store.write_keyed_json(canonical, f"{base}/keyed")
     keyed_schema = StructType([canonical.schema[c] for c in canonical.columns])
     back = grant_store.read_keyed_json(spark, f"{base}/keyed", keyed_schema)
+    lines = grant_store.read_json_lines(spark, f"{base}/lines", keyed_schema)
+    for copy in (lines, back):
+        grant_store.require_same_rows(canonical, copy, canonical.columns)
     return back.select(*GRANT_JSON_COLUMNS)
 
 
@@ -146,6 +149,7 @@ def legacy_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     path = work_dir(spark, "legacy_csv")
     grant_store.write_csv_table(with_campus, path, partition_by="campus")
     back = grant_store.read_csv_table(spark, path, with_campus.schema, partition_by="campus")
+    grant_store.require_same_rows(with_campus, back, LEGACY_COLUMNS)
     return back.select(*LEGACY_COLUMNS)
 
 

@@ -112,6 +112,18 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType,
     return df.select(cols)
 
 
+def require_same_rows(written: DataFrame, back: DataFrame, columns: list[str]) -> None:
+    """Raise unless both hold the same rows, compared by count and a sum of hashes; null equals empty text."""
+    def digest(df: DataFrame):
+        texts = [F.coalesce(F.to_json(c) if isinstance(df.schema[c].dataType, ArrayType)
+                            else F.col(c).cast("string"), F.lit("")) for c in columns]
+        row = F.xxhash64(*texts).cast("decimal(38,0)")
+        return df.agg(F.count(F.lit(1)), F.sum(row)).first()
+
+    if digest(written) != digest(back):
+        raise ValueError("the rows read back differ from those written")
+
+
 # ---------------------------------------------------------------- JSON
 
 def write_json_lines(df: DataFrame, path: str, partition_by: str = "campus") -> None:
@@ -127,31 +139,18 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType,
     return df.select(schema.fieldNames())
 
 
-# Rows per index-keyed object. Each object is built from at most this many
-# rows, so no task ever holds more than one chunk of a campus in memory.
-KEYED_CHUNK_ROWS = 10_000
-
-
 def write_keyed_json(df: DataFrame, path: str, index_col: str = "index",
-                     partition_by: str = "campus", chunk_rows: int = KEYED_CHUNK_ROWS) -> None:
-    """Write the index-keyed layout: objects mapping the 0-based row index to the row.
+                     partition_by: str = "campus") -> None:
+    """Write the index-keyed layout: each line is an object mapping a 0-based row index to its row.
 
-    Each line of a campus's files is one such object, covering a consecutive
-    run of at most ``chunk_rows`` indexes; a campus with fewer rows is one
-    object. ``df`` must already carry ``index_col`` (see
+    The layout is the same for every number of rows, and no task gathers a
+    campus. ``df`` must already carry ``index_col`` (see
     :func:`fundscope.operators.ordering.number_rows`).
     """
-    values = [c for c in df.columns if c not in (index_col, partition_by)]
-    entry = F.struct(F.col(index_col).cast("string").alias("k"),
-                     F.struct(*[F.col(c) for c in values]).alias("v"))
-    objects = (df.groupBy(partition_by,
-                          F.floor(F.col(index_col) / chunk_rows).alias("_chunk"))
-               .agg(F.array_sort(F.collect_list(F.struct(F.col(index_col).alias("i"),
-                                                         entry.alias("e")))).alias("es"))
-               .select(partition_by,
-                       F.to_json(F.map_from_entries(F.transform("es", lambda x: x["e"])),
-                                 {"ignoreNullFields": "false"}).alias("value")))
-    _overwrite(objects, partition_by).text(path)
+    values = F.struct(*[F.col(c) for c in df.columns if c not in (index_col, partition_by)])
+    line = F.to_json(F.create_map(F.col(index_col).cast("string"), values),
+                     {"ignoreNullFields": "false"})
+    _overwrite(df.select(partition_by, line.alias("value")), partition_by).text(path)
 
 
 def read_keyed_json(spark: SparkSession, path: str, schema: StructType,
@@ -164,7 +163,7 @@ def read_keyed_json(spark: SparkSession, path: str, schema: StructType,
     """
     value_schema = StructType([f for f in schema.fields
                                if f.name not in (index_col, partition_by)])
-    text = spark.read.option("wholetext", "true" if whole_files else "false").text(path)
+    text = spark.read.text(path, wholetext=whole_files)
     keep = [partition_by] if partition_by else []
     entries = text.select(*keep, F.explode(F.from_json("value", MapType(StringType(),
                                                                         value_schema)))
@@ -221,7 +220,7 @@ def read_grants_json(spark: SparkSession, path: str, schema: StructType,
         raw = spark.read.schema(text).option("multiLine", "true").json(path)
     elif layout == "keyed":
         values = StructType([f for f in text.fields if f.name != "index"])
-        entries = (spark.read.option("wholetext", "true").text(path)
+        entries = (spark.read.text(path, wholetext=True)
                    .select(F.explode(F.from_json("value", MapType(StringType(), values)))
                            .alias("k", "v")))
         raw = entries.select(F.col("k").alias("index"), "v.*")

@@ -37,7 +37,7 @@ def test_json_lines_and_keyed_round_trip(spark):
     df = _df(spark)
     base = tempfile.mkdtemp(prefix="fs-json-")
     grant_store.write_json_lines(df, f"{base}/lines")
-    grant_store.write_keyed_json(df, f"{base}/keyed", chunk_rows=2)
+    grant_store.write_keyed_json(df, f"{base}/keyed")
     lines = grant_store.read_json_lines(spark, f"{base}/lines", df.schema)
     keyed = grant_store.read_keyed_json(spark, f"{base}/keyed", df.schema)
     assert _rows(lines) == _rows(df)
@@ -118,7 +118,7 @@ def test_read_grants_json_layouts(spark):
     with open(f"{base}/array/a.json", "w") as f:
         f.write("[\n" + ",\n".join(records) + "\n]")
     with open(f"{base}/keyed/a.json", "w") as f:
-        f.write("{" + ", ".join(f'"{i}": {r}' for i, r in enumerate(records)) + "}")
+        f.write("{\n" + ",\n".join(f'    "{i}":\n    {r}' for i, r in enumerate(records)) + "\n}")
     schema = spark.createDataFrame([], "title string, start_year int, "
                                    "key_highlights array<string>").schema
     want = [("A", 2021, ["x"]), ('B "q"', None, None), ("C", 2019, [])]
