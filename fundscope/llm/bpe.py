@@ -27,9 +27,9 @@ CONTEXT = 24
 #: A cut at one position in 512, on average.
 CUT_BITS = 9
 #: Characters of chunks that a worker remembers, and that are encoded at once.
-REMEMBERED = 16_000_000
+REMEMBERED = 4_000_000
 AT_ONCE = 500_000
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 700_000
 SPACE_AFTER_WORD = re.compile(r"(?<=[!-~\w])\x20")
 WORD_END = re.compile(r"(?<=[!-~\w])(?=\x20)")
 OTHER_SPACE = re.compile(r"\x20(?:\x20|\Z)|[^!-~\w\x20]\x20")
@@ -119,6 +119,10 @@ class Encoder:
         return b"".join(map(self.known.__getitem__, cut))
 
 
+#: A worker's encoder, with all that it remembers, serves one task after another.
+encoder_for = cache(Encoder)
+
+
 def _vocabulary(path: str) -> str:
     with open(path, encoding="utf-8") as file:
         return file.read()
@@ -149,7 +153,7 @@ def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text", ids_co
     empty texts have no tokens. A column that is named like ``ids_col`` is replaced.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(_vocabulary(vocabulary_path))
-    return _with_column(docs, text_col, ids_col, "binary", lambda: Encoder(vocabulary.value).encode)
+    return _with_column(docs, text_col, ids_col, "binary", lambda: encoder_for(vocabulary.value).encode)
 
 
 def token_bytes(tokenizer) -> list[bytes]:
