@@ -119,8 +119,10 @@ class Encoder:
         return b"".join(map(self.known.__getitem__, cut))
 
 
-#: A worker's encoder, with all that it remembers, serves one task after another.
-encoder_for = cache(Encoder)
+@cache
+def encoder_for(vocabulary: str) -> Encoder:
+    """The worker's encoder, which serves one task after another with all that it remembers."""
+    return Encoder(vocabulary)
 
 
 def _vocabulary(path: str) -> str:
