@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundscope.operators.grants import campus_of_file, run_date_of, stack_tables
-from fundscope.operators.joins import broadcast_if_small
 
 
 def run_of(source_file) -> F.Column:
@@ -29,8 +28,8 @@ def select_campus_files(tagged: DataFrame, registry: DataFrame,
     semi-join against the registry, so the list never passes the driver.
     """
     slugs = registry.select(F.col("campus_slug").alias("campus")).distinct()
-    known = tagged.join(broadcast_if_small(slugs), "campus", "left_semi")
-    unknown = tagged.join(broadcast_if_small(slugs), "campus", "left_anti")
+    known = tagged.join(slugs, "campus", "left_semi")
+    unknown = tagged.join(slugs, "campus", "left_anti")
     if campuses is not None:
         known = known.where(F.col("campus").isin(list(campuses)))
     return known, unknown
@@ -64,6 +63,31 @@ def merge_grant_exports(grants: DataFrame) -> DataFrame:
     return linked.unionByName(unlinked)
 
 
+def grant_history(grants: DataFrame) -> DataFrame:
+    """Every version of each linked grant over successive run dates.
+
+    Per campus, link and run date the record of the greatest run folder, then record key, counts.
+    Neighbouring run dates with equal values form one version; a value that returns after a change
+    starts a new one. A window holds only one grant's run dates.
+    """
+    values = ["title", "funder", "funding_amount", "start_year", "end_year"]
+    keys = ["campus", "href"]
+    pick = F.max(F.struct(run_of(F.col("source_file")).alias("run"), F.col("record_key").try_cast("bigint").alias("key"),
+                          F.struct(*values).alias("v")))
+    seen = (grants.where(F.col("href").isNotNull())
+            .groupBy(*keys, run_date_of(F.col("source_file")).alias("run_date")).agg(pick.alias("r"))
+            .select(*keys, "run_date", "r.v"))
+    by_date = Window.partitionBy(*keys).orderBy("run_date")
+    changed = F.lag("v").over(by_date).isNull() | ~F.col("v").eqNullSafe(F.lag("v").over(by_date))
+    versions = (seen.withColumn("changed", changed.cast("int"))
+                .withColumn("version", F.sum("changed").over(by_date).cast("int"))
+                .groupBy(*keys, "version")
+                .agg(F.min("run_date").alias("valid_from"), F.count(F.lit(1)).alias("runs"), F.first("v").alias("v")))
+    return versions.select(*keys, "version", "valid_from",
+                           F.lead("valid_from").over(Window.partitionBy(*keys).orderBy("version")).alias("valid_to"),
+                           "runs", "v.*")
+
+
 def combine_grant_sources(built: DataFrame, exported: DataFrame) -> DataFrame:
     """Built grants (source 'pages') and exported grants (source 'exports'), stacked by name."""
     return stack_tables([built.withColumn("source", F.lit("pages")),

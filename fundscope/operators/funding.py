@@ -130,3 +130,20 @@ def grant_duration_by_funder(grants: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("grants"), F.avg(years).alias("mean_years"),
                  F.min(years).alias("min_years"), F.max(years).alias("max_years"),
                  total().alias("dollars")))
+
+
+def active_funding_by_year(grants: DataFrame) -> DataFrame:
+    """Active grants and their dollars per campus and calendar year.
+
+    A grant runs from its start to its end year, or in its start year alone when the end is unknown
+    or earlier, and spreads its amount equally over them. Grants without a start year count under
+    year null. Grants of the same campus and period are added up before they are spread.
+    """
+    end = F.greatest("start_year", F.coalesce("end_year", "start_year"))
+    periods = (grants.groupBy("campus", "start_year", F.when(F.col("start_year").isNotNull(), end).alias("last_year"))
+               .agg(F.count(F.lit(1)).alias("grants"), total().alias("dollars")))
+    years = F.coalesce(F.sequence("start_year", "last_year"), F.array(F.lit(None).cast("int")))
+    return (periods.select("campus", "grants", (F.col("dollars") / F.size(years)).alias("share"),
+                           F.explode(years).alias("year"))
+            .groupBy("campus", "year")
+            .agg(F.sum("grants").alias("active_grants"), F.sum("share").alias("dollars")))

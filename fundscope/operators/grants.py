@@ -44,23 +44,29 @@ PREFERRED_FROM_DETAIL = ["funding_amount", "start_year", "end_year"]
 
 # ---------------------------------------------------------------- listing side
 
-def distinct_cards(cards: DataFrame) -> DataFrame:
+def _wanted(names: list[str], columns: list[str] | None) -> list[str]:
+    return names if columns is None else [c for c in names if c in columns]
+
+
+def distinct_cards(cards: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One parsed card per ``(campus, href)``; link-less cards once per text.
 
     ``cards`` is :func:`fundscope.operators.pages.extract_cards` output with
     ``fetched_at`` carried along. When the same grant is shown more than once,
     the card from the latest fetch wins (then greater page id, then earlier
-    position), so the choice does not depend on input order.
+    position), so the choice does not depend on input order. ``columns`` limits the card fields
+    carried along, since Spark can't drop parts of a struct it takes the maximum of.
     """
+    kept = _wanted(CARD_COLUMNS, columns)
     parsed = cards.select(
         F.col("campus_slug").alias("campus"), "href", "card_text", "fetched_at", "page_id",
         "card_pos", *card_fields(F.col("card_text")))
     pick = F.struct(F.col("fetched_at"), F.col("page_id"), (-F.col("card_pos")).alias("neg_pos"),
-                    *[F.col(c) for c in CARD_COLUMNS])
+                    *[F.col(c) for c in kept])
     text_key = F.when(F.col("href").isNull(), F.col("card_text")).alias("text_key")
     return (parsed.groupBy("campus", "href", text_key)
             .agg(F.max(pick).alias("c"))
-            .select("campus", "href", *[F.col("c." + c).alias(c) for c in CARD_COLUMNS]))
+            .select("campus", "href", *[F.col("c." + c).alias(c) for c in kept]))
 
 
 # ---------------------------------------------------------------- detail side
@@ -94,14 +100,15 @@ def latest_detail_per_link(details: DataFrame) -> DataFrame:
     return latest_per_link(ok.select("href", "fetched_at", "detail_id"), [])
 
 
-def latest_details(sections: DataFrame) -> DataFrame:
-    """Parsed detail fields of the latest successful fetch of each link."""
-    return latest_per_link(detail_fields(sections), DETAIL_COLUMNS)
+def latest_details(sections: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Parsed detail fields (all, or those in ``columns``) of the latest successful fetch of each link."""
+    return latest_per_link(detail_fields(sections), _wanted(DETAIL_COLUMNS, columns))
 
 
 # ---------------------------------------------------------------- the grant table
 
-def build_grants(cards: DataFrame, details: DataFrame | None = None) -> DataFrame:
+def build_grants(cards: DataFrame, details: DataFrame | None = None,
+                 columns: list[str] | None = None) -> DataFrame:
     """The typed grant table: distinct cards enriched with their latest details.
 
     ``cards`` as :func:`distinct_cards` gives; ``details`` as
@@ -113,19 +120,19 @@ def build_grants(cards: DataFrame, details: DataFrame | None = None) -> DataFram
     One left join on the link. Cards without a link take a key made from
     their own position that no detail link can equal, so they keep their
     row, spread over the shuffle like any other key (all-null keys would
-    land in one task), and the cards are computed only once.
+    land in one task), and the cards are computed only once. ``columns`` limits the result, and
+    what the inputs must hold, to some of the grant columns.
     """
     if details is None:
-        return _card_only(cards)
+        return _card_only(cards, columns)
     salt = F.concat(F.lit("\u0000card:"), F.col("campus"), F.lit("\u0000"),
-                    F.coalesce(F.col("title"), F.lit("")), F.lit("\u0000"),
-                    F.xxhash64(*[F.col(c) for c in CARD_COLUMNS]).cast("string"))
+                    F.xxhash64(*_wanted(CARD_COLUMNS, cards.columns)).cast("string"))
     keyed = cards.withColumn("_link", F.coalesce(F.col("href"), salt))
     d = details.select(F.col("href").alias("_link"),
-                       *[F.col(c).alias("d_" + c) for c in DETAIL_COLUMNS])
+                       *[F.col(c).alias("d_" + c) for c in _wanted(DETAIL_COLUMNS, columns)])
     joined = keyed.join(d, "_link", "left")
     out = []
-    for c in GRANT_COLUMNS:
+    for c in _wanted(GRANT_COLUMNS, columns):
         if c in PREFERRED_FROM_DETAIL:
             out.append(F.coalesce(F.col("d_" + c), F.col(c)).alias(c))
         elif c in DETAIL_COLUMNS:
@@ -135,11 +142,11 @@ def build_grants(cards: DataFrame, details: DataFrame | None = None) -> DataFram
     return joined.select(out)
 
 
-def _card_only(cards: DataFrame) -> DataFrame:
+def _card_only(cards: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Grant rows from card values alone, detail-only columns null."""
     have = set(cards.columns)
     return cards.select([F.col(c) if c in have else F.lit(None).cast(GRANT_TYPES[c]).alias(c)
-                         for c in GRANT_COLUMNS])
+                         for c in _wanted(GRANT_COLUMNS, columns)])
 
 
 # ---------------------------------------------------------------- exports
@@ -158,7 +165,8 @@ def run_date_of(source_file: Column) -> Column:
     return F.try_to_date(F.regexp_extract(source_file, r"exports/([^/]+)/", 1), "yyyy-MM-dd")
 
 
-def normalize_grant_exports(exports: DataFrame) -> DataFrame:
+def normalize_grant_exports(exports: DataFrame, keys: tuple[str, ...] | list[str] = ("source_file", "record_key")
+                            ) -> DataFrame:
     """Exported scraper records, legacy and current, in the canonical grant columns.
 
     The campus comes from the file name; the investigator loses one leading
@@ -166,7 +174,7 @@ def normalize_grant_exports(exports: DataFrame) -> DataFrame:
     amount slot holds the start year and the amount is null. Years read
     '2021.0' as 2021. Month, day and publications are read from
     ``section_details``; the research-category list lacks its first header,
-    so that header is put back before the list is cut.
+    so that header is put back before the list is cut. ``keys`` are carried along unchanged.
     """
     dash_start = F.col("start_year").isin(DASHES)
     by_name = funding_columns(text_lines(F.col("section_details")))
@@ -175,7 +183,7 @@ def normalize_grant_exports(exports: DataFrame) -> DataFrame:
         F.concat(F.array(F.lit(first_header)), F.col("research_categories")))
     return exports.select(
         campus_of_file(F.col("source_file")).alias("campus"),
-        "source_file", "record_key", "href", "title", "funder",
+        *keys, "href", "title", "funder",
         strip_prefix_to(F.col("investigator")).alias("investigator"),
         "abstract",
         F.when(dash_start, F.lit(None).cast("bigint"))

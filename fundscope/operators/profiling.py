@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from fundscope.operators.joins import broadcast_if_small
 
 INTEGER_RE = r"^[+-]?[0-9]+$"
 NUMBER_RE = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
@@ -114,5 +113,5 @@ def unify_campus_names(registry: DataFrame, named: dict[str, DataFrame]) -> Data
              .groupBy("raw_name").agg(F.count(F.lit(1)).alias("rows"))
              .withColumn("source", F.lit(source)))
         counted = c if counted is None else counted.unionByName(c)
-    return (counted.join(broadcast_if_small(keys), F.lower(F.trim("raw_name")) == F.col("_key"), "left")
+    return (counted.join(keys, F.lower(F.trim("raw_name")) == F.col("_key"), "left")
             .select("source", "raw_name", "campus_slug", "rows"))

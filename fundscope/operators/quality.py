@@ -59,10 +59,8 @@ def page_fetch_quality(pages: DataFrame, cards: DataFrame, details: DataFrame) -
 def grants_without_details(cards: DataFrame, details: DataFrame) -> DataFrame:
     """Listed links with no successful detail fetch, and the status of their latest try."""
     links = cards.where(F.col("href").isNotNull()).select("campus_slug", "href").distinct()
-    status = link_status(details)
-    ok = status.where("has_ok").select("href")
-    return (links.join(ok, "href", "left_anti")
-            .join(status.select("href", "last_status"), "href", "left")
+    return (links.join(link_status(details), "href", "left")
+            .where(~F.coalesce("has_ok", F.lit(False)))
             .select("campus_slug", "href", "last_status"))
 
 

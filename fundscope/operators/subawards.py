@@ -5,7 +5,7 @@ native expressions and splits it into typed rows and a quarantine; nothing
 leaves the JVM. Current versions are one grouped ``max`` of a struct per
 report id (partial aggregation keeps one candidate per report and task).
 The recipient crosswalk is a small dimension: it is reduced to one row per
-identifier and joined with a size-checked broadcast, so the hot campus
+identifier, which Spark broadcasts by its size, so the hot campus
 identifier that receives an eighth of all lines causes no skewed task.
 """
 
@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundscope.operators.joins import broadcast_if_small
-
 _DAY_MICROS = 86_400 * 1_000_000
 AMOUNT_TYPE = "decimal(18,2)"
 SUM_TYPE = "decimal(28,2)"
@@ -147,7 +145,7 @@ def attribute_to_campus(lines: DataFrame, crosswalk: DataFrame,
     """
     by_uei = crosswalk_by_uei(crosswalk).select(
         F.col("uei").alias("_uei"), F.col("campus"), F.col("ambiguous").alias("_amb"))
-    joined = lines.join(broadcast_if_small(by_uei), F.col(key) == F.col("_uei"), "left")
+    joined = lines.join(by_uei, F.col(key) == F.col("_uei"), "left")
     return joined.select(*lines.columns, "campus",
                          F.coalesce(F.col("_amb"), F.lit(False)).alias("ambiguous"))
 
@@ -179,7 +177,7 @@ def filter_awards(current: DataFrame, crosswalk: DataFrame, campus_label: str,
             .select(F.col("uei").alias("_uei")).distinct())
     fy = federal_fiscal_year("action_date")
     out = (current.where(F.col("agency_code") == agency)
-           .join(broadcast_if_small(ueis), F.col("subawardee_uei") == F.col("_uei"),
+           .join(ueis, F.col("subawardee_uei") == F.col("_uei"),
                  "left_semi")
            .withColumn("fiscal_year", fy))
     if fiscal_year is not None:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundscope.operators import awards, subawards as sub
-from fundscope.operators.joins import broadcast_if_small
 from fundscope.plans.awards import CAMPUS_YEAR_TOTALS_SQL, TOTAL_COLUMNS, award_records
 from fundscope.plans.grants import export_grants
 from fundscope.plans.subawards import SUBAWARDS_BY_CAMPUS_YEAR_SQL, crosswalk, current_lines
@@ -54,7 +53,7 @@ def match_grants_to_subawards(spark: SparkSession, root: str, agency: str = "097
     lines = sub.attribute_to_campus(
         current_lines(spark, root).where(F.col("agency_code") == agency),
         crosswalk(spark, root))
-    lines = lines.join(broadcast_if_small(registry), F.col("campus") == F.col("_label"))
+    lines = lines.join(registry, F.col("campus") == F.col("_label"))
     amounts = F.explode(F.array(
         F.struct(F.lit("subaward_amount").alias("matched_on"),
                  F.round("subaward_amount").cast("bigint").alias("amount")),

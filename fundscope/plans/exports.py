@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundscope.functions.text import digits_long
-from fundscope.operators import exports, grants, pages, profiling
+from fundscope.operators import downloads, exports, grant_files, grants, pages, profiling
 from fundscope.operators.ordering import number_rows
 from fundscope.plans.grants import EXPORT_AMOUNTS_SQL, export_grants, grant_table
 from fundscope.session import work_dir
@@ -105,13 +105,60 @@ def combine_grant_sources(spark: SparkSession, root: str) -> DataFrame:
 def merge_grant_exports(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """One current record per grant link over all runs, stored by campus.
 
-    Writing into an existing ``output`` replaces the campuses present in
-    this run; later runs therefore replace earlier rows of the same key.
+    ``output`` keeps the runs loaded so far and the table merged from them, so loading runs one at
+    a time gives the same table as loading them together.
     """
-    merged = exports.merge_grant_exports(export_grants(spark, root))
     path = output or work_dir(spark, "merged_exports")
-    grant_store.write_by_campus(merged, path)
-    return grant_store.read_by_campus(spark, path, schema=merged.schema)
+    merged = exports.merge_grant_exports(add_runs(export_grants(spark, root), f"{path}/runs"))
+    grant_store.write_by_campus(merged, f"{path}/current")
+    return grant_store.read_by_campus(spark, f"{path}/current", schema=merged.schema)
+
+
+def add_runs(exported: DataFrame, path: str) -> DataFrame:
+    """Store exported grants by run and campus; returns those of all runs stored so far.
+
+    A run loaded again replaces itself, so that a repeated load changes nothing.
+    """
+    source, parts = F.col("source_file"), ["stored_date", "stored_run", "campus"]
+    dated = exported.withColumns({"stored_date": grants.run_date_of(source), "stored_run": exports.run_of(source)})
+    (dated.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*parts).parquet(path))
+    return exported.sparkSession.read.schema(dated.schema).parquet(path).select(*exported.columns)
+
+
+def grant_history(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Every version of each grant over the runs stored in ``output`` and those of ``root``."""
+    path = output or work_dir(spark, "grant_history")
+    history = exports.grant_history(add_runs(export_grants(spark, root), f"{path}/runs"))
+    grant_store.write_by_campus(history, f"{path}/history")
+    return grant_store.read_by_campus(spark, f"{path}/history", schema=history.schema)
+
+
+def import_grant_files(spark: SparkSession, root: str) -> DataFrame:
+    """Grants of all scraper files, stored by campus; unreadable files are stored with a reason."""
+    path = work_dir(spark, "imported_grants")
+    grant_files.read_entries(read_table(spark, root, "grant_files")).write.parquet(f"{path}/entries")
+    entries = spark.read.parquet(f"{path}/entries")
+    entries.where("reason IS NOT NULL").select("file_id", "path", "reason").write.parquet(f"{path}/quarantine")
+    imported = grant_files.typed_entries(entries)
+    grant_store.write_by_campus(imported, f"{path}/grants")
+    return grant_store.read_by_campus(spark, f"{path}/grants", schema=imported.schema)
+
+
+def collect_dashboard_downloads(spark: SparkSession, root: str) -> DataFrame:
+    """The sponsor table of all downloaded workbooks.
+
+    Also written as CSV, like the campus totals; unreadable workbooks are stored with a reason.
+    """
+    path, table = work_dir(spark, "dashboard_downloads"), read_table(spark, root, "dashboard_downloads")
+    downloads.read_sheets(table).write.parquet(f"{path}/sheets")
+    sheets = spark.read.parquet(f"{path}/sheets")
+    (sheets.where("reason IS NOT NULL").select("download_id", "reason")
+     .join(table.select("download_id", "file_name"), "download_id").write.parquet(f"{path}/quarantine"))
+    sponsors = downloads.sponsor_table(sheets, table)
+    grant_store.write_csv_table(sponsors, f"{path}/sponsors")
+    grant_store.write_csv_table(downloads.campus_table(sheets, table), f"{path}/campuses")
+    return sponsors
 
 
 GRANT_JSON_COLUMNS = ["campus", "index", "source_file", "record_key", "title", "funding_amount",
@@ -228,6 +275,34 @@ SELECT campus, href, run_date, title, funder, funding_amount, 1
 FROM (SELECT DISTINCT * FROM t WHERE href IS NULL)"""
 
 
+GRANT_VERSIONS_SQL = rf"""
+WITH {EXPORT_AMOUNTS_SQL},
+t AS (SELECT campus, href, title, funder, funding_amount,
+             TRY_CAST(regexp_extract(CASE WHEN ascii(start_year) IN (45, 8208, 8209, 8210, 8211, 8212, 8213)
+                                          THEN funding_amount_usd ELSE start_year END, '^([0-9]+)(\.0+)?$', 1)
+                      AS INTEGER) AS start_year,
+             TRY_CAST(regexp_extract(end_year, '^([0-9]+)(\.0+)?$', 1) AS INTEGER) AS end_year,
+             TRY_CAST(regexp_extract(source_file, 'exports/([^/]+)/', 1) AS DATE) AS run_date,
+             regexp_extract(source_file, 'exports/[^/]+/([^/]+)/', 1) AS run,
+             TRY_CAST(record_key AS BIGINT) AS k
+      FROM export_amounts WHERE href IS NOT NULL),
+seen AS (SELECT *, row(title, funder, funding_amount, start_year, end_year) AS v FROM t
+         QUALIFY row_number() OVER (PARTITION BY campus, href, run_date
+                                    ORDER BY run DESC, k DESC NULLS LAST, title DESC NULLS LAST,
+                                             funder DESC NULLS LAST, funding_amount DESC NULLS LAST,
+                                             start_year DESC NULLS LAST, end_year DESC NULLS LAST) = 1),
+marked AS (SELECT *, lag(v) OVER w IS DISTINCT FROM v AS changed FROM seen
+           WINDOW w AS (PARTITION BY campus, href ORDER BY run_date)),
+numbered AS (SELECT *, CAST(sum(changed::INT) OVER (PARTITION BY campus, href ORDER BY run_date) AS INTEGER)
+                         AS version FROM marked)
+SELECT campus, href, version, valid_from,
+       lead(valid_from) OVER (PARTITION BY campus, href ORDER BY version) AS valid_to, runs,
+       title, funder, funding_amount, start_year, end_year
+FROM (SELECT campus, href, version, min(run_date) AS valid_from, count(*) AS runs,
+             title, funder, funding_amount, start_year, end_year
+      FROM numbered GROUP BY ALL)"""
+
+
 # Text columns of the grant exports, in table order.
 EXPORT_TEXT_COLUMNS = ["source_file", "record_key", "title", "funder", "investigator",
                        "abstract", "href", "funding_amount_usd", "start_year", "end_year",

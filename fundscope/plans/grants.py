@@ -28,11 +28,15 @@ def detail_sections(spark: SparkSession, root: str) -> DataFrame:
     return pages.extract_detail_sections(read_table(spark, root, "detail_pages"))
 
 
-def grant_table(spark: SparkSession, root: str, with_details: bool = True) -> DataFrame:
-    """The typed grant table from stored listing pages and, optionally, detail pages."""
-    cards = grants.distinct_cards(listing_cards(spark, root, keep_fetched_at=True))
-    details = grants.latest_details(detail_sections(spark, root)) if with_details else None
-    return grants.build_grants(cards, details)
+def grant_table(spark: SparkSession, root: str, with_details: bool = True,
+                columns: list[str] | None = None) -> DataFrame:
+    """The typed grant table from stored listing pages and, optionally, detail pages.
+
+    Reports name the ``columns`` they use, so that no others are shuffled.
+    """
+    cards = grants.distinct_cards(listing_cards(spark, root, keep_fetched_at=True), columns)
+    details = grants.latest_details(detail_sections(spark, root), columns) if with_details else None
+    return grants.build_grants(cards, details, columns)
 
 
 def export_grants(spark: SparkSession, root: str) -> DataFrame:
@@ -121,42 +125,55 @@ def build_grant_listing(spark: SparkSession, root: str, output: str | None = Non
 
 def top_grants(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Each campus's ``k`` largest grants."""
-    return funding.top_grants(grant_table(spark, root), k)
+    return funding.top_grants(grant_table(
+        spark, root, columns=["campus", "href", "title", "funder", "funding_amount"]), k)
 
 
 def funding_by_start_year(spark: SparkSession, root: str) -> DataFrame:
     """Grant dollars per campus and start year."""
-    return funding.funding_by_start_year(grant_table(spark, root))
+    return funding.funding_by_start_year(grant_table(
+        spark, root, columns=["campus", "start_year", "funding_amount"]))
 
 
 def campus_funder_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Campus-by-funder dollars with subtotals and a grand total."""
-    return funding.campus_funder_matrix(grant_table(spark, root))
+    return funding.campus_funder_matrix(grant_table(
+        spark, root, columns=["campus", "funder", "funding_amount"]))
 
 
 def research_field_funding(spark: SparkSession, root: str) -> DataFrame:
     """Grant dollars and counts per field of research."""
-    return funding.research_field_funding(grant_table(spark, root))
+    return funding.research_field_funding(grant_table(
+        spark, root, columns=["campus", "funding_amount", "fields_of_research"]))
 
 
 def keyword_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Keyword counts per funder."""
-    return funding.keyword_frequency(grant_table(spark, root))
+    return funding.keyword_frequency(grant_table(spark, root, columns=["funder", "top_keywords"]))
 
 
 def approx_investigators_per_funder(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct investigators per funder, listing pages only."""
-    return funding.approx_investigators_per_funder(grant_table(spark, root, with_details=False))
+    return funding.approx_investigators_per_funder(grant_table(
+        spark, root, with_details=False, columns=["funder", "investigator"]))
 
 
 def grant_duration_by_funder(spark: SparkSession, root: str) -> DataFrame:
     """Grant lengths in years per funder, over the built grant table."""
-    return funding.grant_duration_by_funder(grant_table(spark, root))
+    return funding.grant_duration_by_funder(grant_table(
+        spark, root, columns=["funder", "start_year", "end_year", "funding_amount"]))
 
 
 def repeated_grant_titles(spark: SparkSession, root: str) -> DataFrame:
     """Titles shared by different grants."""
-    return funding.repeated_grant_titles(grant_table(spark, root, with_details=False))
+    return funding.repeated_grant_titles(grant_table(
+        spark, root, with_details=False, columns=["campus", "href", "title"]))
+
+
+def active_funding_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Active grants per campus and calendar year, their dollars spread over the years they run."""
+    return funding.active_funding_by_year(grant_table(
+        spark, root, columns=["campus", "start_year", "end_year", "funding_amount"]))
 
 
 # ---------------------------------------------------------------- exports
@@ -185,8 +202,10 @@ def funding_by_campus_funder(spark: SparkSession, root: str) -> DataFrame:
 
 def page_fetch_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per campus: how complete the stored listing and detail fetches are."""
-    return quality.page_fetch_quality(read_table(spark, root, "listing_pages"),
-                                      listing_cards(spark, root),
+    # Stored first, so that the three counts over the cards parse each page once.
+    path = work_dir(spark, "card_links")
+    listing_cards(spark, root).select("page_id", "campus_slug", "href").write.parquet(path)
+    return quality.page_fetch_quality(read_table(spark, root, "listing_pages"), spark.read.parquet(path),
                                       read_table(spark, root, "detail_pages"))
 
 

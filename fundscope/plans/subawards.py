@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundscope.operators import subawards as sub
 from fundscope.session import work_dir
-from fundscope.sources import keyed_store
 from fundscope.sources.tables import read_table
 
 CURRENT_COLUMNS = ["subaward_report_id", "last_modified", "subaward_amount", "subawardee_uei",
@@ -47,23 +46,19 @@ def read_subawards(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/typed")
 
 
-def latest_subaward_reports(spark: SparkSession, root: str) -> DataFrame:
-    """The current version of each report, merged into a stored table keyed by report id.
+def latest_subaward_reports(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """The current version of each report over all extracts loaded into ``output``.
 
-    The merge keeps, per report id, the line with the greatest modification
-    time among the stored and the new lines, so re-running the same extract
-    leaves the table unchanged.
+    Only versions that aren't stored yet are added, so that loading an extract again changes
+    nothing; the latest version of each report is taken when the table is read.
     """
-    # One pass over the extract: reduce to the latest line per report (with
-    # its version count) first, then merge only those rows into the store.
-    reduced = sub.current_reports(typed_lines(spark, root)).persist(StorageLevel.DISK_ONLY)
-    path = work_dir(spark, "subaward_current")
-    keyed_store.upsert_latest(spark, path, reduced.drop("versions"),
-                              keys=["subaward_report_id"], order=["last_modified"])
-    stored = keyed_store.read_store(spark, path)
-    versions = reduced.select("subaward_report_id", "versions")
-    out = stored.join(versions, "subaward_report_id").select(*CURRENT_COLUMNS, "versions")
-    return out
+    path = f"{output or work_dir(spark, 'subaward_versions')}/versions"
+    lines = typed_lines(spark, root).select(*CURRENT_COLUMNS).distinct()
+    lines.limit(0).write.mode("append").parquet(path)   # makes the table on the first load
+    stored = spark.read.schema(lines.schema).parquet(path)
+    keys = ["subaward_report_id", "last_modified"]
+    lines.join(stored.select(*keys), keys, "left_anti").write.mode("append").parquet(path)
+    return sub.current_reports(spark.read.schema(lines.schema).parquet(path))
 
 
 def filter_awards(spark: SparkSession, root: str, campus_label: str | None = None,
@@ -81,7 +76,12 @@ def filter_awards(spark: SparkSession, root: str, campus_label: str | None = Non
 
 
 def attribute_to_campus(spark: SparkSession, root: str) -> DataFrame:
-    """Every typed subaward line labelled with its recipient's campus."""
+    """Every typed subaward line labelled with its recipient's campus.
+
+    Identifiers listed under several campuses are stored as a report.
+    """
+    (crosswalk_conflicts(spark, root).where("problem = 'uei_many_campuses'")
+     .write.parquet(work_dir(spark, "crosswalk_conflicts")))
     return (sub.attribute_to_campus(typed_lines(spark, root), crosswalk(spark, root))
             .select("subaward_report_id", "last_modified", "subawardee_uei", "campus",
                     "ambiguous"))

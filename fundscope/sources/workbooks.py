@@ -48,7 +48,8 @@ def _column_index(ref: str) -> int:
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+    # Plain text or rich-text runs; phonetic hints beside them aren't part of the text.
+    return "".join(t.text or "" for path in (f"{_MAIN}t", f"{_MAIN}r/{_MAIN}t") for t in node.findall(path))
 
 
 def _first_sheet(zf: zipfile.ZipFile) -> str:

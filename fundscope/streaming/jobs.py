@@ -101,7 +101,7 @@ def run_campus_totals(spark: SparkSession, records: DataFrame, store: str, check
 def stream_campus_totals(spark: SparkSession, root: str) -> DataFrame:
     """Award totals kept by a stream over ``campus_awards``, read from their store."""
     base = work_dir(spark, "stream_campus_totals")
-    run_campus_totals(spark, table_stream(spark, root, "campus_awards", 1),
+    run_campus_totals(spark, table_stream(spark, root, "campus_awards"),
                       f"{base}/totals", f"{base}/checkpoint")
     return keyed_store.read_store(spark, f"{base}/totals").select(
         "campus", "fiscal_year", "award_count", "dollar_amount")
@@ -133,7 +133,7 @@ def run_subaward_upsert(spark: SparkSession, lines: DataFrame, store: str, check
 def stream_subaward_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The current subaward table kept by a stream over ``subawards``."""
     base = work_dir(spark, "stream_subawards")
-    run_subaward_upsert(spark, table_stream(spark, root, "subawards", 1),
+    run_subaward_upsert(spark, table_stream(spark, root, "subawards"),
                         f"{base}/current", f"{base}/checkpoint", f"{base}/quarantine")
     return keyed_store.read_store(spark, f"{base}/current").select(*SUBAWARD_COLUMNS)
 
@@ -253,7 +253,7 @@ def run_build_grants(spark: SparkSession, listing: DataFrame, details: DataFrame
 def stream_build_grants(spark: SparkSession, root: str) -> DataFrame:
     """The grant table kept by one stream over ``listing_pages`` and ``detail_pages``."""
     base = work_dir(spark, "stream_grants")
-    run_build_grants(spark, table_stream(spark, root, "listing_pages", 1),
-                     table_stream(spark, root, "detail_pages", 1), f"{base}/stores",
+    run_build_grants(spark, table_stream(spark, root, "listing_pages"),
+                     table_stream(spark, root, "detail_pages"), f"{base}/stores",
                      f"{base}/checkpoint")
     return read_grant_stores(spark, GrantStores(f"{base}/stores")).select(*GRANT_STREAM_COLUMNS)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fundscope.plans import awards, crosssource, dashboard, exports, grants, subawards
+from fundscope.plans import awards, crosssource, dashboard, exports, grants, prime_awards, subawards
 from fundscope.streaming import jobs as streams
 
 from helpers import assert_same
@@ -59,6 +59,10 @@ CASES = {
                                    dashboard.EXPORT_VS_RECORD_TOTALS_SQL),
     "cross_source_campus_funding": (crosssource.cross_source_campus_funding,
                                     crosssource.CAMPUS_FUNDING_BY_SOURCE_SQL),
+    "match_grants_to_prime_awards": (prime_awards.match_grants_to_prime_awards,
+                                     prime_awards.GRANTS_AND_AWARDS_BY_TITLE_SQL),
+    "defence_money_by_campus": (prime_awards.defence_money_by_campus, prime_awards.DEFENCE_MONEY_SQL),
+    "grant_history": (exports.grant_history, exports.GRANT_VERSIONS_SQL),
 }
 
 
