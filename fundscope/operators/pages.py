@@ -62,18 +62,17 @@ def _cards_of_batches(batches, keep_fetched_at: bool):
         yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
 
+PARSE_TASKS = "spark.fundscope.parseTasks"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it has fewer input splits.
+    """``df`` dealt over as many tasks as the session's ``spark.fundscope.parseTasks`` says.
 
-    HTML parsing is CPU-bound Python. A small table stored as one file is a
-    single split and would be parsed by one worker; spreading it first costs
-    one shuffle of the page text. Large inputs already have at least as many
-    splits as cores and are left as they are, with no shuffle.
+    HTML parsing is CPU-bound Python, so pages stored in few files gain from more tasks, at the
+    cost of one shuffle of their text. Without the setting each input split is parsed where it is read.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    tasks = df.sparkSession.conf.get(PARSE_TASKS, None)
+    return df.repartition(int(tasks)) if tasks else df
 
 
 def extract_cards(pages: DataFrame, keep_fetched_at: bool = False) -> DataFrame:

@@ -12,7 +12,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def local_session(app: str = "fundscope", cores: int = 8, shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None) -> SparkSession:
-    """A local session configured the way the jobs expect (AQE on, UI off).
+    """A local session configured the way the jobs expect (AQE on, UI off, pages parsed on all cores).
 
     ``checkpoint_dir`` is only applied when the session has none yet; on a
     cluster the shared folder comes from ``spark.checkpoint.dir``.
@@ -27,6 +27,7 @@ def local_session(app: str = "fundscope", cores: int = 8, shuffle_partitions: in
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.fundscope.parseTasks", str(cores))
     )
     spark = builder.getOrCreate()
     if checkpoint_dir and not shared_dir(spark):

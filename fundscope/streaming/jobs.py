@@ -1,32 +1,29 @@
 """Incremental jobs on Structured Streaming: grants, award totals and subaward versions.
 
 Each job reads its tables as a file stream (new Parquet files in a folder
-are new input) and keeps its result current across micro-batches, stops and
-restarts:
+are new input) and appends what a batch brings to a stored table, so a batch
+costs its own size however large the table has grown. Readers take the latest
+row of each key, so the order in which rows arrive doesn't matter:
 
 * award totals use Spark's own state: a streaming de-duplication on
   ``award_id`` followed by a streaming aggregation, both checkpointed, so a
   record repeated in a later batch or arriving years late counts exactly
-  once;
-* subaward versions and the grant table are upserted in ``foreachBatch``
-  into keyed stores (:mod:`fundscope.sources.keyed_store`). The merges are
-  idempotent, so a batch replayed after a crash leaves the same table.
+  once. Each batch appends the totals it changed;
+* cards, detail fields and subaward lines go through Spark's file sink, whose log
+  keeps a batch replayed after a crash from being stored twice.
 
-Every job has a ``run_*`` function taking explicit folders and a
-``(spark, root)`` job that streams the tables of ``root`` once through
+Every job has a ``run_*`` function taking explicit folders, a ``read_*`` function for
+the current table, and a ``(spark, root)`` job that streams the tables of ``root`` once through
 (``availableNow``) and returns the stored result.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundscope.operators import grants, pages, subawards as sub
-from fundscope.operators.records import card_fields
 from fundscope.session import work_dir
-from fundscope.sources import keyed_store
 from fundscope.sources.tables import table_path
 
 
@@ -58,8 +55,8 @@ def table_stream(spark: SparkSession, folder: str, name: str | None = None,
     return reader.parquet(source)
 
 
-def _run(query_writer, checkpoint: str, available_now: bool = True):
-    writer = query_writer.option("checkpointLocation", checkpoint)
+def _run(writer, checkpoint: str, available_now: bool = True):
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
     if available_now:
@@ -67,6 +64,11 @@ def _run(query_writer, checkpoint: str, available_now: bool = True):
     return query
 
 
+def _store(rows: DataFrame, path: str, checkpoint: str, available_now: bool):
+    """Append a stream's rows to the Parquet table at ``path``, each exactly once."""
+    return _run(rows.writeStream.format("parquet").option("path", path), checkpoint, available_now)
+
+
 # ---------------------------------------------------------------- award totals
 
 TOTAL_KEYS = ["campus", "fiscal_year"]
@@ -89,13 +91,19 @@ def campus_totals_stream(records: DataFrame) -> DataFrame:
 
 def run_campus_totals(spark: SparkSession, records: DataFrame, store: str, checkpoint: str,
                       available_now: bool = True):
-    """Stream ``records`` into the totals store; each batch replaces the totals it changed."""
-    def write(batch: DataFrame, _epoch: int) -> None:
-        keyed_store.upsert_replace(spark, store, batch, TOTAL_KEYS, buckets=8)
+    """Stream ``records`` into the table at ``store``: each batch appends the totals it changed."""
+    def write(batch: DataFrame, number: int) -> None:
+        batch.withColumn("batch", F.lit(number).cast("bigint")).write.mode("append").parquet(store)
+
+    return _run(campus_totals_stream(records).writeStream.outputMode("update").foreachBatch(write),
+                checkpoint, available_now)
 
-    writer = (campus_totals_stream(records).writeStream.outputMode("update")
-              .foreachBatch(write))
-    return _run(writer, checkpoint, available_now)
+
+def read_campus_totals(spark: SparkSession, store: str) -> DataFrame:
+    """The totals of each campus and year as the last batch that changed them left them."""
+    latest = F.max(F.struct("batch", "award_count", "dollar_amount")).alias("t")
+    return (spark.read.parquet(store).groupBy(*TOTAL_KEYS).agg(latest)
+            .select(*TOTAL_KEYS, "t.award_count", "t.dollar_amount"))
 
 
 def stream_campus_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -103,8 +111,7 @@ def stream_campus_totals(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "stream_campus_totals")
     run_campus_totals(spark, table_stream(spark, root, "campus_awards"),
                       f"{base}/totals", f"{base}/checkpoint")
-    return keyed_store.read_store(spark, f"{base}/totals").select(
-        "campus", "fiscal_year", "award_count", "dollar_amount")
+    return read_campus_totals(spark, f"{base}/totals")
 
 
 # ---------------------------------------------------------------- subaward versions
@@ -113,147 +120,56 @@ SUBAWARD_COLUMNS = ["subaward_report_id", "last_modified", "subaward_amount", "s
                     "action_date"]
 
 
-def run_subaward_upsert(spark: SparkSession, lines: DataFrame, store: str, checkpoint: str,
-                        quarantine: str | None = None, available_now: bool = True):
-    """Type each batch of extract lines and merge it into the store by report id.
+def run_subaward_upsert(spark: SparkSession, lines: DataFrame, base: str, checkpoint: str,
+                        available_now: bool = True) -> list:
+    """Stream typed extract lines into ``base/lines``, those that do not parse into ``base/quarantine``."""
+    typed, bad = sub.type_subawards(lines)
+    return [_store(typed.select(*SUBAWARD_COLUMNS), f"{base}/lines", f"{checkpoint}/lines", available_now),
+            _store(bad, f"{base}/quarantine", f"{checkpoint}/quarantine", available_now)]
 
-    A stored version is replaced only by a line with a later modification
-    time; lines that do not parse are appended to ``quarantine``.
-    """
-    def write(batch: DataFrame, _epoch: int) -> None:
-        typed, bad = sub.type_subawards(batch)
-        if quarantine:
-            bad.write.mode("append").parquet(quarantine)
-        keyed_store.upsert_latest(spark, store, typed.select(*SUBAWARD_COLUMNS),
-                                  keys=["subaward_report_id"], order=["last_modified"])
 
-    return _run(lines.writeStream.foreachBatch(write), checkpoint, available_now)
+def read_current_subawards(spark: SparkSession, base: str) -> DataFrame:
+    """The line of each report that was modified last, however late it arrived."""
+    return sub.current_reports(spark.read.parquet(f"{base}/lines")).select(*SUBAWARD_COLUMNS)
 
 
 def stream_subaward_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The current subaward table kept by a stream over ``subawards``."""
     base = work_dir(spark, "stream_subawards")
-    run_subaward_upsert(spark, table_stream(spark, root, "subawards"),
-                        f"{base}/current", f"{base}/checkpoint", f"{base}/quarantine")
-    return keyed_store.read_store(spark, f"{base}/current").select(*SUBAWARD_COLUMNS)
+    run_subaward_upsert(spark, table_stream(spark, root, "subawards"), base, f"{base}/checkpoint")
+    return read_current_subawards(spark, base)
 
 
 # ---------------------------------------------------------------- grants
 
-_ENVELOPE = ["kind", "page_id", "detail_id", "campus_slug", "url", "href", "fetched_at",
-             "http_status", "html"]
-
-
-def page_envelope(listing: DataFrame, details: DataFrame) -> DataFrame:
-    """Listing and detail fetches as one stream of a common shape, tagged by ``kind``."""
-    listing_rows = listing.select(
-        F.lit("listing").alias("kind"), "page_id", F.lit(None).cast("bigint").alias("detail_id"),
-        "campus_slug", "url", F.lit(None).cast("string").alias("href"), "fetched_at",
-        F.lit(None).cast("int").alias("http_status"), "html")
-    detail_rows = details.select(
-        F.lit("detail").alias("kind"), F.lit(None).cast("bigint").alias("page_id"),
-        "detail_id", F.lit(None).cast("string").alias("campus_slug"),
-        F.lit(None).cast("string").alias("url"), "href", "fetched_at", "http_status", "html")
-    return listing_rows.unionByName(detail_rows).select(*_ENVELOPE)
-
-
 GRANT_STREAM_COLUMNS = ["campus", "href", "title", "funding_amount", "start_year", "end_year",
                         "tldr"]
 
 
-class GrantStores:
-    """Folders of the four keyed stores behind the incremental grant table."""
-
-    def __init__(self, base: str):
-        self.cards = f"{base}/cards"
-        self.details = f"{base}/details"
-        self.linked = f"{base}/grants_linked"
-        self.unlinked = f"{base}/grants_unlinked"
-
-
-def _card_rows(listing: DataFrame) -> DataFrame:
-    cards = pages.extract_cards(listing, keep_fetched_at=True)
-    return cards.select(
-        F.col("campus_slug").alias("campus"), "href",
-        F.when(F.col("href").isNull(), F.col("card_text")).alias("text_key"),
-        "fetched_at", "page_id", (-F.col("card_pos")).alias("neg_pos"),
-        *card_fields(F.col("card_text")))
-
-
-def apply_page_batch(spark: SparkSession, batch: DataFrame, stores: GrantStores) -> None:
-    """Merge one batch of fetches into the card and detail stores, then rebuild the
-    grants whose link appeared in the batch.
+def run_build_grants(spark: SparkSession, listing: DataFrame, details: DataFrame, base: str,
+                     checkpoint: str, available_now: bool = True) -> list:
+    """Stream the cards of listing fetches and the fields of detail fetches into tables under ``base``.
 
-    Cards keep the latest fetch per (campus, link) or, without a link, per
-    text; details keep the latest successful fetch per link. A detail that
-    arrives before its card waits in the detail store and is applied when
-    the card arrives, because every card batch re-joins its links.
+    Each page is parsed once, when it arrives. The two streams need not keep step: a detail that
+    arrives before its card is joined to it once the card is there.
     """
-    batch = batch.persist(StorageLevel.DISK_ONLY)
-    listing = batch.where(F.col("kind") == "listing").select(
-        "page_id", "campus_slug", "url", "html", "fetched_at")
-    cards = _card_rows(listing).persist(StorageLevel.DISK_ONLY)
-    linked_cards = cards.where(F.col("href").isNotNull()).drop("text_key")
-    keyed_store.upsert_latest(spark, stores.cards, linked_cards, keys=["campus", "href"],
-                              order=["fetched_at", "page_id", "neg_pos"], bucket_by=["href"])
-    fetches = batch.where(F.col("kind") == "detail").select(
-        "detail_id", "href", "fetched_at", "http_status", "html")
-    fields = grants.detail_fields(pages.extract_detail_sections(fetches)).persist(
-        StorageLevel.DISK_ONLY)
-    keyed_store.upsert_latest(spark, stores.details, fields, keys=["href"],
-                              order=["fetched_at", "detail_id"])
-
-    touched = linked_cards.select("href").unionByName(fields.select("href"))
-    card_rows = keyed_store.read_keys(spark, stores.cards, touched, "href")
-    if card_rows is not None:
-        detail_rows = keyed_store.read_keys(spark, stores.details, touched, "href")
-        latest = None if detail_rows is None else detail_rows.select(
-            "href", *grants.DETAIL_COLUMNS)
-        built = grants.build_grants(card_rows, latest)
-        keyed_store.upsert_replace(spark, stores.linked, built, keys=["campus", "href"],
-                                   bucket_by=["href"])
-    unlinked = cards.where(F.col("href").isNull())
-    if unlinked.limit(1).count():
-        keyed_store.upsert_latest(spark, stores.unlinked, unlinked,
-                                  keys=["campus", "text_key"],
-                                  order=["fetched_at", "page_id", "neg_pos"])
-    fields.unpersist()
-    cards.unpersist()
-    batch.unpersist()
-
-
-def read_grant_stores(spark: SparkSession, stores: GrantStores) -> DataFrame:
-    """The grant table: linked grants plus link-less cards as card-only grants."""
-    parts = []
-    if keyed_store.exists(spark, stores.linked):
-        parts.append(keyed_store.read_store(spark, stores.linked).select(*grants.GRANT_COLUMNS))
-    if keyed_store.exists(spark, stores.unlinked):
-        cards = keyed_store.read_store(spark, stores.unlinked).drop("text_key")
-        parts.append(grants.build_grants(cards, None).select(*grants.GRANT_COLUMNS))
-    if not parts:
-        raise ValueError("the grant stores are empty: no listing page has been streamed yet")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def run_build_grants(spark: SparkSession, listing: DataFrame, details: DataFrame, base: str,
-                     checkpoint: str, available_now: bool = True):
-    """Stream listing and detail fetches into the incremental grant table under ``base``."""
-    stores = GrantStores(base)
+    cards = pages.extract_cards(listing, keep_fetched_at=True)
+    fields = grants.detail_fields(pages.extract_detail_sections(details))
+    return [_store(cards, f"{base}/cards", f"{checkpoint}/cards", available_now),
+            _store(fields, f"{base}/details", f"{checkpoint}/details", available_now)]
 
-    def write(batch: DataFrame, _epoch: int) -> None:
-        apply_page_batch(spark, batch, stores)
 
-    return _run(page_envelope(listing, details).writeStream.foreachBatch(write), checkpoint,
-                available_now)
+def read_streamed_grants(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
+    """The grant table, or some of its columns, from all fetches streamed into ``base`` so far."""
+    cards = grants.distinct_cards(spark.read.parquet(f"{base}/cards"), columns)
+    wanted = [c for c in grants.DETAIL_COLUMNS if columns is None or c in columns]
+    details = grants.latest_per_link(spark.read.parquet(f"{base}/details"), wanted)
+    return grants.build_grants(cards, details, columns)
 
 
 def stream_build_grants(spark: SparkSession, root: str) -> DataFrame:
-    """The grant table kept by one stream over ``listing_pages`` and ``detail_pages``."""
+    """The grant table kept by streams over ``listing_pages`` and ``detail_pages``."""
     base = work_dir(spark, "stream_grants")
     run_build_grants(spark, table_stream(spark, root, "listing_pages"),
-                     table_stream(spark, root, "detail_pages"), f"{base}/stores",
-                     f"{base}/checkpoint")
-    return read_grant_stores(spark, GrantStores(f"{base}/stores")).select(*GRANT_STREAM_COLUMNS)
+                     table_stream(spark, root, "detail_pages"), base, f"{base}/checkpoint")
+    return read_streamed_grants(spark, base, GRANT_STREAM_COLUMNS)

@@ -47,8 +47,7 @@ def test_campus_totals_stream_with_restart(spark, data_dir):
         jobs.run_campus_totals(spark, jobs.table_stream(spark, src, files_per_batch=1,
                                                         schema=records.schema),
                                f"{base}/totals", f"{base}/cp")
-    got = jobs.keyed_store.read_store(spark, f"{base}/totals").select(
-        "campus", "fiscal_year", "award_count", "dollar_amount")
+    got = jobs.read_campus_totals(spark, f"{base}/totals")
     want = awards.campus_totals(spark, root).drop("rank_in_year")
     assert spark_rows(got) == spark_rows(want)
 
@@ -63,8 +62,8 @@ def test_subaward_upsert_stream_with_restart(spark, data_dir):
         _feed(staged, upto)
         jobs.run_subaward_upsert(spark, jobs.table_stream(spark, src, files_per_batch=1,
                                                           schema=lines.schema),
-                                 f"{base}/current", f"{base}/cp")
-    got = jobs.keyed_store.read_store(spark, f"{base}/current").select(*jobs.SUBAWARD_COLUMNS)
+                                 base, f"{base}/cp")
+    got = jobs.read_current_subawards(spark, base)
     want = subawards.latest_subaward_reports(spark, root).drop("versions")
     assert spark_rows(got) == spark_rows(want)
 
@@ -86,9 +85,8 @@ def test_grant_stream_with_details_before_cards(spark, data_dir):
             spark,
             jobs.table_stream(spark, lsrc, files_per_batch=1, schema=listing.schema),
             jobs.table_stream(spark, dsrc, files_per_batch=2, schema=details.schema),
-            f"{base}/stores", f"{base}/cp")
-    got = jobs.read_grant_stores(spark, jobs.GrantStores(f"{base}/stores")).select(
-        *jobs.GRANT_STREAM_COLUMNS)
+            base, f"{base}/cp")
+    got = jobs.read_streamed_grants(spark, base, jobs.GRANT_STREAM_COLUMNS)
     want = grants.grant_table(spark, root).select(*jobs.GRANT_STREAM_COLUMNS)
     assert spark_rows(got) == spark_rows(want)
 
@@ -102,8 +100,7 @@ def test_table_stream_reads_single_file_and_directory_tables(spark, data_dir):
     base = tempfile.mkdtemp(prefix="fs-dir-run-")
     jobs.run_campus_totals(spark, jobs.table_stream(spark, folder, "campus_awards", 1),
                            f"{base}/totals", f"{base}/cp")
-    got = jobs.keyed_store.read_store(spark, f"{base}/totals").select(
-        "campus", "fiscal_year", "award_count", "dollar_amount")
+    got = jobs.read_campus_totals(spark, f"{base}/totals")
     want = awards.campus_totals(spark, root).drop("rank_in_year")
     assert spark_rows(got) == spark_rows(want)
     assert spark_rows(jobs.stream_campus_totals(spark, root)) == spark_rows(want)
