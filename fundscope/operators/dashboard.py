@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundscope.operators.awards import leading_year
-from fundscope.operators.grants import stack_tables
 from fundscope.operators.ordering import number_rows
 
 CAMPUS_SHEET = "campus_totals"
@@ -91,16 +90,13 @@ def read_crosstabs(rows: DataFrame) -> DataFrame:
 def stack_dashboard_exports(crosstabs: DataFrame) -> DataFrame:
     """All export sheets appended by column name; campus sheets lack sponsor fields.
 
-    Each kind is projected to the columns its sheets have (sheets of an
-    unrecognised kind as campus sheets), then the kinds are stacked by name
-    with gaps filled with null, every row kept.
+    The sheets already share one table, so the gaps are filled in one pass over it: a sheet that
+    isn't a sponsor sheet has no sponsor name. Every row is kept.
     """
-    sponsors = crosstabs.where(F.col("kind") == SPONSOR_SHEET).select(
-        "row_id", "kind", "snapshot", "fiscal_year", "campus", "sponsor_name", "award_count",
-        "dollar_amount")
-    campuses = crosstabs.where(~F.col("kind").eqNullSafe(SPONSOR_SHEET)).select(
-        "row_id", "kind", "snapshot", "fiscal_year", "campus", "award_count", "dollar_amount")
-    return stack_tables([sponsors, campuses])
+    return crosstabs.select(
+        "row_id", "kind", "snapshot", "fiscal_year", "campus",
+        F.when(F.col("kind") == SPONSOR_SHEET, F.col("sponsor_name")).alias("sponsor_name"),
+        "award_count", "dollar_amount")
 
 
 def latest_exports(crosstabs: DataFrame, kind: str) -> DataFrame:

@@ -42,6 +42,15 @@ GRANT_TYPES = {
 PREFERRED_FROM_DETAIL = ["funding_amount", "start_year", "end_year"]
 
 
+def own_key(key: Column, *columns: str) -> Column:
+    """``key`` as text or, where it is null, a text made from ``columns`` that no key equals.
+
+    Rows without a key so keep out of a left join's matches, spread over its tasks like the
+    others; null keys would all meet in one task.
+    """
+    return F.coalesce(key.cast("string"), F.concat(F.lit("\u0000"), F.xxhash64(*columns).cast("string")))
+
+
 # ---------------------------------------------------------------- listing side
 
 def _wanted(names: list[str], columns: list[str] | None) -> list[str]:
@@ -117,17 +126,12 @@ def build_grants(cards: DataFrame, details: DataFrame | None = None,
     end year replaces the card's; month, day, publications and the summary
     and category lists come from details only.
 
-    One left join on the link. Cards without a link take a key made from
-    their own position that no detail link can equal, so they keep their
-    row, spread over the shuffle like any other key (all-null keys would
-    land in one task), and the cards are computed only once. ``columns`` limits the result, and
+    One left join on the link, so the cards are computed only once. ``columns`` limits the result, and
     what the inputs must hold, to some of the grant columns.
     """
     if details is None:
         return _card_only(cards, columns)
-    salt = F.concat(F.lit("\u0000card:"), F.col("campus"), F.lit("\u0000"),
-                    F.xxhash64(*_wanted(CARD_COLUMNS, cards.columns)).cast("string"))
-    keyed = cards.withColumn("_link", F.coalesce(F.col("href"), salt))
+    keyed = cards.withColumn("_link", own_key(F.col("href"), "campus", *_wanted(CARD_COLUMNS, cards.columns)))
     d = details.select(F.col("href").alias("_link"),
                        *[F.col(c).alias("d_" + c) for c in _wanted(DETAIL_COLUMNS, columns)])
     joined = keyed.join(d, "_link", "left")
@@ -206,21 +210,19 @@ def enrich_grants(grants: DataFrame, details: DataFrame | None = None) -> DataFr
     """Exported grants with fresh detail fields matched by link.
 
     A left join on ``href``: the row count never changes, and rows without a
-    link bypass the join. A non-null detail amount, start year, end year or
+    link match nothing. A non-null detail amount, start year, end year or
     tldr replaces the export's; ``matched`` tells whether a detail was found.
     Without details the grants come back as they are, ``matched`` false.
     """
     prefer = ["funding_amount", "start_year", "end_year", "tldr"]
     if details is None:
         return grants.withColumn("matched", F.lit(False))
-    d = details.select("href", F.lit(True).alias("_hit"),
+    d = details.select(F.col("href").alias("_link"), F.lit(True).alias("_hit"),
                        *[F.col(c).alias("d_" + c) for c in prefer])
-    linked = grants.where(F.col("href").isNotNull()).join(d, "href", "left")
+    linked = grants.withColumn("_link", own_key(F.col("href"), *grants.columns)).join(d, "_link", "left")
     cols = [F.coalesce(F.col("d_" + c), F.col(c)).alias(c) if c in prefer else F.col(c)
             for c in grants.columns]
-    enriched = linked.select(*cols, F.coalesce(F.col("_hit"), F.lit(False)).alias("matched"))
-    plain = grants.where(F.col("href").isNull()).withColumn("matched", F.lit(False))
-    return enriched.unionByName(plain)
+    return linked.select(*cols, F.coalesce(F.col("_hit"), F.lit(False)).alias("matched"))
 
 
 def filter_grants(grants: DataFrame, campuses: list[str] | DataFrame | None = None,

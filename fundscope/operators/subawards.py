@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundscope.operators.grants import own_key
+
 _DAY_MICROS = 86_400 * 1_000_000
 AMOUNT_TYPE = "decimal(18,2)"
 SUM_TYPE = "decimal(28,2)"
@@ -228,3 +230,27 @@ def late_subaward_reports(typed: DataFrame, days: int = 365) -> DataFrame:
     return (typed.where(gap > days * _DAY_MICROS)
             .select("subaward_report_id", "action_date", "last_modified",
                     F.floor(gap / _DAY_MICROS).cast("int").alias("days_late")))
+
+
+def match_by_amount(grants: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every grant with the number of subaward lines of its campus that have its amount.
+
+    ``grants`` holds one current record per grant, ``lines`` current subaward lines with the same
+    names of campuses. A line has the whole-dollar amount of its subaward and that of its prime award.
+    Lines are reduced to one row per campus and amount before the join, so a common
+    round amount multiplies nothing. ``status`` is 'matched', 'unmatched' or 'no_amount'.
+    """
+    whole = lambda name: F.round(name).cast("bigint")
+    amounts = F.array_compact(F.array_distinct(F.array(whole("subaward_amount"), whole("prime_award_amount"))))
+    found = (lines.where(F.col("campus").isNotNull())
+             .select("campus", federal_fiscal_year("action_date").alias("year"), "subaward_amount", F.explode(amounts).alias("amount"))
+             .groupBy(F.col("campus").alias("_campus"), F.col("amount").cast("string").alias("_amount"))
+             .agg(F.count(F.lit(1)).alias("lines"), F.sum("subaward_amount").cast(SUM_TYPE).alias("subaward_dollars"),
+                  F.min("year").alias("first_year"), F.max("year").alias("last_year")))
+    keyed = grants.withColumn("_key", own_key(F.col("funding_amount"), "campus", "href", "title"))
+    status = (F.when(F.col("funding_amount").isNull(), "no_amount").when(F.col("lines").isNull(), "unmatched")
+              .otherwise("matched"))
+    return (keyed.join(found, (F.col("campus") == F.col("_campus")) & (F.col("_key") == F.col("_amount")), "left")
+            .select("campus", "href", "title", "funder", "funding_amount", status.alias("status"),
+                    F.coalesce("lines", F.lit(0)).cast("bigint").alias("subaward_lines"), "subaward_dollars",
+                    "first_year", "last_year"))

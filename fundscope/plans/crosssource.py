@@ -8,10 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundscope.operators import awards, subawards as sub
+from fundscope.operators import awards, exports, subawards as sub
+from fundscope.operators.prime_awards import campus_slug_by_uei
 from fundscope.plans.awards import CAMPUS_YEAR_TOTALS_SQL, TOTAL_COLUMNS, award_records
+from fundscope.plans.exports import CURRENT_EXPORT_RECORDS_SQL
 from fundscope.plans.grants import export_grants
-from fundscope.plans.subawards import SUBAWARDS_BY_CAMPUS_YEAR_SQL, crosswalk, current_lines
+from fundscope.plans.subawards import (FEDERAL_FY_SQL, SUBAWARDS_BY_CAMPUS_YEAR_SQL,
+                                       TYPED_SUBAWARDS_SQL, crosswalk, current_lines)
 from fundscope.sources.tables import read_table
 
 
@@ -37,47 +40,11 @@ def cross_source_campus_funding(spark: SparkSession, root: str) -> DataFrame:
 
 
 def match_grants_to_subawards(spark: SparkSession, root: str, agency: str = "097") -> DataFrame:
-    """Scraped defence grants matched to current federal subaward lines of the same campus.
-
-    A grant matches a line of the given awarding agency when both belong to
-    the same campus (the grant through its file's campus slug, the line
-    through its recipient identifier and the registry's recipient label),
-    the grant's whole-dollar amount equals the line's subaward amount or its
-    prime award amount rounded to whole dollars, and the line's federal
-    fiscal year falls within the grant's start and end years (the start year
-    alone when the end is unknown). It is one equi-join on (campus, amount),
-    so candidates never multiply beyond equal amounts.
-    """
-    registry = read_table(spark, root, "campus_registry").select(
-        "campus_slug", F.upper(F.trim("recipient_label")).alias("_label"))
-    lines = sub.attribute_to_campus(
-        current_lines(spark, root).where(F.col("agency_code") == agency),
-        crosswalk(spark, root))
-    lines = lines.join(registry, F.col("campus") == F.col("_label"))
-    amounts = F.explode(F.array(
-        F.struct(F.lit("subaward_amount").alias("matched_on"),
-                 F.round("subaward_amount").cast("bigint").alias("amount")),
-        F.struct(F.lit("prime_award_amount").alias("matched_on"),
-                 F.round("prime_award_amount").cast("bigint").alias("amount"))))
-    sides = (lines.select("campus_slug", "subaward_report_id", "prime_award_unique_key",
-                          sub.federal_fiscal_year("action_date").alias("fiscal_year"),
-                          amounts.alias("a"))
-             .select("campus_slug", "subaward_report_id", "prime_award_unique_key",
-                     "fiscal_year", "a.matched_on", "a.amount")
-             .where(F.col("amount").isNotNull()))
-    grants = (export_grants(spark, root)
-              .where(F.col("funding_amount").isNotNull())
-              .select(F.col("campus").alias("campus_slug"), "source_file", "record_key",
-                      "href", "title", "funder", F.col("funding_amount").alias("amount"),
-                      "start_year", "end_year"))
-    joined = grants.join(sides, ["campus_slug", "amount"])
-    in_period = F.col("fiscal_year").between(
-        F.col("start_year"), F.coalesce(F.col("end_year"), F.col("start_year")))
-    return (joined.where(in_period)
-            .select(F.col("campus_slug").alias("campus"), "source_file", "record_key", "href",
-                    "title", "funder", F.col("amount").alias("funding_amount"),
-                    "subaward_report_id", "prime_award_unique_key", "fiscal_year",
-                    "matched_on"))
+    """Every current scraped grant with the defence subawards to its campus of the same amount."""
+    campuses = campus_slug_by_uei(crosswalk(spark, root), read_table(spark, root, "campus_registry"))
+    lines = (current_lines(spark, root).where(F.col("agency_code") == agency)
+             .join(campuses, F.col("subawardee_uei") == F.col("uei")))
+    return sub.match_by_amount(exports.merge_grant_exports(export_grants(spark, root)), lines)
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -92,3 +59,20 @@ SELECT r.campus_slug, a.award_dollars, s.subaward_dollars
 FROM campus_registry r
 LEFT JOIN a ON lower(trim(r.dashboard_label)) = a.k
 LEFT JOIN s ON lower(trim(r.recipient_label)) = s.k"""
+
+GRANTS_AND_SUBAWARDS_BY_AMOUNT_SQL = f"""
+WITH {TYPED_SUBAWARDS_SQL},
+slugs AS (SELECT uei, min(campus_slug) AS campus
+          FROM recipient_ueis JOIN campus_registry ON upper(trim(campus_label)) = upper(trim(recipient_label))
+          GROUP BY uei HAVING count(DISTINCT campus_slug) = 1),
+amounts AS (SELECT campus, subaward_amount, CAST({FEDERAL_FY_SQL} AS INTEGER) AS year,
+                   unnest(list_distinct([CAST(round(subaward_amount) AS BIGINT),
+                                         CAST(round(prime_award_amount) AS BIGINT)])) AS amount
+            FROM current JOIN slugs ON subawardee_uei = uei WHERE agency_code = '097'),
+found AS (SELECT campus, amount, count(*) AS n, CAST(sum(subaward_amount) AS DECIMAL(28,2)) AS dollars,
+                 min(year) AS first_year, max(year) AS last_year
+          FROM amounts GROUP BY campus, amount)
+SELECT g.campus, href, title, funder, funding_amount,
+       CASE WHEN funding_amount IS NULL THEN 'no_amount' WHEN n IS NULL THEN 'unmatched' ELSE 'matched' END AS status,
+       coalesce(n, 0) AS subaward_lines, dollars AS subaward_dollars, first_year, last_year
+FROM ({CURRENT_EXPORT_RECORDS_SQL}) g LEFT JOIN found ON g.campus = found.campus AND funding_amount = amount"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundscope.functions.text import digits_long
-from fundscope.operators import downloads, exports, grant_files, grants, pages, profiling
+from fundscope.operators import downloads, exports, grant_files, grants, pages, profiling, topics
 from fundscope.operators.ordering import number_rows
 from fundscope.plans.grants import EXPORT_AMOUNTS_SQL, export_grants, grant_table
 from fundscope.session import work_dir
@@ -145,6 +145,27 @@ def import_grant_files(spark: SparkSession, root: str) -> DataFrame:
     return grant_store.read_by_campus(spark, f"{path}/grants", schema=imported.schema)
 
 
+def grant_topics(spark: SparkSession, root: str, k: int = topics.TOPICS) -> DataFrame:
+    """A research topic for each grant of the scraper files, by its abstract's wording.
+
+    The files are read once; different abstracts and their words are stored, since clustering
+    reads them several times.
+    """
+    imported = import_grant_files(spark, root).select(
+        "file_id", "record_key", "campus", "title", "abstract", topics.wording_key(F.col("abstract")).alias("key"))
+    path = work_dir(spark, "grant_topics")
+    (imported.where(F.col("key").isNotNull()).groupBy("key").agg(F.min("abstract").alias("abstract"))
+     .select("key", topics.distinct_words(F.col("abstract")).alias("words")).write.parquet(f"{path}/abstracts"))
+    abstracts = spark.read.parquet(f"{path}/abstracts")
+    if abstracts.isEmpty():
+        clustered = abstracts.withColumn("topic", F.lit(0))
+    else:
+        topics.cluster_abstracts(abstracts, k).write.parquet(f"{path}/topics")
+        clustered = spark.read.parquet(f"{path}/topics")
+    return topics.with_topics(imported.drop("abstract"), clustered).select(
+        "file_id", "record_key", "campus", "title", "topic", "topic_words")
+
+
 def collect_dashboard_downloads(spark: SparkSession, root: str) -> DataFrame:
     """The sponsor table of all downloaded workbooks.
 

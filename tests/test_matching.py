@@ -41,8 +41,8 @@ def test_matches_equal_brute_force(spark):
     root = tempfile.mkdtemp(prefix="fs-match-")
     exports = [
         _export("north", "1", "1,000", "2020", "2022"),      # matches r1 by subaward amount
-        _export("north", "2", "5,000", "2019", None),        # matches r2 by prime amount, start year only
-        _export("north", "3", "7,000", "2010", "2011"),      # amount matches r3 but out of period
+        _export("north", "2", "5,000", "2019", None),        # matches r2 by prime amount
+        _export("north", "3", "7,000", "2010", "2011"),      # matches r3, years before it
         _export("south", "4", "1,000", "2020", "2022"),      # same amount, other campus: r1 no
         _export("north", "5", "Summarize", "2020", "2022"),  # no amount
         _export("north", "6", "2021", "‐", "2023"),          # amount slot holds the year
@@ -75,20 +75,15 @@ def test_matches_equal_brute_force(spark):
     expected = Counter()
     for g in exports:
         campus = g[0].split("/")[-1].replace("_grants_scraped.json", "")
-        if g[8] in {"-", "‐"} or not any(ch.isdigit() for ch in g[7]):
-            continue
-        amount = int("".join(ch for ch in g[7] if ch.isdigit()))
-        start, end = int(g[8]), int(g[9]) if g[9] else int(g[8])
-        for r in current.values():
-            if r[2] != "097" or campus_of.get(r[7]) != campus:
-                continue
-            fy = int(r[9][:4]) + (1 if int(r[9][5:7]) >= 10 else 0)
-            if not start <= fy <= end:
-                continue
-            for matched_on, value in (("subaward_amount", r[8]), ("prime_award_amount", r[6])):
-                if int(Decimal(value).quantize(Decimal(1), rounding="ROUND_HALF_UP")) == amount:
-                    expected[(campus, g[0], g[1], None, g[2], g[3], amount, r[0], r[1], fy,
-                              matched_on)] += 1
-    got = spark_rows(crosssource.match_grants_to_subawards(spark, root))
-    assert got == expected
-    assert sum(expected.values()) == 2
+        has_amount = g[8] not in {"-", "‐"} and any(ch.isdigit() for ch in g[7])
+        amount = int("".join(ch for ch in g[7] if ch.isdigit())) if has_amount else None
+        same = [r for r in current.values()
+                if r[2] == "097" and campus_of.get(r[7]) == campus
+                and amount in {int(Decimal(r[i]).quantize(Decimal(1), rounding="ROUND_HALF_UP")) for i in (6, 8)}]
+        years = [int(r[9][:4]) + (1 if int(r[9][5:7]) >= 10 else 0) for r in same]
+        status = "no_amount" if amount is None else "matched" if same else "unmatched"
+        expected[(campus, None, g[2], g[3], amount, status, len(same),
+                  float(sum(Decimal(r[8]) for r in same)) if same else None,
+                  min(years, default=None), max(years, default=None))] += 1
+    assert spark_rows(crosssource.match_grants_to_subawards(spark, root)) == expected
+    assert Counter(key[5] for key in expected.elements()) == {"matched": 3, "unmatched": 1, "no_amount": 2}

@@ -59,6 +59,8 @@ CASES = {
                                    dashboard.EXPORT_VS_RECORD_TOTALS_SQL),
     "cross_source_campus_funding": (crosssource.cross_source_campus_funding,
                                     crosssource.CAMPUS_FUNDING_BY_SOURCE_SQL),
+    "match_grants_to_subawards": (crosssource.match_grants_to_subawards,
+                                  crosssource.GRANTS_AND_SUBAWARDS_BY_AMOUNT_SQL),
     "match_grants_to_prime_awards": (prime_awards.match_grants_to_prime_awards,
                                      prime_awards.GRANTS_AND_AWARDS_BY_TITLE_SQL),
     "defence_money_by_campus": (prime_awards.defence_money_by_campus, prime_awards.DEFENCE_MONEY_SQL),

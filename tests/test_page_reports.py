@@ -47,6 +47,39 @@ def test_one_grant_per_distinct_card(cards, grant_rows):
     assert not grant_rows[grant_rows.href.notna()].duplicated(["campus", "href"]).any()
 
 
+def test_grant_values_come_from_latest_card_and_detail(spark, root):
+    """Each grant worked out in plain Python from single cards and single detail fetches."""
+    fetched = {r.page_id: r.fetched_at for r in read_table(spark, root, "listing_pages").select("page_id", "fetched_at").collect()}
+    tried = {r.detail_id: r.fetched_at for r in read_table(spark, root, "detail_pages").select("detail_id", "fetched_at").collect()}
+    cards, details = {}, {}
+    for card in jobs.parse_cards(spark, root).where("href IS NOT NULL").collect():
+        order = (fetched[card.page_id], card.page_id, -card.card_pos)
+        cards[card.campus_slug, card.href] = max(cards.get((card.campus_slug, card.href), (order, card)), (order, card), key=lambda c: c[0])
+    parts = [jobs.parse_funding_details, jobs.parse_summaries, jobs.parse_categories]
+    fields = {}
+    for part in parts:
+        for row in part(spark, root).collect():
+            fields.setdefault(row.detail_id, {}).update(row.asDict())
+    for number, row in fields.items():
+        order = (tried[number], number)
+        details[row["href"]] = max(details.get(row["href"], (order, row)), (order, row), key=lambda d: d[0])
+
+    expected, replaced = {}, 0
+    for (campus, href), (_, card) in cards.items():
+        grant = {name: card[name] for name in ("title", "funder", "investigator", "abstract", "funding_amount", "start_year", "end_year")}
+        detail = details.get(href, (None, {}))[1]
+        for name, value in detail.items():
+            if name in ("funding_amount", "start_year", "end_year"):
+                replaced += value is not None and value != grant[name]
+                value = grant[name] if value is None else value
+            grant[name] = value
+        expected[campus, href] = {k: v for k, v in grant.items() if v is not None and k not in ("detail_id", "href")}
+    assert replaced, "no detail differs from its card, so the preference isn't tested"
+    built = jobs.grant_table(spark, root).where("href IS NOT NULL").collect()
+    assert {(g.campus, g.href): {k: v for k, v in g.asDict().items() if v is not None and k not in ("campus", "href")}
+            for g in built} == expected
+
+
 def test_page_fetch_quality(spark, root, cards, fetches):
     pages = read_table(spark, root, "listing_pages").select("page_id", "campus_slug").toPandas()
     expected = []
