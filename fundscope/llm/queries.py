@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundscope.llm import (bpe, context_mixing, mixing, pii, quality_rules, ranked_quality, repeated_passages,
-                           simhash)
+from fundscope.llm import (bpe, context_mixing, filter_audit, mixing, pii, quality_rules, ranked_quality, ranked_search,
+                           repeated_passages, simhash, url_filters)
 from fundscope.sources.tables import read_table
 
 
@@ -85,3 +85,40 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """Log probabilities of every document, by word counts and by context mixing; one seventh of the documents is held out."""
     return context_mixing.score_texts(read_table(spark, root, "documents"), held_out=_part(7) == 2, spare=_part(49) == 3).select(
         F.col("id").alias("doc_id"), (_part(7, "id") == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    documents, items = (read_table(spark, root, name) for name in ("documents", "benchmark"))
+    return ranked_search.best_documents(documents, items, k=50).select(
+        F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five text filters removes from every source, in all orders of the filters."""
+    documents, labels = (read_table(spark, root, name) for name in ("documents", "labels"))
+    return filter_audit.audit_filters(filter_audit.count_failures(documents, labels), "ABCDE")
+
+
+#: Host, start of the path, and verdict.
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+             ("com", "/fr/", "allow"), ("com", "/de/", "block")]
+
+#: The same verdicts in DuckDB, where ``rules`` holds ``URL_RULES`` as host, path and verdict.
+URL_VERDICTS_SQL = r"""
+WITH parts AS (
+  SELECT page_id, coalesce(translate(regexp_extract(url, '^(?s:.*?)://([^/?#]*)', 1),
+                                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS host,
+         coalesce(regexp_extract(url, '^(?s:.*?)://[^/?#]*([^?#]*)', 1), '') AS path
+  FROM pages)
+SELECT p.page_id, p.host, p.path, r.host || r.path AS rule, coalesce(r.verdict, 'allow') AS verdict
+FROM parts p LEFT JOIN rules r
+  ON (p.host = r.host OR ends_with(p.host, '.' || r.host)) AND starts_with(p.path, r.path)
+QUALIFY row_number() OVER (PARTITION BY p.page_id ORDER BY length(r.host || r.path) DESC NULLS LAST) = 1
+"""
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's URL is allowed, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filters.judge_urls(read_table(spark, root, "pages"), rules).withColumnRenamed("id", "page_id")
