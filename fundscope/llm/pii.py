@@ -72,7 +72,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
     (Luhn's, parts of an IP address above 255, number of digits) is passed over whole.
     """
     spans: list[tuple[int, int, int]] = []
-    resume = dict.fromkeys(KINDS, 0)
+    resume = dict.fromkeys((*KINDS, "secret"), 0)
 
     def add(kind: str, start: int, end: int) -> None:
         spans.append((start, KINDS.index(kind), end))
@@ -82,7 +82,8 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
         if anchor == "digit":
             if at >= resume["ip"]:
                 if found := IP.match(text, at):
-                    if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found[0].split(".")):
+                    parts = [part.lstrip("0") for part in found[0].split(".")]
+                    if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
                         add("ip", at, found.end())
                 resume["ip"] = (found or DIGITS.match(text, at)).end()
             if at >= resume["card"]:
@@ -106,9 +107,12 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
         elif at == 0 or not text[at - 1].isalnum():
             cue = text[at:after].lower()
             if anchor == "secret":
-                found = SECRET.match(text, after)
-                if found and not any(map(str.isdigit, found[1])):
-                    found = None
+                # A cue within what an earlier one has read finds the rest of that, and nothing else.
+                found = SECRET.match(text, after) if after >= resume["secret"] else None
+                if found:
+                    resume["secret"] = found.end(1)
+                    if not any(map(str.isdigit, found[1])):
+                        found = None
             else:
                 found = NUMBER.match(text, after)
             start = re.compile(r"[\s.:=#]*").match(text, after).end()
@@ -152,5 +156,5 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def redact_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """All rows and columns, with the personal data in ``text_col`` replaced by its kind."""
+    """All rows and columns, with the personal data in ``text_col`` replaced by its kind. Null and empty texts stay as they are."""
     return replace_text(docs, text_col, redact)

@@ -66,3 +66,18 @@ def test_tables(odd_docs, no_docs, spark):
     got = pii.redact_personal_data(docs)
     assert got.schema == docs.schema
     assert sorted(map(tuple, got.collect()), key=str) == [(1, "mail <email> and <ip>", 9), (2, None, 9), (None, "", 9)]
+
+
+def test_long_runs_take_linear_time():
+    """Made-up texts of one pattern over and over; reading the rest again at each cue would take hours."""
+    assert pii.find_spans("0" * 5000 + ".1.1.1")[0] == ("ip", 0, 5006)
+    assert pii.find_spans("9" * 5000 + ".1.1.1") == []
+    for part in ("token=", "secret:", "1.", "12 ", "a@", "+1 ", "http://a:", "account no ", "0", "x@y."):
+        pii.find_spans(part * (1_000_000 // len(part)))
+    assert [k for k, *_ in pii.find_spans("token=" * 1000 + "abcdefg1")] == ["account"]
+
+
+def test_texts_are_redacted_and_rows_kept(spark, odd_docs):
+    docs = spark.createDataFrame([(1, None, "a"), (2, "", "b"), (3, "Mail me: x@y.org or 10.0.0.1!", "c")], "doc_id long, text string, spans string")
+    assert [tuple(r) for r in pii.redact_personal_data(docs).orderBy("doc_id").collect()] == [
+        (1, None, "a"), (2, "", "b"), (3, "Mail me: <email> or <ip>!", "c")]
