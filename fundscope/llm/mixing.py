@@ -68,7 +68,7 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str, source_col: str, weight:
 def plan_mix(keyed: DataFrame, weights: Sequence[float] = WEIGHTS, most_epochs: int = MOST_EPOCHS) -> DataFrame:
     """One row per source: ``source_size``, ``target``, whole ``epochs``, ``last_key`` and ``closing_key``."""
     rows = cut_lineage(keyed.select("source", "size", "key"))
-    slices = rows.withColumn("slice", F.floor((1 - F.exp(-F.col("key"))) * SLICES))
+    slices = rows.withColumn("slice", F.least(F.floor((1 - F.exp(-F.col("key"))) * SLICES), F.lit(SLICES - 1)))
     sums = slices.groupBy("source", "slice").agg(F.sum("size").alias("sum"))
     ahead = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = cut_lineage(sums.withColumn("start", F.coalesce(F.sum("sum").over(ahead), F.lit(0))))
@@ -124,7 +124,10 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
              weight: Column | None = None, weights: Sequence[float] = WEIGHTS,
              most_epochs: int = MOST_EPOCHS, seed: int = 0) -> DataFrame:
-    """The rows of the mix itself: each document as often as ``mix_sources`` says, with its own columns."""
+    """The rows of the mix itself: each document as often as ``mix_sources`` says, with its own columns.
+
+    Null and empty texts have no words to give. They come as often as the whole source does, and more often if their key is chosen.
+    """
     mixed = _planned(docs, id_col, text_col, source_col, weight, weights, most_epochs, seed)
     return (mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .select("row.*"))

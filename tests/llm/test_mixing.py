@@ -62,3 +62,17 @@ def test_no_rows(no_docs, spark):
     assert mixing.mix_sources(no_docs).count() == mixing.take_mix(no_docs).count() == 0
     empty = spark.createDataFrame([(1, None, None), (2, "", "a")], "doc_id long, text string, source string")
     assert [r.copies for r in mixing.mix_sources(empty).collect()] == [0, 0]
+
+
+def test_small_sources_give_what_fits(spark):
+    """Small sources of a plain document and one that is nearly all symbols, whose key may be very large."""
+    rows = [(i, " ".join(["word"] * 3000), "a") for i in range(3)]
+    for i in range(400):
+        rows += [(2 * i + 10, " ".join(["word"] * 10), f"b{i}"), (2 * i + 11, " ".join(["#" * 400] * 15), f"b{i}")]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).where("source <> 'a'")
+    taken = defaultdict(int)
+    for r in mixed.collect():
+        taken[r.source] += r.size * r.copies
+        target = r.target
+        assert r.copies <= 3
+    assert len(taken) == 400 and min(taken.values()) > 0
