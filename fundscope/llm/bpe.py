@@ -168,7 +168,10 @@ def token_bytes(tokenizer) -> list[bytes]:
 
 
 def decode(docs: DataFrame, vocabulary_path: str, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
-    """``docs`` with the text of the tokens in ``ids_col``, special tokens included, in ``text_col``."""
+    """``docs`` with the text of the tokens in ``ids_col``, special tokens included, in ``text_col``.
+
+    Null and empty tokens give an empty text. Tokens that end within a character give U+FFFD there.
+    """
     vocabulary = docs.sparkSession.sparkContext.broadcast(_vocabulary(vocabulary_path))
 
     def decoder():

@@ -179,11 +179,12 @@ def fit_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_c
     """Rules learned from ``labels`` (1 good, 0 bad; others are left out).
 
     They come from about ``sample`` documents of each label, chosen by the hash of their ids; only
-    those documents' measures reach Spark's driver. Without labels there are no rules, and all is kept.
+    those documents' measures reach Spark's driver. Without labels there are no rules, and all is kept. Null texts count as
+    empty; other columns, whatever their names, are ignored.
     """
     chosen, _ = labelled_sample(labels, id_col, label_col, sample)
-    picked = (docs.join(F.broadcast(chosen), F.col(id_col) == F.col("of"))
-              .select(F.struct("of", "label").alias("key"), F.col(text_col).alias("text")))
+    picked = (docs.select(F.col(id_col).alias("of"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "of")
+              .select(F.struct("of", "label").alias("key"), "text"))
     found = word_statistics(picked, "key", "text").select("id.of", "id.label", *(c.alias(n) for n, c in measures().items())).collect()
     found.sort(key=lambda r: (crc32(str(r["of"]).encode()), str(r["of"])))
     return learn_rules([r.asDict() for r in found], [r["label"] == 0 for r in found])

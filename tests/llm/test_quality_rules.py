@@ -56,3 +56,11 @@ def test_rules_run_as_one_expression(spark, odd_docs):
     counted = quality_rules.word_statistics(odd_docs)
     for r in counted.select("n_words", "n_upper", "word_chars", quality_rules.keeps(rules).alias("kept")).collect():
         assert r.kept == (r.n_words >= 5 and not (r.n_words >= 50 and r.n_upper / r.word_chars >= 0.5))
+
+
+def test_columns_with_clashing_names_are_ignored(spark):
+    docs = spark.createDataFrame([(i, "good words " * 30 if i % 2 else "BAD!! " * 30, 1, 0, "x", 5, "y") for i in range(200)],
+                                 "doc_id long, text string, of int, label int, id string, quality int, features string")
+    labels = spark.createDataFrame([(i, i % 2, 7) for i in range(200)], "doc_id long, quality int, of int")
+    plain = docs.select("doc_id", "text")
+    assert str(quality_rules.fit_rules(docs, labels)) == str(quality_rules.fit_rules(plain, labels))
