@@ -34,6 +34,10 @@ def read_sheets(downloads: DataFrame) -> DataFrame:
     return downloads.select("download_id", "content").mapInArrow(_sheets_of_batches, SHEET_SCHEMA)
 
 
+#: Numeric cells may hold an exponent. A cast alone would also take text such as '5d' or 'NaN'.
+NUMBER = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+
+
 def _latest(sheets: DataFrame, downloads: DataFrame, keys: list[str]) -> DataFrame:
     """Rows below the header of the latest readable download of each ``keys``."""
     readable = downloads.join(sheets.where("sheet_row = 0").select("download_id"), "download_id")
@@ -45,7 +49,8 @@ def _latest(sheets: DataFrame, downloads: DataFrame, keys: list[str]) -> DataFra
 def _cell(position: int, name: str, number: bool = False) -> F.Column:
     text = F.get("cells", F.lit(position))
     if number:
-        text = F.regexp_replace(text, r"[$,\s]", "").try_cast("double").try_cast("bigint")
+        plain = F.regexp_replace(text, r"[$,\s]", "")
+        text = F.when(plain.rlike(NUMBER), plain.try_cast("double").try_cast("bigint"))
     return text.alias(name)
 
 

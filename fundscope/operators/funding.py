@@ -97,14 +97,16 @@ def top_grants(grants: DataFrame, k: int | None = 10) -> DataFrame:
     Order: amount descending with unknown last, then href, then title. With
     ``k`` set, Spark plans a window group limit that keeps at most ``k`` rows
     per campus in each task before the shuffle, so a campus holding a third
-    of all grants still sends only ``k`` rows per task.
+    of all grants still sends only ``k`` rows per task. Without ``k`` all grants are numbered over range
+    partitions, so no campus is sorted in one task.
     """
-    w = Window.partitionBy("campus").orderBy(
-        F.col("funding_amount").desc_nulls_last(), F.col("href").asc_nulls_last(),
-        F.col("title").asc_nulls_last())
-    ranked = grants.select("campus", F.row_number().over(w).alias("position"), "href", "title",
-                           "funder", "funding_amount")
-    return ranked.where(F.col("position") <= k) if k is not None else ranked
+    order = [F.col("funding_amount").desc_nulls_last(), F.col("href").asc_nulls_last(), F.col("title").asc_nulls_last()]
+    columns = ["href", "title", "funder", "funding_amount"]
+    if k is None:
+        numbered = number_rows(grants.select("campus", *columns), order, partition_by=["campus"], index_col="before")
+        return numbered.select("campus", (F.col("before") + 1).cast("int").alias("position"), *columns)
+    position = F.row_number().over(Window.partitionBy("campus").orderBy(*order)).alias("position")
+    return grants.select("campus", position, *columns).where(F.col("position") <= k)
 
 
 def repeated_grant_titles(grants: DataFrame) -> DataFrame:

@@ -104,11 +104,3 @@ def grant_problems(grants: DataFrame) -> DataFrame:
     }
     broken = F.array_compact(F.array(*[F.when(checks[r], F.lit(r)) for r in GRANT_RULES]))
     return grants.withColumn("problems", F.when(F.size(broken) > 0, F.array_join(broken, ",")))
-
-
-def validate_grants(grants: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid grants, quarantine with ``problems``) from one pass of rule checks."""
-    checked = grant_problems(grants)
-    valid = checked.where(F.col("problems").isNull()).drop("problems")
-    quarantine = checked.where(F.col("problems").isNotNull())
-    return valid, quarantine

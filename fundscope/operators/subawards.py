@@ -122,6 +122,20 @@ def current_reports(typed: DataFrame) -> DataFrame:
             .select(*typed.columns, "versions"))
 
 
+def report_states(typed: DataFrame) -> DataFrame:
+    """The latest line of each report id, and in ``times`` all its modification times."""
+    return join_report_states(typed.withColumn("times", F.array("last_modified")))
+
+
+def join_report_states(states: DataFrame) -> DataFrame:
+    """One state per report from those of several loads, which may overlap and come in any order."""
+    rest = [c for c in states.columns if c not in ("subaward_report_id", "last_modified", "times")]
+    return (states.groupBy("subaward_report_id")
+            .agg(F.max(F.struct("last_modified", *rest)).alias("r"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("times")))).alias("times"))
+            .select("subaward_report_id", "r.*", "times").select(*states.columns))
+
+
 def crosswalk_by_uei(crosswalk: DataFrame) -> DataFrame:
     """One row per recipient identifier: its campus, or null and ``ambiguous`` when it has several.
 

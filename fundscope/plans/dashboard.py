@@ -7,6 +7,7 @@ whole ``dashboard_rows`` table (and ``campus_awards`` for reconciliation).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundscope.operators import dashboard as dash
 from fundscope.plans.awards import CAMPUS_YEAR_TOTALS_SQL, TOTAL_COLUMNS, award_records
@@ -25,6 +26,12 @@ def read_crosstabs(spark: SparkSession, root: str) -> DataFrame:
     return crosstabs(spark, root).select(*dash.CROSSTAB_COLUMNS)
 
 
+def extract_campus_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Campus names in the filter labels under which dashboard workbooks were downloaded, one row per label."""
+    labels = read_table(spark, root, "dashboard_downloads").select(F.col("filter_label").alias("label")).distinct()
+    return dash.extract_campus_labels(labels, "label")
+
+
 def stack_dashboard_exports(spark: SparkSession, root: str) -> DataFrame:
     """All export sheets appended by column name."""
     return dash.stack_dashboard_exports(crosstabs(spark, root))
@@ -169,3 +176,9 @@ SELECT coalesce(e.campus, r.campus) AS campus, coalesce(e.fiscal_year, r.fiscal_
             ELSE 'differs' END AS status
 FROM e FULL OUTER JOIN r
   ON lower(trim(e.campus)) = lower(trim(r.campus)) AND e.fiscal_year = r.fiscal_year"""
+
+
+CAMPUSES_OF_FILTER_LABELS_SQL = r"""
+SELECT DISTINCT filter_label AS label, split_part(filter_label, ',', 1) AS label_head,
+       trim(regexp_replace(split_part(filter_label, ',', 1), '^\s*Location Name\s*:?', '')) AS campus
+FROM dashboard_downloads WHERE contains(filter_label, 'Location Name')"""

@@ -16,7 +16,7 @@ from fundscope.operators import downloads, exports, grant_files, grants, pages,
 from fundscope.operators.ordering import number_rows
 from fundscope.plans.grants import EXPORT_AMOUNTS_SQL, export_grants, grant_table
 from fundscope.session import work_dir
-from fundscope.sources import grant_store
+from fundscope.sources import grant_store, versions
 from fundscope.sources.tables import read_table
 
 
@@ -105,33 +105,24 @@ def combine_grant_sources(spark: SparkSession, root: str) -> DataFrame:
 def merge_grant_exports(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """One current record per grant link over all runs, stored by campus.
 
-    ``output`` keeps the runs loaded so far and the table merged from them, so loading runs one at
-    a time gives the same table as loading them together.
+    ``output`` keeps the table merged from all runs loaded so far. A load joins its own runs to that table and
+    doesn't read earlier ones; the order of loads doesn't matter, and a repeated one changes nothing.
     """
-    path = output or work_dir(spark, "merged_exports")
-    merged = exports.merge_grant_exports(add_runs(export_grants(spark, root), f"{path}/runs"))
-    grant_store.write_by_campus(merged, f"{path}/current")
-    return grant_store.read_by_campus(spark, f"{path}/current", schema=merged.schema)
+    states = exports.export_states(export_grants(spark, root))
+    return exports.current_exports(versions.renew(
+        spark, output or work_dir(spark, "merged_exports"), states.schema,
+        lambda stored: exports.join_states(stored.unionByName(states)), partition_by=["campus"]))
 
 
-def add_runs(exported: DataFrame, path: str) -> DataFrame:
-    """Store exported grants by run and campus; returns those of all runs stored so far.
+def grant_history(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Every version of each grant over the runs loaded into ``output`` and those of ``root``.
 
-    A run loaded again replaces itself, so that a repeated load changes nothing.
+    Only the grants that the runs of ``root`` hold are worked out again; all others keep their stored versions.
     """
-    source, parts = F.col("source_file"), ["stored_date", "stored_run", "campus"]
-    dated = exported.withColumns({"stored_date": grants.run_date_of(source), "stored_run": exports.run_of(source)})
-    (dated.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*parts).parquet(path))
-    return exported.sparkSession.read.schema(dated.schema).parquet(path).select(*exported.columns)
-
-
-def grant_history(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Every version of each grant over the runs stored in ``output`` and those of ``root``."""
-    path = output or work_dir(spark, "grant_history")
-    history = exports.grant_history(add_runs(export_grants(spark, root), f"{path}/runs"))
-    grant_store.write_by_campus(history, f"{path}/history")
-    return grant_store.read_by_campus(spark, f"{path}/history", schema=history.schema)
+    sightings = exports.export_sightings(export_grants(spark, root))
+    return exports.version_spans(versions.renew(
+        spark, output or work_dir(spark, "grant_history"), exports.grant_versions(sightings).schema,
+        lambda stored: exports.add_sightings(stored, sightings), partition_by=["campus"]))
 
 
 def import_grant_files(spark: SparkSession, root: str) -> DataFrame:
@@ -217,7 +208,7 @@ def legacy_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     path = work_dir(spark, "legacy_csv")
     grant_store.write_csv_table(with_campus, path, partition_by="campus")
     back = grant_store.read_csv_table(spark, path, with_campus.schema, partition_by="campus")
-    grant_store.require_same_rows(with_campus, back, LEGACY_COLUMNS)
+    grant_store.require_same_rows(with_campus, back, LEGACY_COLUMNS, null_is_empty=True)
     return back.select(*LEGACY_COLUMNS)
 
 

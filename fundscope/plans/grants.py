@@ -123,8 +123,8 @@ def build_grant_listing(spark: SparkSession, root: str, output: str | None = Non
     return grant_store.read_by_campus(spark, path, schema=table.schema)
 
 
-def top_grants(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """Each campus's ``k`` largest grants."""
+def top_grants(spark: SparkSession, root: str, k: int | None = 10) -> DataFrame:
+    """Each campus's ``k`` largest grants, or all of them in order."""
     return funding.top_grants(grant_table(
         spark, root, columns=["campus", "href", "title", "funder", "funding_amount"]), k)
 
@@ -178,11 +178,6 @@ def active_funding_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- exports
 
-def normalize_grant_exports(spark: SparkSession, root: str) -> DataFrame:
-    """Exported records, legacy and current, in canonical typed columns."""
-    return export_grants(spark, root)
-
-
 def funding_by_funder(spark: SparkSession, root: str) -> DataFrame:
     """Total dollars per funder over all exported grants."""
     return funding.funding_by_funder(export_grants(spark, root))

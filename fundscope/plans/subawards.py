@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundscope.operators import subawards as sub
 from fundscope.session import work_dir
 from fundscope.sources.tables import read_table
+from fundscope.sources.versions import renew
 
 CURRENT_COLUMNS = ["subaward_report_id", "last_modified", "subaward_amount", "subawardee_uei",
                    "action_date"]
@@ -49,16 +51,13 @@ def read_subawards(spark: SparkSession, root: str) -> DataFrame:
 def latest_subaward_reports(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """The current version of each report over all extracts loaded into ``output``.
 
-    Only versions that aren't stored yet are added, so that loading an extract again changes
-    nothing; the latest version of each report is taken when the table is read.
+    A load replaces the stored version of a report by a later one and doesn't read earlier extracts; the order of loads
+    doesn't matter, and a repeated one changes nothing.
     """
-    path = f"{output or work_dir(spark, 'subaward_versions')}/versions"
-    lines = typed_lines(spark, root).select(*CURRENT_COLUMNS).distinct()
-    lines.limit(0).write.mode("append").parquet(path)   # makes the table on the first load
-    stored = spark.read.schema(lines.schema).parquet(path)
-    keys = ["subaward_report_id", "last_modified"]
-    lines.join(stored.select(*keys), keys, "left_anti").write.mode("append").parquet(path)
-    return sub.current_reports(spark.read.schema(lines.schema).parquet(path))
+    lines = sub.report_states(typed_lines(spark, root).select(*CURRENT_COLUMNS))
+    stored = renew(spark, output or work_dir(spark, "subaward_versions"), lines.schema,
+                   lambda table: sub.join_report_states(table.unionByName(lines)))
+    return stored.select(*CURRENT_COLUMNS, F.size("times").cast("bigint").alias("versions"))
 
 
 def filter_awards(spark: SparkSession, root: str, campus_label: str | None = None,

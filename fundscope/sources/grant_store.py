@@ -112,11 +112,14 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType,
     return df.select(cols)
 
 
-def require_same_rows(written: DataFrame, back: DataFrame, columns: list[str]) -> None:
-    """Raise unless both hold the same rows, compared by count and a sum of hashes; null equals empty text."""
+def require_same_rows(written: DataFrame, back: DataFrame, columns: list[str], null_is_empty: bool = False) -> None:
+    """Raise unless both hold the same rows, compared by count and a sum of hashes.
+
+    ``null_is_empty`` is for formats that can't tell null from empty text.
+    """
     def digest(df: DataFrame):
-        texts = [F.coalesce(F.to_json(c) if isinstance(df.schema[c].dataType, ArrayType)
-                            else F.col(c).cast("string"), F.lit("")) for c in columns]
+        texts = [F.to_json(c) if isinstance(df.schema[c].dataType, ArrayType) else F.col(c).cast("string") for c in columns]
+        texts = [F.coalesce(t, F.lit("")) if null_is_empty else F.struct(t.isNull(), t) for t in texts]
         row = F.xxhash64(*texts).cast("decimal(38,0)")
         return df.agg(F.count(F.lit(1)), F.sum(row)).first()
 

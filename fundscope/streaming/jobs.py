@@ -1,30 +1,31 @@
 """Incremental jobs on Structured Streaming: grants, award totals and subaward versions.
 
 Each job reads its tables as a file stream (new Parquet files in a folder
-are new input) and appends what a batch brings to a stored table, so a batch
-costs its own size however large the table has grown. Readers take the latest
-row of each key, so the order in which rows arrive doesn't matter:
+are new input). A batch appends what it brings, and so costs its own size however large the
+table has grown. When a run ends, the new rows are folded into a table with one row per key;
+readers take that table and the few rows that came later. The latest row of a key counts, so
+the order in which rows arrive doesn't matter, and neither does a batch stored twice after a crash.
 
-* award totals use Spark's own state: a streaming de-duplication on
-  ``award_id`` followed by a streaming aggregation, both checkpointed, so a
-  record repeated in a later batch or arriving years late counts exactly
-  once. Each batch appends the totals it changed;
-* cards, detail fields and subaward lines go through Spark's file sink, whose log
-  keeps a batch replayed after a crash from being stored twice.
+Award totals use Spark's own state: a streaming de-duplication on ``award_id`` followed by a
+streaming aggregation, both checkpointed, so a record repeated in a later batch or
+arriving years late counts exactly once. Each batch appends the totals it changed.
 
 Every job has a ``run_*`` function taking explicit folders, a ``read_*`` function for
 the current table, and a ``(spark, root)`` job that streams the tables of ``root`` once through
-(``availableNow``) and returns the stored result.
+(``availableNow``) and returns the stored result. Streams that never end need ``Kept.fold`` from time to time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundscope.operators import grants, pages, subawards as sub
 from fundscope.session import work_dir
 from fundscope.sources.tables import table_path
+from fundscope.sources.versions import is_file, latest_rows, read_last, renew
 
 
 def table_stream(spark: SparkSession, folder: str, name: str | None = None,
@@ -40,11 +41,9 @@ def table_stream(spark: SparkSession, folder: str, name: str | None = None,
     glob = None
     if name:
         table = table_path(folder, name)
-        files = spark.read.parquet(table).inputFiles()
         if schema is None:
             schema = spark.read.parquet(table).schema
-        single = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
-        source, glob = (folder, f"{name}.parquet") if single else (table, None)
+        source, glob = (folder, f"{name}.parquet") if is_file(spark, table) else (table, None)
     elif schema is None:
         schema = spark.read.parquet(folder).schema
     reader = spark.readStream.schema(schema)
@@ -64,6 +63,40 @@ def _run(writer, checkpoint: str, available_now: bool = True):
     return query
 
 
+@dataclass(frozen=True)
+class Kept:
+    """A stored table that a stream keeps: the row of each key with the greatest ``latest``."""
+
+    keys: tuple[str | Column, ...]
+    latest: tuple[str | Column, ...]
+
+    def store(self, rows: DataFrame, path: str, checkpoint: str, available_now: bool, mode: str = "append"):
+        """Append the stream's batches under ``path``; a run that ends folds them into the table."""
+        def write(batch: DataFrame, number: int) -> None:
+            batch.write.mode("append").parquet(f"{path}/rows/batch={number}")
+
+        write(rows.sparkSession.createDataFrame([], rows.schema), -1)  # makes the table before the first batch comes
+        query = _run(rows.writeStream.outputMode(mode).foreachBatch(write), checkpoint, available_now)
+        if available_now:
+            self.fold(rows.sparkSession, path)
+        return query
+
+    def fold(self, spark: SparkSession, path: str) -> None:
+        """Write the table anew from the last one and the rows that came since. Older rows may be deleted then."""
+        rows = spark.read.parquet(f"{path}/rows")
+        renew(spark, f"{path}/table", rows.schema, lambda table: self._with_newer(table, rows))
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """One row per key. Besides the table, only batches that aren't folded yet are read."""
+        rows = spark.read.parquet(f"{path}/rows")
+        return self._with_newer(read_last(spark, f"{path}/table", rows.schema), rows)
+
+    def _with_newer(self, table: DataFrame, rows: DataFrame) -> DataFrame:
+        # The last folded batch is read again, in case it was being written at the time.
+        folded = table.agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0]
+        return latest_rows(table.unionByName(rows.where(F.col("batch") >= folded)), self.keys, self.latest)
+
+
 def _store(rows: DataFrame, path: str, checkpoint: str, available_now: bool):
     """Append a stream's rows to the Parquet table at ``path``, each exactly once."""
     return _run(rows.writeStream.format("parquet").option("path", path), checkpoint, available_now)
@@ -71,7 +104,8 @@ def _store(rows: DataFrame, path: str, checkpoint: str, available_now: bool):
 
 # ---------------------------------------------------------------- award totals
 
-TOTAL_KEYS = ["campus", "fiscal_year"]
+TOTAL_KEYS = ("campus", "fiscal_year")
+TOTALS = Kept(TOTAL_KEYS, ("batch",))
 
 
 def campus_totals_stream(records: DataFrame) -> DataFrame:
@@ -92,18 +126,12 @@ def campus_totals_stream(records: DataFrame) -> DataFrame:
 def run_campus_totals(spark: SparkSession, records: DataFrame, store: str, checkpoint: str,
                       available_now: bool = True):
     """Stream ``records`` into the table at ``store``: each batch appends the totals it changed."""
-    def write(batch: DataFrame, number: int) -> None:
-        batch.withColumn("batch", F.lit(number).cast("bigint")).write.mode("append").parquet(store)
-
-    return _run(campus_totals_stream(records).writeStream.outputMode("update").foreachBatch(write),
-                checkpoint, available_now)
+    return TOTALS.store(campus_totals_stream(records), store, checkpoint, available_now, "update")
 
 
 def read_campus_totals(spark: SparkSession, store: str) -> DataFrame:
     """The totals of each campus and year as the last batch that changed them left them."""
-    latest = F.max(F.struct("batch", "award_count", "dollar_amount")).alias("t")
-    return (spark.read.parquet(store).groupBy(*TOTAL_KEYS).agg(latest)
-            .select(*TOTAL_KEYS, "t.award_count", "t.dollar_amount"))
+    return TOTALS.read(spark, store).drop("batch")
 
 
 def stream_campus_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -118,19 +146,20 @@ def stream_campus_totals(spark: SparkSession, root: str) -> DataFrame:
 
 SUBAWARD_COLUMNS = ["subaward_report_id", "last_modified", "subaward_amount", "subawardee_uei",
                     "action_date"]
+REPORTS = Kept(("subaward_report_id",), ("last_modified",))
 
 
 def run_subaward_upsert(spark: SparkSession, lines: DataFrame, base: str, checkpoint: str,
                         available_now: bool = True) -> list:
-    """Stream typed extract lines into ``base/lines``, those that do not parse into ``base/quarantine``."""
+    """Stream typed extract lines into ``base/reports``, those that do not parse into ``base/quarantine``."""
     typed, bad = sub.type_subawards(lines)
-    return [_store(typed.select(*SUBAWARD_COLUMNS), f"{base}/lines", f"{checkpoint}/lines", available_now),
+    return [REPORTS.store(typed.select(*SUBAWARD_COLUMNS), f"{base}/reports", f"{checkpoint}/reports", available_now),
             _store(bad, f"{base}/quarantine", f"{checkpoint}/quarantine", available_now)]
 
 
 def read_current_subawards(spark: SparkSession, base: str) -> DataFrame:
     """The line of each report that was modified last, however late it arrived."""
-    return sub.current_reports(spark.read.parquet(f"{base}/lines")).select(*SUBAWARD_COLUMNS)
+    return REPORTS.read(spark, f"{base}/reports").select(*SUBAWARD_COLUMNS)
 
 
 def stream_subaward_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -144,6 +173,13 @@ def stream_subaward_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 GRANT_STREAM_COLUMNS = ["campus", "href", "title", "funding_amount", "start_year", "end_year",
                         "tldr"]
+DETAILS = Kept(("href",), ("fetched_at", "detail_id"))
+
+
+def _cards() -> Kept:
+    """The card that ``distinct_cards`` picks of each link; cards without one are told apart by their text."""
+    text = F.when(F.col("href").isNull(), F.col("card_text")).alias("text")
+    return Kept(("campus_slug", "href", text), ("fetched_at", "page_id", -F.col("card_pos")))
 
 
 def run_build_grants(spark: SparkSession, listing: DataFrame, details: DataFrame, base: str,
@@ -155,15 +191,15 @@ def run_build_grants(spark: SparkSession, listing: DataFrame, details: DataFrame
     """
     cards = pages.extract_cards(listing, keep_fetched_at=True)
     fields = grants.detail_fields(pages.extract_detail_sections(details))
-    return [_store(cards, f"{base}/cards", f"{checkpoint}/cards", available_now),
-            _store(fields, f"{base}/details", f"{checkpoint}/details", available_now)]
+    return [_cards().store(cards, f"{base}/cards", f"{checkpoint}/cards", available_now),
+            DETAILS.store(fields, f"{base}/details", f"{checkpoint}/details", available_now)]
 
 
 def read_streamed_grants(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
     """The grant table, or some of its columns, from all fetches streamed into ``base`` so far."""
-    cards = grants.distinct_cards(spark.read.parquet(f"{base}/cards"), columns)
+    cards = grants.distinct_cards(_cards().read(spark, f"{base}/cards"), columns)
     wanted = [c for c in grants.DETAIL_COLUMNS if columns is None or c in columns]
-    details = grants.latest_per_link(spark.read.parquet(f"{base}/details"), wanted)
+    details = grants.latest_per_link(DETAILS.read(spark, f"{base}/details"), wanted)
     return grants.build_grants(cards, details, columns)
 
 

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["listing_pages", "detail_pages", "grant_exports", "campus_awards", "subawards",
-          "dashboard_rows", "campus_registry", "recipient_ueis", "prime_awards"]
+          "dashboard_rows", "campus_registry", "recipient_ueis", "prime_awards", "dashboard_downloads"]
 
 
 def _norm(v):

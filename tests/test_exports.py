@@ -7,7 +7,9 @@ from collections import Counter
 
 import pytest
 
+from fundscope.operators.dashboard import extract_campus_labels
 from fundscope.plans import exports
+from fundscope.sources.grant_store import require_same_rows
 from fundscope.sources.tables import read_table
 
 DASHES = {"-", "‐", "‑", "‒", "–", "—", "―"}
@@ -73,3 +75,27 @@ def test_normalised_sections_and_categories(spark, data_dir, scale):
                    tup(r.health_categories), tup(r.research_activity_codes),
                    tup(r.units_of_assessment), tup(r.sdg_goals)) for r in rows)
     assert got == want
+
+
+def test_odd_labels(spark):
+    # Made-up filter labels, including ones that must be skipped.
+    rows = [("Location Name: North Field, Fiscal Year: 2012-13",),
+            ("Location Name:South Bay",),
+            ("  Location Name:   East Lab  , x",),
+            ("Sponsor Type: Federal, Location Name: Hidden",),
+            ("Fiscal Year: 2012-13",),
+            (None,)]
+    df = spark.createDataFrame(rows, "label string")
+    got = sorted((r.label_head, r.campus) for r in extract_campus_labels(df).collect())
+    assert got == [("  Location Name:   East Lab  ", "East Lab"),
+                   ("Location Name: North Field", "North Field"),
+                   ("Location Name:South Bay", "South Bay"),
+                   ("Sponsor Type: Federal", "Sponsor Type: Federal")]
+
+
+def test_rows_read_back_are_compared_strictly(spark):
+    texts = [spark.createDataFrame([(value, [value])], "a string, b array<string>") for value in (None, "")]
+    require_same_rows(texts[0], texts[0], ["a", "b"])
+    require_same_rows(*texts, ["a"], null_is_empty=True)
+    with pytest.raises(ValueError):
+        require_same_rows(*texts, ["a"])

@@ -45,7 +45,7 @@ def test_latest_readable_download_counts(spark):
     head, label = ["Sponsor Name"], "Location Name: North Field, Number of awards: 2"
     name, day = "Sponsor Table.xlsx", dt.datetime(2025, 1, 1)
     books = [workbook(head, ["Old"]), workbook(head, [" New ", "", "Firm", "1,200", "$3,000"], ["", "x"],
-                                               ["Grand Total"], ["New", "", "Firm", "n/a"]), b"broken"]
+                                               ["Grand Total"], ["New", "", "Firm", "n/a"], ["New", "", "Firm", "5d", "1.2E3"]), b"broken"]
     table = spark.createDataFrame([(i, day + dt.timedelta(i), "2024-25", label, name, b) for i, b in enumerate(books)],
                                   "download_id bigint, downloaded_at timestamp, fiscal_year string, "
                                   "filter_label string, file_name string, content binary")
@@ -53,7 +53,8 @@ def test_latest_readable_download_counts(spark):
     assert [r.download_id for r in sheets.where("reason IS NOT NULL").collect()] == [2]
     got = sorted(tuple(r) for r in downloads.sponsor_table(sheets, table).collect())
     assert got == [(1, 1, "New", None, "Firm", 1200, 3000, "North Field", "2024-25"),
-                   (1, 4, "New", None, "Firm", None, None, "North Field", "2024-25")]
+                   (1, 4, "New", None, "Firm", None, None, "North Field", "2024-25"),
+                   (1, 5, "New", None, "Firm", None, 1200, "North Field", "2024-25")]
 
 
 def test_dollars_spread_over_active_years(spark):

@@ -30,6 +30,7 @@ CASES = {
                                 awards.TOP_SPONSORS_PER_CAMPUS_SQL),
     "sponsor_type_trend": (awards.sponsor_type_trend, awards.SPONSOR_TYPE_TREND_SQL),
     "stream_campus_totals": (streams.stream_campus_totals, awards.CAMPUS_YEAR_TOTALS_NO_RANK_SQL),
+    "extract_campus_labels": (dashboard.extract_campus_labels, dashboard.CAMPUSES_OF_FILTER_LABELS_SQL),
     "read_crosstabs": (dashboard.read_crosstabs, dashboard.CROSSTAB_ROWS_SQL),
     "stack_dashboard_exports": (dashboard.stack_dashboard_exports,
                                 dashboard.STACKED_EXPORT_ROWS_SQL),

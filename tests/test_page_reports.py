@@ -118,6 +118,9 @@ def test_top_grants(spark, root, grant_rows):
             expected.append((campus, pos, r.href, r.title, r.funder,
                              None if pd.isna(r.funding_amount) else int(r.funding_amount)))
     assert spark_rows(jobs.top_grants(spark, root)) == _counter(expected)
+    everything = jobs.top_grants(spark, root, k=None)
+    assert everything.count() == len(grant_rows)
+    assert spark_rows(everything.where("position <= 10")) == _counter(expected)
 
 
 def test_campus_funder_matrix(spark, root, grant_rows):

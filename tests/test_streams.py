@@ -50,6 +50,11 @@ def test_campus_totals_stream_with_restart(spark, data_dir):
     got = jobs.read_campus_totals(spark, f"{base}/totals")
     want = awards.campus_totals(spark, root).drop("rank_in_year")
     assert spark_rows(got) == spark_rows(want)
+    # The second run left a table with one row per key; earlier batches aren't read any more.
+    assert spark.read.parquet(f"{base}/totals/table/version=2").count() == want.count()
+    for batch in (0, 1):
+        os.rename(f"{base}/totals/rows/batch={batch}", f"{base}/old-{batch}")
+    assert spark_rows(jobs.read_campus_totals(spark, f"{base}/totals")) == spark_rows(want)
 
 
 def test_subaward_upsert_stream_with_restart(spark, data_dir):
