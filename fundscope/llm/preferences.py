@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 HEADER = "<|{role}|>\n"
 END = "<|end|>\n"
+#: Turn numbers in a row of a pair; longer conversations go on in further rows.
+TURNS = 1000
 
 
 def format_preferences(chosen: DataFrame, rejected: DataFrame, pair_col: str = "conv_id", turn_col: str = "turn",
@@ -51,3 +53,31 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, pair_col: str = "
             .select("pair", "part", "turn", "message", "text",
                     F.when(F.col("trained"), F.col("start")).otherwise(0).alias("loss_start"),
                     F.when(F.col("trained"), F.length("text")).otherwise(0).alias("loss_end")))
+
+
+def preference_pairs(chosen: DataFrame, rejected: DataFrame, pair_col: str = "conv_id", turns: int = TURNS, **columns: str) -> DataFrame:
+    """Each pair as ``pair, piece, prompt, chosen, rejected, chosen_loss, rejected_loss``.
+
+    ``prompt`` is what both conversations start with; ``chosen`` and ``rejected`` are how each goes on. Loss is taken on the
+    characters from ``start`` to ``end`` of each span in ``chosen_loss`` and ``rejected_loss``. A pair is one row, ``piece`` 0,
+    unless its turn numbers reach ``turns``: then the texts of its pieces follow one another, and no task has to hold all of them.
+
+    Pairs whose conversations are the same express no preference and are left out; so are pairs that have no rows. Everything
+    else about odd rows, and ``columns``, is as in ``format_preferences``.
+    """
+    rows = format_preferences(chosen, rejected, pair_col, **columns).withColumn(
+        "piece", F.floor(F.coalesce("turn", F.lit(0)) / turns))
+    before = Window.partitionBy("pair", "piece", "part").orderBy("turn", "message").rowsBetween(Window.unboundedPreceding, -1)
+    placed = rows.withColumn("at", F.coalesce(F.sum(F.length("text")).over(before), F.lit(0)))
+    span = F.struct((F.col("at") + F.col("loss_start")).alias("start"), (F.col("at") + F.col("loss_end")).alias("end"))
+
+    def text(part: str):
+        said = F.array_sort(F.collect_list(F.when(F.col("part") == part, F.struct("turn", "message", "text"))))
+        return F.array_join(said["text"], "").alias(part)
+
+    def loss(part: str):
+        return F.array_sort(F.collect_list(F.when((F.col("part") == part) & (F.col("loss_end") > 0), span))).alias(f"{part}_loss")
+
+    pieces = placed.groupBy("pair", "piece").agg(text("prompt"), text("chosen"), text("rejected"), loss("chosen"), loss("rejected"))
+    differing = rows.where("part <> 'prompt'").select(F.col("pair").alias("of")).distinct()
+    return pieces.join(differing, F.col("pair").eqNullSafe(F.col("of")), "left_semi")

@@ -3,7 +3,8 @@
 A fingerprint reads ``root:tree``. The root hashes the sections' hashes, so two texts are equal if
 their roots are. The tree lists, for each section (eight lines), its paragraphs (lines), and for
 each paragraph the hashes of its blocks of up to eight words. So an edit changes the root and the
-branch that leads to it, and nothing beside it.
+branch that leads to it, and nothing beside it. The first paragraph starts with shorter blocks that grow from two
+characters on, so that short texts have several blocks too.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 SECTION = r"(?:[^\n]*+\n){1,8}+|[^\n]++"
 BLOCK = r"(?:\S{1,64}+\s*+){1,8}+|\s++"
 LEAF = "[0-9A-F]{8}"
+#: Characters in the first blocks of a text.
+FIRST_BLOCKS = (2, 2, 4, 4, 8, 8, 16, 16)
 
 
 def _leaf(block: Column) -> Column:
@@ -24,12 +27,19 @@ def _blocks(paragraph: Column) -> Column:
     return F.array_join(F.transform(F.regexp_extract_all(paragraph, F.lit(BLOCK), F.lit(0)), _leaf), "")
 
 
+def _first_blocks(paragraph: Column) -> Column:
+    starts = [sum(FIRST_BLOCKS[:i]) + 1 for i in range(len(FIRST_BLOCKS) + 1)]
+    pieces = F.filter(F.array(*(F.substring(paragraph, start, size) for start, size in zip(starts, FIRST_BLOCKS))), lambda p: p != "")
+    return F.concat(F.array_join(F.transform(pieces, _leaf), ""), _blocks(F.substr(paragraph, F.lit(starts[-1]))))
+
+
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text; null like empty."""
     sections = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SECTION), F.lit(0))
-    nodes = F.transform(sections, lambda section: F.struct(
+    nodes = F.transform(sections, lambda section, i: F.struct(
         F.md5(section.cast("binary")).alias("hash"),
-        F.array_join(F.transform(F.split(section, "\n"), _blocks), ".").alias("paragraphs")))
+        F.array_join(F.transform(F.split(section, "\n"), lambda paragraph, k: F.when(i + k == 0, _first_blocks(paragraph))
+                                 .otherwise(_blocks(paragraph))), ".").alias("paragraphs")))
     return F.transform(F.array(nodes), lambda tree: F.concat(
         F.md5(F.array_join(tree["hash"], "").cast("binary")), F.lit(":"), F.array_join(tree["paragraphs"], "/")))[0]
 

@@ -29,3 +29,11 @@ def test_edits_are_found(spark):
     assert got[0][1] == [12] and 0.9 < got[0][0] < 1
     assert got[1:3] == [(1.0, []), (1.0, [])]
     assert got[3][0] == got[4][0] == 0 and got[5][0] == 1.0 - 0.0
+
+
+def test_short_texts_are_like_their_own_edits(spark):
+    """A changed last quarter leaves most blocks of a short text, with and without spaces and lines."""
+    texts = ["abcdefgh", "One short line of text.", "Un texte court\nsur deux lignes", "x" * 5 + "y" * 50, "五十音図五十音図五十音図"]
+    pairs = [(t, t[:-(len(t) // 4)] + "#" * (len(t) // 4)) for t in texts]
+    assert all(near >= 0.5 for near, _ in compared(spark, pairs))
+    assert all(near < 0.2 for near, _ in compared(spark, list(zip(texts, texts[1:]))))
