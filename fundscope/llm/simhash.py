@@ -109,14 +109,14 @@ def fingerprint_links(values: DataFrame, max_bits: int = 3) -> DataFrame:
     if max_bits < 1:
         return values.select(F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b")).limit(0)
     spark = values.sparkSession
-    key = Window.partitionBy("mask", "block")
     masks = block_masks(0, max_bits)
     members = values.select("fingerprint", F.explode(F.array(*(F.lit(_signed(m)) for m in masks))).alias("mask"))
     links = None
     while True:
-        shared = cut_lineage(
-            members.withColumn("block", F.col("fingerprint").bitwiseAND(F.col("mask")))
-            .withColumn("n", F.count(F.lit(1)).over(key)).where("n > 1"))
+        placed = members.withColumn("block", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        # Counts are summed within tasks first, and Spark can split the join of a crowded block.
+        crowds = placed.groupBy("mask", "block").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        shared = cut_lineage(placed.join(crowds, ["mask", "block"]))
         small = (shared.where(F.col("n") <= BUCKET).groupBy("mask", "block")
                  .agg(F.collect_list("fingerprint").alias("members")).select("members"))
         found = map_batches(small, _bucket_links(max_bits), "a long, b long")
