@@ -120,5 +120,5 @@ QUALIFY row_number() OVER (PARTITION BY p.page_id ORDER BY length(r.host || r.pa
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which rule."""
-    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    rules = spark.range(1).select(F.inline(F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES)))).toDF("host", "path", "verdict")
     return url_filters.judge_urls(read_table(spark, root, "pages"), rules).withColumnRenamed("id", "page_id")
