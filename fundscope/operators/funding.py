@@ -149,3 +149,23 @@ def active_funding_by_year(grants: DataFrame) -> DataFrame:
                            F.explode(years).alias("year"))
             .groupBy("campus", "year")
             .agg(F.sum("grants").alias("active_grants"), F.sum("share").alias("dollars")))
+
+
+def unbroken_funding(grants: DataFrame) -> DataFrame:
+    """Spells of calendar years in each of which an investigator has a grant, with the grants of each.
+
+    A grant runs from its start to its end year, or in its start year alone when the end is unknown or
+    earlier. A grant that starts in the year after another ends goes on with its spell. Investigators are told apart by
+    campus and exact name; grants without a name or a start year are left out. A window holds one investigator's grants.
+    """
+    running = (grants.where(F.col("investigator").isNotNull() & F.col("start_year").isNotNull())
+               .withColumn("last", F.greatest("start_year", F.coalesce("end_year", "start_year"))))
+    by_start = Window.partitionBy("campus", "investigator").orderBy("start_year", "last")
+    reached = F.max("last").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("start_year") > reached + 1, F.lit(True)).cast("int")
+    spell = F.sum("begins").over(by_start.rowsBetween(Window.unboundedPreceding, 0))
+    return (running.withColumn("begins", begins).withColumn("spell", spell)
+            .groupBy("campus", "investigator", "spell")
+            .agg(F.min("start_year").alias("first_year"), F.max("last").alias("last_year"), F.count(F.lit(1)).alias("grants"),
+                 F.count_distinct("funder").alias("funders"), total().alias("dollars"))
+            .drop("spell"))

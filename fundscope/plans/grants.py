@@ -176,6 +176,12 @@ def active_funding_by_year(spark: SparkSession, root: str) -> DataFrame:
         spark, root, columns=["campus", "start_year", "end_year", "funding_amount"]))
 
 
+def unbroken_defence_funding(spark: SparkSession, root: str) -> DataFrame:
+    """How long investigators live on grants without a break, follow-on grants included."""
+    return funding.unbroken_funding(grant_table(
+        spark, root, columns=["campus", "investigator", "funder", "start_year", "end_year", "funding_amount"]))
+
+
 # ---------------------------------------------------------------- exports
 
 def funding_by_funder(spark: SparkSession, root: str) -> DataFrame:

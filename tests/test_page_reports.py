@@ -275,3 +275,31 @@ def test_funding_by_start_year(spark, root, grant_rows):
         expected[(campus, sy, len(g), int(g.funding_amount.fillna(0).sum()),
                   int(g.funding_amount.isna().sum()))] += 1
     assert spark_rows(jobs.funding_by_start_year(spark, root)) == expected
+
+
+def test_unbroken_funding(spark, root, grant_rows):
+    """Year by year: a spell is a run of years in which the investigator has a grant."""
+    spells = []
+    known = grant_rows[grant_rows.investigator.notna() & grant_rows.start_year.notna()]
+    for (campus, investigator), own in known.groupby(["campus", "investigator"], dropna=False):
+        grants = [(int(r.start_year), int(r.start_year if pd.isna(r.end_year) else max(r.start_year, r.end_year)), r) for r in own.itertuples()]
+        active = sorted({year for start, end, _ in grants for year in range(start, end + 1)})
+        firsts = [year for year in active if year - 1 not in active]
+        for first in firsts:
+            last = first
+            while last + 1 in active:
+                last += 1
+            mine = [r for start, _, r in grants if first <= start <= last]
+            spells.append((campus, investigator, first, last, len(mine), len({r.funder for r in mine if not pd.isna(r.funder)}),
+                           int(sum(r.funding_amount for r in mine if not pd.isna(r.funding_amount)))))
+    found = jobs.unbroken_defence_funding(spark, root)
+    assert found.columns == ["campus", "investigator", "first_year", "last_year", "grants", "funders", "dollars"]
+    assert spark_rows(found) == _counter(spells) and sum(s[4] for s in spells) == len(known)
+
+
+def test_follow_on_grants_continue_a_spell(spark):
+    grants = spark.createDataFrame([("a", "x", "f", 2001, 2010, 5), ("a", "x", None, 2003, 2004, None), ("a", "x", "g", 2011, None, 1),
+                                    ("a", "x", "f", 2013, 2012, 2), ("a", None, "f", 2012, 2012, 9), ("a", "y", "f", None, 2012, 9)],
+                                   "campus string, investigator string, funder string, start_year int, end_year int, funding_amount bigint")
+    assert sorted(tuple(r) for r in funding.unbroken_funding(grants).collect()) == [
+        ("a", "x", 2001, 2011, 3, 2, 6), ("a", "x", 2013, 2013, 1, 1, 2)]
