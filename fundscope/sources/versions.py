@@ -24,6 +24,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.exists(at) and files.getFileStatus(at).isFile()
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer sees to be empty, so that plans with it leave it out."""
+    return spark.range(1).where(F.lit(False)).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields))
+
+
 def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
     """The number of each version's folder, and whether it is finished."""
     files, folder = _files(spark, path)
@@ -36,7 +41,7 @@ def read_last(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The last finished version; no rows if there is none."""
     finished = [number for number, whole in _versions(spark, path).items() if whole]
     if not finished:
-        return spark.createDataFrame([], schema)
+        return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(f"{path}/version={max(finished)}").select(schema.fieldNames())
 
 

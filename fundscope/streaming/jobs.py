@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from fundscope.operators import grants, pages, subawards as sub
 from fundscope.session import work_dir
 from fundscope.sources.tables import table_path
-from fundscope.sources.versions import is_file, latest_rows, read_last, renew
+from fundscope.sources.versions import is_file, latest_rows, no_rows, read_last, renew
 
 
 def table_stream(spark: SparkSession, folder: str, name: str | None = None,
@@ -75,7 +75,7 @@ class Kept:
         def write(batch: DataFrame, number: int) -> None:
             batch.write.mode("append").parquet(f"{path}/rows/batch={number}")
 
-        write(rows.sparkSession.createDataFrame([], rows.schema), -1)  # makes the table before the first batch comes
+        write(no_rows(rows.sparkSession, rows.schema), -1)  # makes the table before the first batch comes
         query = _run(rows.writeStream.outputMode(mode).foreachBatch(write), checkpoint, available_now)
         if available_now:
             self.fold(rows.sparkSession, path)
