@@ -14,13 +14,18 @@ from fundscope.operators.subawards import SUM_TYPE, federal_fiscal_year
 DEFENCE_AGENCY = "097"
 
 
+def valid_date(name: str) -> F.Column:
+    """The date that a text column states as ``yyyy-mm-dd``; null for any other text."""
+    return F.when(F.col(name).rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(name, "yyyy-MM-dd"))
+
+
 def current_awards(lines: DataFrame) -> DataFrame:
     """The latest line of each award by modification date; amounts that aren't numbers are null.
 
     Lines equal in award key and modification date are copies, so the latest is unique.
     """
     values = ["awarding_agency_code", "recipient_uei", "award_base_action_date", "total_obligated_amount",
-              "prime_award_base_transaction_description"]
+              "prime_award_base_transaction_description", "period_of_performance_start_date"]
     return (lines.groupBy("assistance_award_unique_key")
             .agg(F.max(F.struct("last_modified_date", *values)).alias("a"))
             .select("assistance_award_unique_key", *[F.col("a." + v).alias(v) for v in values])
@@ -74,11 +79,9 @@ def defence_money_by_campus(awards: DataFrame, subaward_totals: DataFrame) -> Da
     ``awards``: current awards labelled with their campus. ``subaward_totals``: subaward counts
     and dollars per campus, agency and year. Awards without a campus or a valid date are left out.
     """
-    day = F.col("award_base_action_date")
-    date = F.when(day.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(day, "yyyy-MM-dd"))
     zero, no_money = F.lit(0).cast("bigint"), F.lit(0).cast(SUM_TYPE)
     direct = (awards.where((F.col("awarding_agency_code") == DEFENCE_AGENCY) & F.col("campus").isNotNull())
-              .withColumn("date", date).where(F.col("date").isNotNull())
+              .withColumn("date", valid_date("award_base_action_date")).where(F.col("date").isNotNull())
               .select("campus", federal_fiscal_year("date").alias("fiscal_year"),
                       F.lit(1).cast("bigint").alias("direct_awards"),
                       F.col("total_obligated_amount").cast(SUM_TYPE).alias("direct_dollars"),
@@ -93,3 +96,48 @@ def defence_money_by_campus(awards: DataFrame, subaward_totals: DataFrame) -> Da
     return (direct.unionByName(passed_on).groupBy("campus", "fiscal_year")
             .agg(total("direct_awards", "bigint"), total("direct_dollars", SUM_TYPE),
                  total("subaward_count", "bigint"), total("subaward_dollars", SUM_TYPE)))
+
+
+def university_fiscal_year(date: str) -> F.Column:
+    """The label, such as 2012-13, of the university's fiscal year (July to June) that a date falls in."""
+    start = F.year(date) - F.when(F.month(date) < 7, 1).otherwise(0)
+    return F.concat_ws("-", start, F.lpad(((start + 1) % 100).cast("string"), 2, "0"))
+
+
+def _slug_by_label(registry: DataFrame, label: str) -> DataFrame:
+    """``(label, campus_slug)`` for each label that exactly one registry campus has, trimmed and in capitals."""
+    return (registry.groupBy(F.upper(F.trim(label)).alias("label"))
+            .agg(F.min("campus_slug").alias("campus_slug"), F.count_distinct("campus_slug").alias("n"))
+            .where("label IS NOT NULL AND n = 1").drop("n"))
+
+
+def defence_share_of_funding(awards: DataFrame, subawards: DataFrame, totals: DataFrame,
+                             registry: DataFrame) -> DataFrame:
+    """Defence money per registry campus and university fiscal year, and its share in all award money.
+
+    ``awards``: current awards, and ``subawards``: current subaward lines, both labelled with their recipient's campus.
+    ``totals``: award dollars per dashboard campus and fiscal year. Money of no registry campus, or of several, is left
+    out. Each side is summed per label before it meets the registry. The share is null without award money; as the
+    sources are independent, it may exceed 1.
+    """
+    def side(rows: DataFrame, date: str, direct: F.Column, passed_on: F.Column) -> DataFrame:
+        return (rows.where((F.col("awarding_agency_code") == DEFENCE_AGENCY) & F.col(date).isNotNull())
+                .groupBy(F.upper(F.trim("campus")).alias("label"), university_fiscal_year(date).alias("fiscal_year"))
+                .agg(F.sum(direct).cast(SUM_TYPE).alias("direct_dollars"),
+                     F.sum(passed_on).cast(SUM_TYPE).alias("subaward_dollars")))
+
+    none = F.lit(None).cast(SUM_TYPE)
+    defence = (side(awards.withColumn("date", valid_date("award_base_action_date")), "date",
+                    F.col("total_obligated_amount"), none)
+               .unionByName(side(subawards.withColumnRenamed("agency_code", "awarding_agency_code"), "action_date",
+                                 none, F.col("subaward_amount")))
+               .join(_slug_by_label(registry, "recipient_label"), "label")
+               .withColumn("total_dollars", F.lit(None).cast("bigint")))
+    everything = (totals.select(F.upper(F.trim("campus")).alias("label"), "fiscal_year", none.alias("direct_dollars"),
+                                none.alias("subaward_dollars"), F.col("dollar_amount").alias("total_dollars"))
+                  .join(_slug_by_label(registry, "dashboard_label"), "label"))
+    defence_dollars = (F.col("direct_dollars") + F.col("subaward_dollars")).cast("double")
+    return (defence.unionByName(everything).groupBy("campus_slug", "fiscal_year")
+            .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(SUM_TYPE).alias(c) for c in ("direct_dollars", "subaward_dollars")],
+                 F.sum("total_dollars").alias("total_dollars"))
+            .withColumn("share", defence_dollars / F.nullif("total_dollars", F.lit(0))))

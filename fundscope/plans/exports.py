@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundscope.functions.text import digits_long
-from fundscope.operators import downloads, exports, grant_files, grants, pages, profiling, topics
+from fundscope.operators import downloads, exports, grant_files, grants, pages, profiling, research_fields, topics
 from fundscope.operators.ordering import number_rows
 from fundscope.plans.grants import EXPORT_AMOUNTS_SQL, export_grants, grant_table
 from fundscope.session import work_dir
@@ -157,6 +157,19 @@ def grant_topics(spark: SparkSession, root: str, k: int = topics.TOPICS) -> Data
         "file_id", "record_key", "campus", "title", "topic", "topic_words")
 
 
+def suggest_research_fields(spark: SparkSession, root: str) -> DataFrame:
+    """A field of research for each grant of the scraper files, as other grants with similar abstracts have it.
+
+    How often the suggestions agree with known fields is stored beside them.
+    """
+    path = work_dir(spark, "research_fields")
+    research_fields.abstract_features(import_grant_files(spark, root)).write.parquet(f"{path}/features")
+    research_fields.suggest_fields(spark.read.parquet(f"{path}/features")).write.parquet(f"{path}/suggested")
+    suggested = spark.read.parquet(f"{path}/suggested")
+    research_fields.agreement(suggested).write.parquet(f"{path}/agreement")
+    return suggested
+
+
 def collect_dashboard_downloads(spark: SparkSession, root: str) -> DataFrame:
     """The sponsor table of all downloaded workbooks.
 

@@ -7,11 +7,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundscope.operators import exports, prime_awards, subawards as sub
-from fundscope.plans.exports import CURRENT_EXPORT_RECORDS_SQL
-from fundscope.plans.grants import export_grants
-from fundscope.plans.subawards import (SUBAWARDS_BY_CAMPUS_YEAR_SQL, crosswalk,
+from fundscope.operators import award_extracts, awards as award_totals, exports, prime_awards, register, subawards as sub
+from fundscope.plans.awards import CAMPUS_YEAR_TOTALS_SQL, TOTAL_COLUMNS, award_records
+from fundscope.plans.exports import CURRENT_EXPORT_RECORDS_SQL, import_grant_files
+from fundscope.plans.grants import export_grants, grant_table
+from fundscope.plans.subawards import (SUBAWARDS_BY_CAMPUS_YEAR_SQL, TYPED_SUBAWARDS_SQL, crosswalk, current_lines,
                                        subawards_by_campus_year)
+from fundscope.session import work_dir
 from fundscope.sources.tables import read_table
 
 
@@ -29,6 +31,38 @@ def defence_money_by_campus(spark: SparkSession, root: str) -> DataFrame:
     return prime_awards.defence_money_by_campus(awards, subawards_by_campus_year(spark, root))
 
 
+def defence_share_of_funding(spark: SparkSession, root: str) -> DataFrame:
+    """Defence money per campus and university fiscal year, and its share in all the campus's award money."""
+    direct = sub.attribute_to_campus(prime_awards.current_awards(read_table(spark, root, "prime_awards")),
+                                     crosswalk(spark, root), key="recipient_uei")
+    passed_on = sub.attribute_to_campus(current_lines(spark, root), crosswalk(spark, root))
+    totals = award_totals.campus_totals(award_records(spark, root, TOTAL_COLUMNS), rank=False)
+    return prime_awards.defence_share_of_funding(direct, passed_on, totals, read_table(spark, root, "campus_registry"))
+
+
+def grant_register(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """One row per defence grant over scraped pages, exports, scraper files and federal awards.
+
+    The sources' records are stored first, since pages are slow to parse and the register reads them several times.
+    """
+    path = output or work_dir(spark, "grant_register")
+    campuses = prime_awards.campus_slug_by_uei(crosswalk(spark, root), read_table(spark, root, "campus_registry"))
+    records = register.award_records(prime_awards.current_awards(read_table(spark, root, "prime_awards")), campuses)
+    scraped = grant_table(spark, root, columns=["campus", "href", "title", "funding_amount", "start_year"])
+    for grants in (scraped, export_grants(spark, root).distinct(), import_grant_files(spark, root)):
+        records = records.unionByName(register.scraped_records(grants))
+    records.write.parquet(f"{path}/records")
+    register.grant_register(spark.read.parquet(f"{path}/records")).write.parquet(f"{path}/grants")
+    return spark.read.parquet(f"{path}/grants")
+
+
+def collect_award_extracts(spark: SparkSession, downloads: str, output: str | None = None) -> DataFrame:
+    """All downloaded award extracts below the folder ``downloads`` as one stored table, each record once."""
+    path = output or work_dir(spark, "award_extracts")
+    award_extracts.latest_records(award_extracts.read_extracts(spark, downloads)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the tables registered as views under their names.
 
@@ -74,3 +108,30 @@ SELECT campus, fiscal_year, coalesce(awards, 0) AS direct_awards,
        coalesce(subaward_count, 0) AS subaward_count,
        CAST(coalesce(subaward_dollars, 0) AS DECIMAL(28,2)) AS subaward_dollars
 FROM d FULL JOIN s USING (campus, fiscal_year)"""
+
+
+DEFENCE_SHARE_SQL = f"""
+WITH {CURRENT_AWARDS_SQL},
+{TYPED_SUBAWARDS_SQL},
+defence AS (
+  SELECT campus, CAST(TRY_STRPTIME(award_base_action_date, '%Y-%m-%d') AS DATE) AS day, amount AS direct, NULL AS passed_on
+  FROM newest JOIN walk ON recipient_uei = uei
+  UNION ALL
+  SELECT campus, action_date, NULL, subaward_amount FROM current JOIN walk ON subawardee_uei = uei
+  WHERE agency_code = '097'),
+recipients AS (SELECT upper(trim(recipient_label)) AS label, min(campus_slug) AS campus_slug FROM campus_registry
+               GROUP BY ALL HAVING count(*) = 1),
+dashboards AS (SELECT upper(trim(dashboard_label)) AS label, min(campus_slug) AS campus_slug FROM campus_registry
+               GROUP BY ALL HAVING count(*) = 1),
+sides AS (
+  SELECT campus_slug, (year(day - INTERVAL 6 MONTH)) || '-' || right(CAST(year(day + INTERVAL 6 MONTH) AS VARCHAR), 2)
+           AS fiscal_year, direct, passed_on, NULL AS total
+  FROM defence JOIN recipients ON campus = label WHERE day IS NOT NULL
+  UNION ALL
+  SELECT campus_slug, fiscal_year, NULL, NULL, dollar_amount
+  FROM ({CAMPUS_YEAR_TOTALS_SQL}) JOIN dashboards ON upper(trim(campus)) = label),
+sums AS (SELECT campus_slug, fiscal_year, CAST(coalesce(sum(direct), 0) AS DECIMAL(28,2)) AS direct_dollars,
+                CAST(coalesce(sum(passed_on), 0) AS DECIMAL(28,2)) AS subaward_dollars,
+                CAST(sum(total) AS BIGINT) AS total_dollars
+         FROM sides GROUP BY ALL)
+SELECT *, CAST(direct_dollars + subaward_dollars AS DOUBLE) / nullif(total_dollars, 0) AS share FROM sums"""

@@ -99,7 +99,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType,
     if partition_by:
         text_schema = StructType(text_schema.fields + [StructField(partition_by, StringType())])
     df = (spark.read.schema(text_schema).options(**CSV_OPTIONS)
-          .option("multiLine", "true").csv(path))
+          # Without a named separator, Spark reads \r\n inside texts as \n.
+          .options(multiLine="true", lineSep="\n").csv(path))
     cols = []
     for f in schema.fields:
         c = F.col(f.name)

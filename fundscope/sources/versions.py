@@ -24,6 +24,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.exists(at) and files.getFileStatus(at).isFile()
 
 
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder fits a path with wildcards."""
+    files, at = _files(spark, pattern)
+    return bool(files.globStatus(at))
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer sees to be empty, so that plans with it leave it out."""
     return spark.range(1).where(F.lit(False)).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields))

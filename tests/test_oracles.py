@@ -65,6 +65,7 @@ CASES = {
     "match_grants_to_prime_awards": (prime_awards.match_grants_to_prime_awards,
                                      prime_awards.GRANTS_AND_AWARDS_BY_TITLE_SQL),
     "defence_money_by_campus": (prime_awards.defence_money_by_campus, prime_awards.DEFENCE_MONEY_SQL),
+    "defence_share_of_funding": (prime_awards.defence_share_of_funding, prime_awards.DEFENCE_SHARE_SQL),
     "grant_history": (exports.grant_history, exports.GRANT_VERSIONS_SQL),
 }
 

@@ -148,3 +148,11 @@ def test_build_grants_rerun_replaces_only_present_campuses(spark, data_dir):
     after = grant_store.read_by_campus(spark, out, schema=first.schema)
     counts = dict(map(tuple, after.groupBy("campus").count().collect()))
     assert counts == dict(map(tuple, before))
+
+
+def test_csv_table_keeps_line_breaks(spark, tmp_path):
+    texts = ["a\r\nb", "a\rb", "a\nb", ' "q", ', "plain"]   # made up for the test
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
+    grant_store.write_csv_table(table, str(tmp_path / "csv"))
+    back = grant_store.read_csv_table(spark, str(tmp_path / "csv"), table.schema)
+    assert {r.id: r.text for r in back.collect()} == dict(enumerate(texts))
