@@ -81,5 +81,7 @@ def agreement(suggested: DataFrame) -> DataFrame:
     known = suggested.where("size(known_fields) > 0 AND suggested_field IS NOT NULL")
     most = (known.select(F.explode(F.array_distinct("known_fields")).alias("field")).groupBy("field").count()
             .agg(F.max("count").alias("with_most_frequent_field")))
-    return known.agg(F.count(F.lit(1)).alias("grants"),
-                     F.count_if(F.array_contains("known_fields", F.col("suggested_field"))).alias("agreeing")).join(most)
+    agreeing = known.agg(F.count(F.lit(1)).alias("grants"),
+                         F.count_if(F.array_contains("known_fields", F.col("suggested_field"))).alias("agreeing"))
+    both = agreeing.unionByName(most, allowMissingColumns=True)
+    return both.agg(*[F.max(c).alias(c) for c in both.columns])
