@@ -56,17 +56,13 @@ def word_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     windows = F.expr("""if(n_words < 3, cast(array() as array<bigint>),
         transform(sequence(0, cast(n_words as int) - 3), i -> xxhash64(words[i], words[i + 1], words[i + 2])))""")
     hashed = _at_once(counted, kept, windows=windows)
-    # The lower bits hold the position, so sorting numbers brings equal hashes together.
-    low = "(shiftleft(1L, cast(ceil(log2(n_words + 2)) as int)) - 1)"
-    hashed = _at_once(hashed, kept, windows=F.col("windows"), low=F.expr(low))
-    ordered = _at_once(hashed, [*kept, "windows", "low"], places=F.expr("""
-        if(size(array_distinct(windows)) = size(windows), cast(array() as array<bigint>),
-           sort_array(transform(windows, (w, i) -> (w & ~low) | i)))"""))
+    # Sorted by hash, a window that the text holds twice or more has its like beside it.
+    ordered = _at_once(hashed, kept, placed=F.expr("""
+        if(size(array_distinct(windows)) = size(windows), cast(array() as array<struct<hash: bigint, place: int>>),
+           sort_array(transform(windows, (w, i) -> struct(w as hash, i as place))))"""))
     found = _at_once(ordered, kept, places=F.expr("""
-        sort_array(filter(transform(places, (p, i) -> if(
-            (i > 0 and windows[cast(places[greatest(i - 1, 0)] & low as int)] = windows[cast(p & low as int)]) or
-            (i + 1 < size(places) and windows[cast(places[least(i + 1, size(places) - 1)] & low as int)] = windows[cast(p & low as int)]),
-            p & low, null)), p -> p is not null))"""))
+        sort_array(transform(filter(placed, (p, i) -> p.hash <=> get(placed, i - 1).hash or p.hash <=> get(placed, i + 1).hash),
+                             p -> p.place))"""))
     gaps = F.zip_with("places", F.expr("slice(places, 2, size(places))"), lambda a, b: F.coalesce(F.least(b - a, F.lit(3)), F.lit(3)))
     return found.select(*kept, F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: total + gap).alias("n_repeat_words"))
 

@@ -29,11 +29,11 @@ def test_statistics(spark, odd_docs, no_docs):
     assert quality_rules.word_statistics(no_docs).count() == 0
 
 
-def test_rules_find_planted_faults():
-    rng = random.Random(12)
+def test_rules_find_planted_faults(spark):
+    rng, names = random.Random(12), list(quality_rules.measures())
     rows, bad = [], []
     for i in range(3000):
-        row = {name: rng.random() for name in quality_rules.measures()}
+        row = {name: rng.random() for name in names}
         rows.append(row)
         bad.append(row["symbol_share"] > 0.8 or (row["words"] < 0.3 and row["repeat_share"] > 0.7))
     rules = quality_rules.learn_rules(rows, bad)
@@ -43,8 +43,8 @@ def test_rules_find_planted_faults():
 
 
 def test_noise_and_no_labels_give_no_rules(spark, odd_docs):
-    rng = random.Random(13)
-    rows = [{name: rng.random() for name in quality_rules.measures()} for _ in range(500)]
+    rng, names = random.Random(13), list(quality_rules.measures())
+    rows = [{name: rng.random() for name in names} for _ in range(500)]
     assert quality_rules.learn_rules(rows, [rng.random() < 0.3 for _ in rows]) == []
     labels = spark.createDataFrame([], "doc_id long, quality int")
     rules = quality_rules.fit_rules(odd_docs, labels)
