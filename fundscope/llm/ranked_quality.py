@@ -13,13 +13,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundscope.llm.frames import labelled_sample, map_batches, texts_of
+from fundscope.llm.frames import cut_lineage, map_batches, stored, texts_of
+from fundscope.operators.ordering import number_rows
 
-#: Labelled documents that a ranking is fitted on, about this many of each label.
-SAMPLE = 8_000
+#: Labelled documents that are paired with each other, about, and of each label at least, if there are so many.
+TOGETHER = 20_000
+LEAST = 500
 PAIRS_EACH = 8
 #: A document is kept if its score is at least this.
 KEPT = 0.3
@@ -56,33 +59,58 @@ class Ranking:
         return 1 / (1 + (1 - KEPT) / KEPT * np.exp(-raised))
 
 
-def fit_pairs(good: np.ndarray, bad: np.ndarray, bad_share: float, steps: int = 40, ridge: float = 1e-3, seed: int = 0) -> Ranking:
-    """Weights by Newton steps on the logistic loss of pairs; the cut is the ``bad_share`` quantile of all scores,
-    midway to the next score.
-
-    Each document is in ``PAIRS_EACH`` pairs at least. Without good or without bad ones nothing is ranked and all is kept.
-    """
-    width = good.shape[1]
-    if not len(good) or not len(bad):
-        return Ranking(np.zeros(width), 0.0)
+def pair_differences(good: np.ndarray, bad: np.ndarray, seed: int = 0) -> np.ndarray:
+    """Good less bad features of random pairs; each document is in ``PAIRS_EACH`` pairs at least."""
     rng = np.random.default_rng(seed)
     count = PAIRS_EACH * max(len(good), len(bad))
     pick = lambda n: np.concatenate([rng.permutation(n) for _ in range(-(-count // n))])[:count]
-    differences = good[pick(len(good))] - bad[pick(len(bad))]
+    return good[pick(len(good))] - bad[pick(len(bad))]
+
+
+def deal(found: DataFrame, counts: dict[int, int]) -> DataFrame:
+    """``(part, good, bad)``: the features of all labelled documents in parts of about ``TOGETHER``, to be paired there.
+
+    Documents of a rare label are in several parts, so that every part has some of both.
+    """
+    parts = -(-sum(counts.values()) // TOGETHER)
+    bad, good = (min(parts, -(-parts * LEAST // counts[k])) for k in (0, 1))
+    turns = F.explode(F.sequence(F.lit(0), F.when(F.col("label") == 0, bad - 1).otherwise(good - 1)))
+    dealt = found.select("of", "label", "features", turns.alias("turn")).select(
+        ((F.pmod(F.xxhash64("of"), F.lit(parts)) + F.col("turn")) % parts).alias("part"), "label", "features")
+
+    def pack(table: pa.Table) -> pa.Table:
+        rows = pc.list_flatten(table["features"]).to_numpy().reshape(table.num_rows, -1)
+        order = np.lexsort(rows.T)  # pairs don't depend on the order in which rows arrive
+        rows, labels = rows[order], table["label"].to_numpy()[order]
+        return pa.table({"part": table["part"][:1], "good": [rows[labels == 1].tobytes()], "bad": [rows[labels == 0].tobytes()]})
+
+    return cut_lineage(dealt.repartition(parts, "part").groupBy("part").applyInArrow(pack, "part long, good binary, bad binary"))
+
+
+def fit_weights(dealt: DataFrame, width: int, steps: int = 40, ridge: float = 1e-3) -> np.ndarray:
+    """Weights by Newton steps on the logistic loss of the pairs in all parts; a step's sums are made where the parts are."""
     weights = np.zeros(width)
+
+    def sums(batches):
+        for batch in batches:
+            for part, *both in zip(*map(texts_of, batch.columns)):
+                good, bad = (np.frombuffer(rows).reshape(-1, width) for rows in both)
+                if len(good) and len(bad):
+                    differences = pair_differences(good, bad, part)
+                    preferred = 1 / (1 + np.exp(-np.clip(differences @ weights, -30, 30)))
+                    curve = (differences * (preferred * (1 - preferred))[:, None]).T @ differences
+                    found = [len(differences), *(differences.T @ (1 - preferred)), *curve.ravel()]
+                    yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([found], pa.list_(pa.float64()))], names=["part", "sums"])
+
     for _ in range(steps):
-        preferred = 1 / (1 + np.exp(-np.clip(differences @ weights, -30, 30)))
-        slope = differences.T @ (1 - preferred) / count - ridge * weights
-        curve = (differences * (preferred * (1 - preferred))[:, None]).T @ differences / count + ridge * np.eye(width)
-        change = np.linalg.solve(curve, slope)
-        weights += change
+        rows = map_batches(dealt, sums, "part long, sums array<double>").collect()
+        count, *total = np.sum([r["sums"] for r in sorted(rows, key=lambda r: r["part"])], axis=0)
+        slope, curve = np.array(total[:width]) / count, np.array(total[width:]).reshape(width, width) / count
+        change = np.linalg.solve(curve + ridge * np.eye(width), slope - ridge * weights)
+        weights = weights + change
         if np.abs(change).max() < 1e-6:
             break
-    scores = np.concatenate([good @ weights, bad @ weights])
-    share = np.concatenate([np.full(len(good), (1 - bad_share) / len(good)), np.full(len(bad), bad_share / len(bad))])
-    order = np.argsort(scores)
-    place = np.searchsorted(np.cumsum(share[order]), bad_share * (1 - 1e-9))
-    return Ranking(weights, float(scores[order][place:place + 2].mean()))
+    return weights
 
 
 def with_features(docs: DataFrame, keep: list[Column], text_col: str) -> DataFrame:
@@ -99,19 +127,31 @@ def with_features(docs: DataFrame, keep: list[Column], text_col: str) -> DataFra
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                label_col: str = "quality", sample: int = SAMPLE) -> Ranking:
-    """A ranking learned from ``labels`` (1 good, 0 bad; others are left out) of documents.
+                label_col: str = "quality") -> Ranking:
+    """A ranking learned from all ``labels`` (1 good, 0 bad; others are left out) of documents.
 
-    It is fitted on about ``sample`` documents of each label, chosen by the hash of their ids; only their features
-    reach Spark's driver. The cut follows the labels' shares among all labelled documents. Null texts count as empty;
-    other columns, whatever their names, are ignored. Without labels of both kinds every document is kept.
+    As many labelled documents are below the cut as are bad; it lies midway between two scores. Features stay on the
+    cluster; only sums over pairs reach Spark's driver. Null texts count as empty; other columns, whatever their names,
+    are ignored. Without labels of both kinds every document is kept.
     """
-    chosen, counts = labelled_sample(labels, id_col, label_col, sample)
-    rows = docs.select(F.col(id_col).alias("of"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "of")
-    found = with_features(rows, [F.col("label")], "text").collect()
+    known = labels.select(F.col(id_col).alias("of"), F.col(label_col).cast("int").alias("label")).where("label IN (0, 1)")
+    found = stored(with_features(docs, [F.col(id_col).alias("of")], text_col).join(known, "of"), "quality_features")
+    counts = {row["label"]: row["count"] for row in found.groupBy("label").count().collect()}
     width = len(features(None))
-    good, bad = (np.array([r["features"] for r in found if r["label"] == k]).reshape(-1, width) for k in (1, 0))
-    return fit_pairs(good, bad, counts.get(0, 0) / max(1, sum(counts.values())))
+    if len(counts) < 2:
+        return Ranking(np.zeros(width), 0.0)
+    ranking = Ranking(fit_weights(deal(found, counts), width), 0.0)
+
+    def score(batches):
+        for batch in batches:
+            rows = batch.column(0).flatten().to_numpy().reshape(batch.num_rows, -1)
+            yield pa.RecordBatch.from_arrays([pa.array(ranking.raw(rows)), batch.column(1)], names=["score", "tie"])
+
+    # The second column deals many copies of a text, whose scores are equal, over several tasks.
+    scores = map_batches(found.select("features", F.xxhash64("of").alias("tie")), score, "score double, tie long")
+    ranked = number_rows(scores, ["score", "tie"])
+    cut = ranked.where(F.col("index").isin(counts[0] - 1, counts[0])).agg(F.avg("score")).first()[0]
+    return Ranking(ranking.weights, cut)
 
 
 def quality_scores(docs: DataFrame, ranking: Ranking, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from fundscope.llm import ranked_quality
 
 
@@ -46,3 +48,23 @@ def test_columns_with_clashing_names_are_ignored(spark):
     labels = spark.createDataFrame([(i, i % 2, 7) for i in range(200)], "doc_id long, quality int, of int")
     plain = docs.select("doc_id", "text")
     assert str(ranked_quality.fit_quality(docs, labels)) == str(ranked_quality.fit_quality(plain, labels))
+
+
+def test_all_labelled_documents_set_the_cut(spark):
+    """Made-up texts of many lengths, the longer the likelier good; as many are below the cut as are labelled bad."""
+    length = F.col("doc_id") * 7919 % 30_011
+    docs = spark.range(30_000).withColumnRenamed("id", "doc_id").withColumn(
+        "text", F.concat(F.repeat(F.lit("a"), (length % 173 + 1).cast("int")), F.lit(" "), F.repeat(F.lit("B"), (length / 173 + 1).cast("int"))))
+    labels = docs.select("doc_id", (length % 173 + F.abs(F.hash("doc_id")) % 100 > 100).cast("int").alias("quality")).cache()
+    ranking = ranked_quality.fit_quality(docs, labels)
+    below = ranked_quality.quality_scores(docs, ranking).where(F.col("score") < ranked_quality.KEPT).count()
+    assert below == labels.where("quality = 0").count()
+
+
+def test_a_rare_label_is_paired_with_all_others(spark, monkeypatch):
+    monkeypatch.setattr(ranked_quality, "TOGETHER", 100)
+    docs, labels = labelled(spark)
+    found = ranked_quality.with_features(docs, [F.col("doc_id").alias("of")], "text").withColumn("label", (F.col("of") > 2).cast("int"))
+    size = 8 * len(ranked_quality.features(None))
+    parts = [(len(r.good) // size, len(r.bad) // size) for r in ranked_quality.deal(found, {0: 3, 1: 497}).collect()]
+    assert len(parts) == 5 and all(bad == 3 for _, bad in parts) and all(good for good, _ in parts)
