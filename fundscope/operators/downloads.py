@@ -43,7 +43,8 @@ def _latest(sheets: DataFrame, downloads: DataFrame, keys: list[str]) -> DataFra
     readable = downloads.join(sheets.where("sheet_row = 0").select("download_id"), "download_id")
     newest = (readable.groupBy(*keys).agg(F.max(F.struct("downloaded_at", "download_id")).alias("d"))
               .select(F.col("d.download_id").alias("download_id"), *keys))
-    return sheets.where("sheet_row > 0").join(newest, "download_id")
+    # Stored cells are compressed well, so Spark would take them for small and broadcast them without the hint.
+    return sheets.where("sheet_row > 0").hint("merge").join(newest, "download_id")
 
 
 def _cell(position: int, name: str, number: bool = False) -> F.Column:

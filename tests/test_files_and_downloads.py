@@ -57,6 +57,17 @@ def test_latest_readable_download_counts(spark):
                    (1, 5, "New", None, "Firm", None, 1200, "North Field", "2024-25")]
 
 
+def test_cells_are_not_broadcast(spark, tmp_path):
+    """Equal cells take next to no room in a file, and much more in memory."""
+    sheets = spark.range(1000).selectExpr("id AS download_id", "1 AS sheet_row", "array(repeat('made up', 50)) AS cells")
+    sheets.write.parquet(f"{tmp_path}/sheets")
+    table = spark.range(1000).selectExpr("id AS download_id", "timestamp_seconds(id) AS downloaded_at", "'2024' AS fiscal_year",
+                                         "'Location Name: A' AS filter_label", "'Sponsor Table.xlsx' AS file_name")
+    plan = downloads.sponsor_table(spark.read.parquet(f"{tmp_path}/sheets"), table)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert "SortMergeJoin" in joins[0]
+
+
 def test_dollars_spread_over_active_years(spark):
     grants = spark.createDataFrame([("a", 2020, 2022, 300), ("a", 2020, 2022, None), ("a", 2021, 2019, 50),
                                     ("a", 2021, None, None), ("a", None, 2021, 7), ("b", 2020, 2020, None)],
