@@ -43,9 +43,20 @@ _CARD_ARROW = [("page_id", pa.int64()), ("campus_slug", pa.string()), ("card_pos
 _FETCHED_ARROW = ("fetched_at", pa.timestamp("us", tz="UTC"))
 
 
+#: Pages whose HTML a task holds as Python text at once.
+PAGES_AT_ONCE = 32
+
+
+def _few_pages(batches):
+    """The batches' rows, ``PAGES_AT_ONCE`` at a time, so that memory doesn't follow the size of a batch."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, PAGES_AT_ONCE):
+            yield batch.slice(first, PAGES_AT_ONCE)
+
+
 def _cards_of_batches(batches, keep_fetched_at: bool):
     arrow_schema = pa.schema(_CARD_ARROW + ([_FETCHED_ARROW] if keep_fetched_at else []))
-    for batch in batches:
+    for batch in _few_pages(batches):
         cols = batch.to_pydict()
         out = {name: [] for name in arrow_schema.names}
         fetched = cols.get("fetched_at") or [None] * batch.num_rows
@@ -97,7 +108,7 @@ def _sections_of_batches(batches):
         [("detail_id", pa.int64()), ("href", pa.string()),
          ("fetched_at", pa.timestamp("us", tz="UTC"))]
         + [(c, pa.string()) for c in SECTION_COLUMNS])
-    for batch in batches:
+    for batch in _few_pages(batches):
         cols = batch.to_pydict()
         texts = [page_sections(h, SECTION_MARKERS) for h in cols["html"]]
         out = {"detail_id": cols["detail_id"], "href": cols["href"],

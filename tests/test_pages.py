@@ -5,6 +5,7 @@ All page content below is made up for the tests.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Row
 
 from fundscope.functions.html_text import page_cards, page_sections, visible_text
@@ -82,3 +83,10 @@ def test_first_detail_link_without_href_gives_null():
             '<a data-bt="detail_link" href="/p/2">second</a></article>')
     cards = page_cards(html, "https://grants.example/s")
     assert cards[0][1] is None
+
+
+def test_few_pages_are_held_as_text_at_once():
+    batch = pa.record_batch({"detail_id": range(100), "html": ["<p>made up</p>"] * 100})
+    held = list(pages._few_pages([batch, batch.slice(0, 0), batch.slice(0, 1)]))
+    assert max(b.num_rows for b in held) <= pages.PAGES_AT_ONCE
+    assert [i for b in held for i in b["detail_id"].to_pylist()] == [*range(100), 0]
