@@ -83,7 +83,7 @@ def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """Log probabilities of every document, by word counts and by context mixing; one seventh of the documents is held out."""
-    return context_mixing.score_texts(read_table(spark, root, "documents"), held_out=_part(7) == 2, spare=_part(49) == 3).select(
+    return context_mixing.score_texts(read_table(spark, root, "documents"), held_out=_part(7) == 2, spare=F.lit(True)).select(
         F.col("id").alias("doc_id"), (_part(7, "id") == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

@@ -127,3 +127,10 @@ def test_text_probabilities(spark, root, docs):
         own = tokens[doc]
         assert (held_out, n_tokens, n_known, trained) == (part(doc, 7) == 2, len(own), sum(t in counts for t in own), total)
         assert base == pytest.approx(sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in own)) and -math.inf < score < 0
+
+
+def test_all_training_texts_fit_the_mixer(spark, root, docs, monkeypatch):
+    read = []
+    monkeypatch.setattr(queries.context_mixing, "fit", lambda model, groups: read.extend(groups.where("place < 0").collect()))
+    queries.text_probabilities(spark, root)
+    assert sorted(doc for r in read for doc in r["ids"]) == sorted(doc for doc in docs if part(doc, 7) != 2)
